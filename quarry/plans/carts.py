@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import tidy_text
 from quarry.operators.baskets import (association_rules, build_baskets, fit_fpgrowth, frequent_itemsets,
                                       recommendations)
 from quarry.sources import read_table
@@ -65,3 +66,19 @@ def basket_recommendations(spark: SparkSession, data_dir: str, min_support: floa
                            min_confidence: float = 0.5) -> DataFrame:
     b, model = _model(spark, data_dir, min_support, min_confidence)
     return recommendations(model, b, "cart_id", "products")
+
+
+def product_name_clean(spark: SparkSession, data_dir: str, old: str = "  ", new: str = " ") -> DataFrame:
+    """Tidy product names: replace ``old`` by ``new``, strip white space of any kind at both
+    ends, then capitalise only the first character (all JVM string functions)."""
+    products = read_table(spark, data_dir, "products")
+    return products.select("product_id", "product_name", tidy_text("product_name", old, new).alias("clean_name"))
+
+
+PRODUCT_NAME_CLEAN_SQL = r"""
+with t as (select product_id, product_name,
+                  regexp_replace(replace(product_name, '  ', ' '), '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$',
+                                 '', 'g') as s
+           from products)
+select product_id, product_name, upper(substr(s, 1, 1)) || lower(substr(s, 2)) as clean_name from t
+"""
