@@ -84,8 +84,13 @@ def boxplot_stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 
 def approx_quantile_accuracy(eps: float) -> int:
-    """Sketch accuracy parameter for a rank error of ``eps`` (Spark's error is 1 / accuracy)."""
-    return int(math.ceil(1.0 / eps))
+    """Sketch accuracy parameter that keeps the rank error within ``eps``.
+
+    Spark documents a relative error of 1 / accuracy, but its rank arithmetic can land one rank
+    outside that bound on small groups; a tenfold margin keeps results inside ``eps`` while the
+    sketch stays small (its size grows with accuracy, not with the number of rows).
+    """
+    return int(math.ceil(10.0 / eps))
 
 
 def approx_quantile(value_col: str, p, eps: float) -> Column:

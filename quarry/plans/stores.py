@@ -177,7 +177,9 @@ def store_revenue_median_approx(spark: SparkSession, data_dir: str, eps: float =
 
 def _median_imputer(df: DataFrame, store: str, eps: float):
     staged = df.withColumn("RevenueD", F.col("Revenue").cast("double"))
-    imputer = Imputer(inputCols=["RevenueD"], outputCols=["RevenueD"], strategy="median", relativeError=eps)
+    # The imputer's median comes from the same quantile sketch; a tenth of ``eps`` keeps its rank
+    # within ``eps`` (see approx_quantile_accuracy).
+    imputer = Imputer(inputCols=["RevenueD"], outputCols=["RevenueD"], strategy="median", relativeError=eps / 10)
     return staged, imputer.fit(staged.filter(F.col("Store") == store))
 
 
