@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
-
 
 def dense_rank_top(df: DataFrame, value_col: str, k: int, rank_col: str = "ranking",
                    descending: bool = True) -> DataFrame:
@@ -30,14 +28,14 @@ def dense_rank_top(df: DataFrame, value_col: str, k: int, rank_col: str = "ranki
 
 def previous_distinct_value(values: DataFrame, col: str, bucket: Column, out_col: str) -> DataFrame:
     """For a frame with one row per distinct value of ``col``, add ``out_col``: the next smaller
-    value in the whole frame (NULL for the smallest; NULLs sort first).
+    value in the whole frame (NULL for the smallest; NULLs sort first). Other columns pass through.
 
     ``bucket`` must be a monotone function of ``col`` (for example the hour of a timestamp);
     each bucket is ordered in its own task and the first row of a bucket takes the largest value
     of the previous non-empty bucket from a one-row-per-bucket summary.
     """
     b = "_q_bucket"
-    keyed = values.select(col).withColumn(b, bucket)
+    keyed = values.withColumn(b, bucket)
     in_bucket = Window.partitionBy(b).orderBy(F.col(col).asc_nulls_first())
     local = (keyed.withColumn("_q_prev", F.lag(col).over(in_bucket))
              .withColumn("_q_rn", F.row_number().over(in_bucket)))
@@ -45,43 +43,53 @@ def previous_distinct_value(values: DataFrame, col: str, bucket: Column, out_col
     summary = keyed.groupBy(b).agg(F.max(col).alias("_q_last"))
     carry = summary.withColumn(
         "_q_carry", F.lag("_q_last").over(Window.orderBy(F.col(b).asc_nulls_first()))
-    ).select(b, "_q_carry")
-    out = local.join(carry, local[b].eqNullSafe(carry[b]), "left").drop(carry[b])
-    return out.select(
-        col,
-        F.when(F.col("_q_rn") == 1, F.col("_q_carry")).otherwise(F.col("_q_prev")).alias(out_col),
-    )
+    ).select(F.col(b).alias("_q_carry_bucket"), "_q_carry")
+    out = local.join(carry, local[b].eqNullSafe(carry["_q_carry_bucket"]), "left")
+    prev = F.when(F.col("_q_rn") == 1, F.col("_q_carry")).otherwise(F.col("_q_prev"))
+    return out.withColumn(out_col, prev).drop(b, "_q_prev", "_q_rn", "_q_carry_bucket", "_q_carry")
+
+
+def file_row_id(alias: str = "_q_row_id") -> Column:
+    """A row identity that survives re-execution of the plan (after a lost executor, or when
+    two branches of one plan read the same input): the source file and the row's position in
+    it. Valid on a DataFrame that reads files directly (before any shuffle)."""
+    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(alias)
 
 
-def global_lag(df: DataFrame, order_col: str, out_col: str, bucket: Column,
-               tie_cols: list[str] | None = None) -> DataFrame:
+def with_saved_row_id(df: DataFrame, name: str = "_q_row_id") -> DataFrame:
+    """Number the rows once and save them with a reliable checkpoint in the shared checkpoint
+    folder, so every branch of a later plan sees the same ids. For inputs that are not plain
+    file scans; the checkpoint also cuts the lineage."""
+    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def global_lag(df: DataFrame, order_col: str, out_col: str, bucket: Column, row_id: str | None = None) -> DataFrame:
     """Add ``out_col``: the value of ``order_col`` on the row just before, in ascending order of
     ``order_col`` over the whole frame. The first row gets NULL.
 
     Among m rows sharing a value t, one row gets the previous distinct value and m - 1 rows get
-    t itself, which is what a global ``lag`` produces whatever the tie order. Designed for skew:
+    t itself, which is what a global ``lag`` produces whatever the tie order. Built for skew:
 
-    * distinct values are found by an aggregation (partial aggregation collapses repeats before
+    * distinct values come from an aggregation (partial aggregation collapses repeats before
       the shuffle), and the previous distinct value is found per ordered bucket;
-    * tied rows are numbered within (value, input partition), so one hot value is spread over as
-      many tasks as the input has partitions; the designated row is the first row of the lowest
-      input partition holding that value.
+    * the row that takes the previous value is the one with the smallest ``row_id`` among its
+      ties, found by the same aggregation, so tied rows are never gathered in one task; the
+      final join on the value is an ordinary shuffle join that adaptive execution splits when
+      one value is hot.
+
+    ``row_id`` must name a unique column that is stable under re-execution (see
+    ``file_row_id``); without it the rows are numbered and checkpointed first.
     """
-    tie_cols = tie_cols or []
-    part = "_q_part"
-    rows = df.withColumn(part, F.spark_partition_id())
-    groups = rows.groupBy(order_col).agg(F.min(part).alias("_q_first_part"))
-    prev = previous_distinct_value(groups, order_col, bucket, "_q_prev_value")
-    groups = groups.withColumnRenamed(order_col, "_q_key")
-    prev = prev.withColumnRenamed(order_col, "_q_key2")
-    info = groups.join(prev, groups["_q_key"].eqNullSafe(prev["_q_key2"])).drop("_q_key2")
-
-    within = Window.partitionBy(order_col, part).orderBy(*[F.col(c) for c in tie_cols] or [F.lit(1)])
-    numbered = rows.withColumn("_q_rn", F.row_number().over(within))
-    joined = numbered.join(info, numbered[order_col].eqNullSafe(info["_q_key"]))
-    first = (F.col(part) == F.col("_q_first_part")) & (F.col("_q_rn") == 1)
-    out = joined.withColumn(out_col, F.when(first, F.col("_q_prev_value")).otherwise(F.col(order_col)))
-    return out.drop(part, "_q_rn", "_q_key", "_q_first_part", "_q_prev_value")
+    added = row_id is None
+    if added:
+        row_id = "_q_row_id"
+        df = with_saved_row_id(df, row_id)
+    groups = df.groupBy(order_col).agg(F.min(row_id).alias("_q_first_id"))
+    info = previous_distinct_value(groups, order_col, bucket, "_q_prev_value").withColumnRenamed(order_col, "_q_key")
+    joined = df.join(info, df[order_col].eqNullSafe(info["_q_key"]))
+    lag = F.when(F.col(row_id) == F.col("_q_first_id"), F.col("_q_prev_value")).otherwise(F.col(order_col))
+    out = joined.withColumn(out_col, lag).drop("_q_key", "_q_first_id", "_q_prev_value")
+    return out.drop(row_id) if added else out
 
 
 def quantile_boundaries(df: DataFrame, col: str, buckets: int, rel_error: float = 0.001) -> list:
@@ -110,6 +118,8 @@ def global_row_position(df: DataFrame, order_col: str, out_col: str = "position"
 
     Rows are cut into value ranges at approximate quantiles; each range is numbered in its own
     task and offset by the row count of all earlier ranges (a table of at most ``buckets`` rows).
+    Ranges hold about n / buckets rows each when the order column has few repeats, which is the
+    case it is meant for (keys, ids, timestamps).
     """
     b = "_q_range"
     cuts = quantile_boundaries(df, order_col, buckets)
@@ -117,7 +127,8 @@ def global_row_position(df: DataFrame, order_col: str, out_col: str = "position"
     counts = ranged.groupBy(b).agg(F.count(F.lit(1)).alias("_q_n"))
     before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_q_offset", F.coalesce(F.sum("_q_n").over(before), F.lit(0)))
-    offsets = broadcast_if_small(offsets.select(b, "_q_offset"), max_rows=buckets + 1)
+    # At most len(cuts) + 1 rows by construction, so broadcasting it is always safe.
+    offsets = F.broadcast(offsets.select(b, "_q_offset"))
     numbered = ranged.withColumn(
         "_q_rn", F.row_number().over(Window.partitionBy(b).orderBy(F.col(order_col).asc_nulls_first())))
     out = numbered.join(offsets, b).withColumn(out_col, (F.col("_q_offset") + F.col("_q_rn")).cast("long"))
