@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.mutations import delete_rows, latest_per_key, merge_upsert, update_rows
-from quarry.session import unique_name
+from quarry.session import fresh_dir, unique_name
 from quarry.sources import read_table
 
 REQUIRED_PROPERTY = "quarry.required_columns"
@@ -216,7 +216,10 @@ def namespace_bare_read(spark: SparkSession, data_dir: str, namespace: str = "tr
     """Save the zone lookup in a namespace (created if absent), make it current, read the table
     by its bare name, and restore the previous current namespace afterwards."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    read_table(spark, data_dir, "zones").write.format("parquet").mode("overwrite").saveAsTable(f"{namespace}.zones")
+    # A fresh location under the shared folder: a catalog that lives for one session must not
+    # collide with files an earlier session left in the warehouse.
+    (read_table(spark, data_dir, "zones").write.format("parquet").mode("overwrite")
+     .option("path", fresh_dir(spark, f"{namespace}-zones")).saveAsTable(f"{namespace}.zones"))
     previous = spark.catalog.currentDatabase()
     try:
         spark.catalog.setCurrentDatabase(namespace)

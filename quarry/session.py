@@ -11,12 +11,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, warehouse_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Adaptive execution coalesces small shuffles and splits skewed join partitions at run time.
     On a cluster the session is normally supplied by the platform; this helper is for scripts
-    and tests. ``checkpoint_dir`` is only applied when the session does not already name one.
+    and tests. ``checkpoint_dir`` is only applied when the session does not already name one;
+    ``warehouse_dir`` places managed tables (it only takes effect for a new session).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -29,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get(CHECKPOINT_KEY, None):

@@ -17,8 +17,9 @@ from quarry.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     return build_session(master="local[8]", shuffle_partitions=8, app_name="quarry-tests",
-                         checkpoint_dir=checkpoint)
+                         checkpoint_dir=checkpoint, warehouse_dir=warehouse)
 
 
 @pytest.fixture(scope="session")
