@@ -335,7 +335,7 @@ select Origin, Dest, count(*) as flights from flights where {_REGION_CASE} = 'Co
 
 
 def size_class(count: Column, small: int, large: int) -> Column:
-    return F.when(count < small, "Small").when(count >= large, "Large").otherwise("Medium")
+    return F.when(count < small, "Small").when(count >= large, "Large").when(count.isNotNull(), "Medium")
 
 
 def route_size_class_delay(spark: SparkSession, data_dir: str, small: int = 400, large: int = 1000) -> DataFrame:

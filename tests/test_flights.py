@@ -66,3 +66,11 @@ def test_size_class_thresholds(spark):
 def test_class_label_is_native(spark, sf01):
     plan = flights.route_size_class_delay(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_arrow_udf_agrees_with_native_class(spark):
+    from pyspark.sql import functions as F
+    from quarry.functions.udfs import size_class_udf
+    df = spark.createDataFrame([(c,) for c in (0, 399, 400, 999, 1000, 5000)] + [(None,)], "c bigint")
+    got = df.select(size_class_udf(F.col("c")).alias("u"), flights.size_class(F.col("c"), 400, 1000).alias("n"))
+    assert all(r["u"] == r["n"] for r in got.collect())
