@@ -26,13 +26,16 @@ def dense_rank_top(df: DataFrame, value_col: str, k: int, rank_col: str = "ranki
     return ranked.filter(F.col(rank_col) <= k).orderBy(rank_col)
 
 
-def previous_distinct_value(values: DataFrame, col: str, bucket: Column, out_col: str) -> DataFrame:
+def previous_distinct_value(values: DataFrame, col: str, bucket: Column, out_col: str,
+                            source: DataFrame | None = None) -> DataFrame:
     """For a frame with one row per distinct value of ``col``, add ``out_col``: the next smaller
     value in the whole frame (NULL for the smallest; NULLs sort first). Other columns pass through.
 
     ``bucket`` must be a monotone function of ``col`` (for example the hour of a timestamp);
     each bucket is ordered in its own task and the first row of a bucket takes the largest value
-    of the previous non-empty bucket from a one-row-per-bucket summary.
+    of the previous non-empty bucket from a one-row-per-bucket summary. The summary is built from
+    ``source`` when given (any frame holding the same values, such as the raw rows): a cheap
+    partial aggregation that spares a second shuffle of ``values``.
     """
     b = "_q_bucket"
     keyed = values.withColumn(b, bucket)
@@ -40,7 +43,8 @@ def previous_distinct_value(values: DataFrame, col: str, bucket: Column, out_col
     local = (keyed.withColumn("_q_prev", F.lag(col).over(in_bucket))
              .withColumn("_q_rn", F.row_number().over(in_bucket)))
     # One row per non-empty bucket: bounded by the span of the data, not by its row count.
-    summary = keyed.groupBy(b).agg(F.max(col).alias("_q_last"))
+    base = (source if source is not None else values).select(col).withColumn(b, bucket)
+    summary = base.groupBy(b).agg(F.max(col).alias("_q_last"))
     carry = summary.withColumn(
         "_q_carry", F.lag("_q_last").over(Window.orderBy(F.col(b).asc_nulls_first()))
     ).select(F.col(b).alias("_q_carry_bucket"), "_q_carry")
@@ -85,7 +89,8 @@ def global_lag(df: DataFrame, order_col: str, out_col: str, bucket: Column, row_
         row_id = "_q_row_id"
         df = with_saved_row_id(df, row_id)
     groups = df.groupBy(order_col).agg(F.min(row_id).alias("_q_first_id"))
-    info = previous_distinct_value(groups, order_col, bucket, "_q_prev_value").withColumnRenamed(order_col, "_q_key")
+    info = previous_distinct_value(groups, order_col, bucket, "_q_prev_value", source=df)
+    info = info.withColumnRenamed(order_col, "_q_key")
     joined = df.join(info, df[order_col].eqNullSafe(info["_q_key"]))
     lag = F.when(F.col(row_id) == F.col("_q_first_id"), F.col("_q_prev_value")).otherwise(F.col(order_col))
     out = joined.withColumn(out_col, lag).drop("_q_key", "_q_first_id", "_q_prev_value")
@@ -135,6 +140,26 @@ def global_row_position(df: DataFrame, order_col: str, out_col: str = "position"
     return out.drop(b, "_q_rn", "_q_offset")
 
 
+def running_sum_by_ranges(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                          buckets: int = 64) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows up to and including this one in
+    ascending ``order_col`` order over the whole frame; ``order_col`` must be unique (for example
+    one row per distinct value). Rows are cut into value ranges at approximate quantiles, summed
+    per range in parallel, and offset by the totals of all earlier ranges (at most ``buckets``
+    rows)."""
+    b = "_q_range"
+    cuts = quantile_boundaries(df, order_col, buckets)
+    ranged = df.withColumn(b, bucket_of(order_col, cuts))
+    totals = ranged.groupBy(b).agg(F.sum(value_col).alias("_q_total"))
+    before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(b, F.coalesce(F.sum("_q_total").over(before), F.lit(0)).alias("_q_offset"))
+    in_range = Window.partitionBy(b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("_q_local", F.sum(value_col).over(in_range))
+    # At most len(cuts) + 1 rows by construction, so broadcasting it is always safe.
+    out = summed.join(F.broadcast(offsets), b).withColumn(out_col, F.col("_q_offset") + F.col("_q_local"))
+    return out.drop(b, "_q_local", "_q_offset")
+
+
 def running_total(df: DataFrame, order_cols: list[Column], value_col: str, out_col: str) -> DataFrame:
     """Cumulative sum of ``value_col`` in one global order.
 

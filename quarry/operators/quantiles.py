@@ -14,22 +14,26 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import running_sum_by_ranges
+
 
 def value_counts(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
-    """One row per (group, non-NULL value) with its count ``_cnt`` and, per group, the
-    cumulative count ``_cum`` in ascending value order and the group size ``_n``."""
-    counts = (df.filter(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
-    part = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    """One row per (group, non-NULL value) with its count ``_cnt`` (partial aggregation first)."""
+    return (df.filter(F.col(value_col).isNotNull())
+            .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
+
+
+def with_cumulative(vc: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
+    """Add, per group, the cumulative count ``_cum`` in ascending value order and the group size
+    ``_n``. With groups, each group's distinct values are ordered in one task; without, the
+    values are cut into ranges so that no single task orders them all."""
+    if not group_cols:
+        out = running_sum_by_ranges(vc, value_col, "_cnt", "_cum")
+        total = vc.select(F.sum("_cnt")).scalar()
+        return out.withColumn("_n", total)
+    part = Window.partitionBy(*group_cols)
     ordered = part.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("_cum", F.sum("_cnt").over(ordered))
-            .withColumn("_n", F.sum("_cnt").over(part)))
-
-
-def _value_at(index: Column, value_col: str) -> Column:
-    """Aggregate: the value at 0-based ``index`` of the sorted group (smallest value whose
-    cumulative count exceeds the index)."""
-    return F.min(F.when(F.col("_cum") > index, F.col(value_col)))
+    return vc.withColumn("_cum", F.sum("_cnt").over(ordered)).withColumn("_n", F.sum("_cnt").over(part))
 
 
 def lower_quantile(df: DataFrame, value_col: str, p: float, group_cols: list[str] | None = None,
@@ -37,7 +41,7 @@ def lower_quantile(df: DataFrame, value_col: str, p: float, group_cols: list[str
     """Exact discrete quantile: the smallest value v with at least ``p`` of the group's non-NULL
     values less than or equal to v (for p = 0.5, the lower median). NULL for an empty group."""
     group_cols = group_cols or []
-    vc = value_counts(df, value_col, group_cols)
+    vc = with_cumulative(value_counts(df, value_col, group_cols), value_col, group_cols)
     pick = F.min(F.when(F.col("_cum") >= F.col("_n") * F.lit(p), F.col(value_col)))
     if group_cols:
         return vc.groupBy(*group_cols).agg(pick.alias(out_col))
@@ -45,42 +49,36 @@ def lower_quantile(df: DataFrame, value_col: str, p: float, group_cols: list[str
     return vc.agg(pick.alias(out_col))
 
 
-def linear_quantiles(vc: DataFrame, value_col: str, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
-    """Quantiles with linear interpolation (position (n - 1) p, counted from 0) from a
-    ``value_counts`` table, one column per entry of ``probs``."""
-    aggs = [F.first("_n").alias("n")]
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        k = F.floor(pos)
-        aggs += [_value_at(k, value_col).alias(f"_{name}_lo"),
-                 _value_at(k + 1, value_col).alias(f"_{name}_hi"),
-                 F.first(pos - k).alias(f"_{name}_frac")]
-    q = vc.groupBy(*group_cols).agg(*aggs)
-    cols = [*group_cols, F.col("n").cast("long").alias("n")]
-    for name in probs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        cols.append(F.when(frac > 0, lo + (hi - lo) * frac).otherwise(lo).cast("double").alias(name))
-    return q.select(*cols)
+def _value_at(index: Column, value_col: str, part: Window) -> Column:
+    """Window aggregate over a whole group: the value at 0-based ``index`` of the sorted group
+    (the smallest value whose cumulative count exceeds the index)."""
+    return F.min(F.when(F.col("_cum") > index, F.col(value_col))).over(part)
 
 
 def boxplot_stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Box-plot statistics per group: n, q1, median, q3 (interpolated), the whiskers at the most
-    extreme values within 1.5 IQR of the quartiles, and the number of values beyond them."""
-    vc = value_counts(df, value_col, [group_col])
-    q = linear_quantiles(vc, value_col, [group_col], {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = q.select(group_col, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
-                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"))
-    # Both sides have one row per (group, distinct value) or per group: small by construction.
-    with_fences = vc.join(fences, group_col)
+    """Box-plot statistics per group: n, q1, median, q3 (linear interpolation at position
+    (n - 1) p, counted from 0), the whiskers at the most extreme values within 1.5 IQR of the
+    quartiles, and the number of values beyond them.
+
+    One scan and one shuffle: after the value counts, every step is a window aggregate over the
+    same group partitioning, and the final per-group aggregate reuses it.
+    """
     v = F.col(value_col)
-    whiskers = with_fences.groupBy(group_col).agg(
-        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("whisker_high"))
-    counted = with_fences.join(whiskers, group_col).groupBy(group_col).agg(
-        F.sum(F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")), F.col("_cnt"))
-              .otherwise(0)).cast("long").alias("outliers"))
-    return (q.join(whiskers, group_col).join(counted, group_col)
-            .select(group_col, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
+    part = Window.partitionBy(group_col)
+    vc = with_cumulative(value_counts(df, value_col, [group_col]), value_col, [group_col])
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = (F.col("_n") - 1) * F.lit(p)
+        k = F.floor(pos)
+        lo, hi = _value_at(k, value_col, part), _value_at(k + 1, value_col, part)
+        vc = vc.withColumn(name, F.when(pos > k, lo + (hi - lo) * (pos - k)).otherwise(lo).cast("double"))
+    iqr = F.col("q3") - F.col("q1")
+    vc = (vc.withColumn("whisker_low", F.min(F.when(v >= F.col("q1") - 1.5 * iqr, v)).over(part))
+            .withColumn("whisker_high", F.max(F.when(v <= F.col("q3") + 1.5 * iqr, v)).over(part)))
+    beyond = F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")), F.col("_cnt")).otherwise(0)
+    return vc.groupBy(group_col).agg(
+        F.first("_n").cast("long").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"), F.first("whisker_low").alias("whisker_low"),
+        F.first("whisker_high").alias("whisker_high"), F.sum(beyond).cast("long").alias("outliers"))
 
 
 def approx_quantile_accuracy(eps: float) -> int:
