@@ -1,5 +1,5 @@
 """Readers: landed parquet tables, delimited files, raw file listings and zip archives."""
 
-from quarry.sources.tables import read_table, register_external, table_path
+from quarry.sources.tables import landed_table_name, read_table, register_external, table_path
 
-__all__ = ["read_table", "register_external", "table_path"]
+__all__ = ["landed_table_name", "read_table", "register_external", "table_path"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,3 +29,10 @@ def register_external(spark: SparkSession, table: str, data_dir: str, name: str)
     location = table_path(data_dir, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
     return table
+
+
+def landed_table_name(data_dir: str, name: str) -> str:
+    """A catalog name for a landed table that is the same for every call on the same folder, so
+    registering it again reuses the entry instead of adding one."""
+    digest = hashlib.sha1(table_path(data_dir, name).encode("utf-8")).hexdigest()[:10]
+    return f"landed_{name}_{digest}"

@@ -73,3 +73,16 @@ def test_sweep_and_run_log(spark, sf01):
     assert len(logged) == 12 and len({r["run_id"] for r in logged}) == 3
     metrics = {r["step"]: r["value"] for r in logged if r["kind"] == "metric"}
     assert metrics == {r["step"]: r["corr_squared"] for r in sweep}
+
+
+def test_constant_columns_give_null_correlation(spark):
+    from quarry.operators.regression import feature_correlations
+    df = spark.createDataFrame([(1.0, 5.0, 1.0), (1.0, 6.0, 2.0), (1.0, 7.0, 4.0)], "a double, b double, target double")
+    got = {r["feature"]: r["corr"] for r in feature_correlations(df, ["a", "b"], "target").collect()}
+    assert got["a"] is None and -1 <= got["b"] <= 1
+
+
+def test_split_of_empty_input(spark):
+    from quarry.operators.regression import positional_split
+    empty = spark.createDataFrame([], "house_id bigint")
+    assert positional_split(empty, "house_id", 0.2).count() == 0

@@ -112,3 +112,8 @@ def test_type_inference(spark):
                                "a string, b string, c string, d string, e string")
     typed = infer_and_cast(df, ["a", "b", "c", "d", "e"])
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["int", "double", "string", "string", "bigint"]
+
+
+def test_missing_member_gives_no_rows(spark, tmp_folder):
+    _zip(f"{tmp_folder}/z/a.zip", {"other.csv": b"1,2\n"})
+    assert zip_csv_table(spark, f"{tmp_folder}/z", "seasons.csv", ["year", "url"]).count() == 0
