@@ -424,10 +424,14 @@ from carriers c full join {_COUNTS} f on c.Shortname = f.Shortname
 
 def carrier_frame_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier code and name relabelled by position through the pandas API on Spark, and
-    returned as a Spark table without the pandas index."""
-    psdf = read_table(spark, data_dir, "carriers").select("Shortname", "Fullname").pandas_api()
-    psdf.columns = ["code", "name"]
-    return psdf.to_spark()
+    returned as a Spark table without the pandas index. The index is the cheap distributed kind
+    (no extra pass to number rows), since it is dropped at the end."""
+    import pyspark.pandas as ps
+
+    with ps.option_context("compute.default_index_type", "distributed"):
+        psdf = read_table(spark, data_dir, "carriers").select("Shortname", "Fullname").pandas_api()
+        psdf.columns = ["code", "name"]
+        return psdf.to_spark()
 
 
 CARRIER_FRAME_RELABEL_SQL = "select Shortname as code, Fullname as name from carriers"

@@ -78,6 +78,7 @@ def housing_predictions(spark: SparkSession, data_dir: str, reg_param: float = 0
                         elastic_net_param: float = 0.5) -> DataFrame:
     train, test = split_vectors(spark, data_dir)
     model = fit_elastic_net(train, LABEL, reg_param, elastic_net_param)
+    train.unpersist()  # scoring reads the test rows once; no need to keep the split cached
     return model.transform(test).select("house_id", LABEL, "prediction")
 
 

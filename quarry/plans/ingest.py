@@ -51,10 +51,13 @@ def raw_file_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def stacked_year_month_sum(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Stack CSV files by position (later files' header lines dropped and relabelled with the
     first file's names), then sum Month per Year through the pandas API on Spark."""
+    import pyspark.pandas as ps
+
     stacked = stack_parts_by_position(spark, paths)
-    psdf = stacked.select("Year", "Month").pandas_api()
-    summed = psdf.groupby("Year").sum().reset_index()
-    return summed.to_spark().select(F.col("Year").cast("int"), F.col("Month").cast("long"))
+    with ps.option_context("compute.default_index_type", "distributed"):
+        psdf = stacked.select("Year", "Month").pandas_api()
+        summed = psdf.groupby("Year").sum().reset_index()
+        return summed.to_spark().select(F.col("Year").cast("int"), F.col("Month").cast("long"))
 
 
 def landing_inventory(spark: SparkSession, path: str) -> DataFrame:
