@@ -30,6 +30,20 @@ def read_csv_parts(spark: SparkSession, path: str, schema: StructType, sep: str
             .csv(path))
 
 
+def read_csv_header_first(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """CSV parts of which only the first (by path order) starts with a header line, as exports
+    split after the fact often are. The first part is read skipping its header, the others in
+    full, all with one schema by position."""
+    from quarry.sources.files import list_files
+
+    paths = sorted(r["path"] for r in list_files(spark, path).select("path").collect())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    first = read_csv_parts(spark, paths[0], schema, sep, header=True)
+    rest = read_csv_parts(spark, paths[1:], schema, sep, header=False) if len(paths) > 1 else None
+    return first if rest is None else first.union(rest)
+
+
 def stack_parts_by_position(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
     """Stack CSV files whose header lines may differ: the first file's header names and
     inferred types apply to every file by position, and every file's own header line is

@@ -117,3 +117,12 @@ def test_type_inference(spark):
 def test_missing_member_gives_no_rows(spark, tmp_folder):
     _zip(f"{tmp_folder}/z/a.zip", {"other.csv": b"1,2\n"})
     assert zip_csv_table(spark, f"{tmp_folder}/z", "seasons.csv", ["year", "url"]).count() == 0
+
+
+def test_header_only_in_first_part(spark, tmp_folder):
+    from quarry.sources.csv import read_csv_header_first
+    _write(f"{tmp_folder}/h/part-0.csv", HEADER + "2023,1,SAN,1,0\n")
+    _write(f"{tmp_folder}/h/part-1.csv", "2023,2,OAK,2,0\n2024,3,OAK,3,0\n")
+    schema = infer_schema(spark, f"{tmp_folder}/h/part-0.csv")
+    rows = sorted(tuple(r) for r in read_csv_header_first(spark, f"{tmp_folder}/h", schema).collect())
+    assert rows == [(2023, 1, "SAN", 1, 0), (2023, 2, "OAK", 2, 0), (2024, 3, "OAK", 3, 0)]
