@@ -29,11 +29,17 @@ def daily_fare_stream(spark: SparkSession, folder: str, result_table: str, check
     totals = (trips.groupBy(F.dayofmonth("tpep_pickup_datetime").alias("day"), F.col("passenger_count"))
               .agg(F.sum(F.col("fare_amount").cast("decimal(32,6)")).alias("_total")))
 
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {result_table} "
+              "(day int, passenger_count int, total_fare_amount double) USING parquet")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The complete result replaces the table's rows; the table itself stays in place.
         out = batch.select("day", "passenger_count", F.col("_total").cast("double").alias("total_fare_amount"))
-        out.write.format("parquet").mode("overwrite").saveAsTable(result_table)
+        out.write.insertInto(result_table, overwrite=True)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    # Batches write through the stream's own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(result_table)
     return spark.table(result_table)

@@ -22,6 +22,7 @@ def _write(path: str, text: str | bytes) -> None:
 
 
 def test_parts_share_the_sample_schema(spark, tmp_folder):
+    # Made-up flight rows with a quoted comma, 'NA', a padded number and an empty field.
     _write(f"{tmp_folder}/parts/p1.csv", HEADER + "2023,1,SAN,12,1\n2023,2,\"S,F\",NA,-\n")
     _write(f"{tmp_folder}/parts/p2.csv", HEADER + "2023,3,OAK, 7,2\n2022,12,SAN,,3\n2023,3,OAK, 7,2\n")
     schema = infer_schema(spark, f"{tmp_folder}/parts/p1.csv")

@@ -73,3 +73,15 @@ def test_daily_stream_equals_batch(spark, sf01, tmp_folder):
     got = {(r[0], r[1]): r[2] for r in daily_fare_stream(spark, folder, table, f"{tmp_folder}/ck").collect()}
     want = {(r[0], r[1]): r[2] for r in daily_fares(june).collect()}
     assert got == want
+
+
+def test_daily_stream_resumes_without_recounting(spark, sf01, tmp_folder):
+    june = month_file(spark.read.parquet(f"{sf01}/trips.parquet"))
+    first, second = june.filter("dayofmonth(tpep_pickup_datetime) <= 15"), june.filter(
+        "dayofmonth(tpep_pickup_datetime) > 15")
+    folder, ck, table = f"{tmp_folder}/june", f"{tmp_folder}/ck", unique_name("live")
+    first.write.parquet(f"{folder}/a")
+    daily_fare_stream(spark, f"{folder}/*", table, ck)
+    second.write.parquet(f"{folder}/b")
+    got = {(r[0], r[1]): r[2] for r in daily_fare_stream(spark, f"{folder}/*", table, ck).collect()}
+    assert got == {(r[0], r[1]): r[2] for r in daily_fares(june).collect()}
