@@ -62,6 +62,15 @@ def fit_elastic_net(train: DataFrame, label_col: str, reg_param: float, elastic_
     return lr.fit(train)
 
 
+def fit_settings(train: DataFrame, label_col: str, settings: list[tuple[int, float, float]],
+                 tol: float = 1e-6, features_col: str = "features") -> list[LinearRegressionModel]:
+    """One elastic-net model per (max_iter, reg_param, elastic_net_param) setting, fitted with a
+    single ``fit(train, paramMaps)`` call over the (cached) training rows."""
+    lr = LinearRegression(featuresCol=features_col, labelCol=label_col, tol=tol, standardization=True)
+    maps = [{lr.maxIter: m, lr.regParam: r, lr.elasticNetParam: a} for m, r, a in settings]
+    return lr.fit(train, maps)
+
+
 def coefficient_table(spark: SparkSession, model: LinearRegressionModel, feature_cols: list[str]) -> DataFrame:
     """One row per term: 'intercept' and each feature with its coefficient."""
     rows = [("intercept", float(model.intercept))]

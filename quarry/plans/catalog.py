@@ -116,12 +116,13 @@ def _column_ddl(spark: SparkSession, name: str, required: list[str]) -> list[str
 
 
 def add_column_at(spark: SparkSession, name: str, column: str, data_type: str, comment: str | None,
-                  position: int) -> None:
+                  position: int) -> str:
     """Add a column at a 1-based position; existing rows get NULL there.
 
     Spark places an added column last whatever ``AFTER`` says, so the table is rewritten: a new
-    table with the wanted layout is filled from the old one, the old one dropped and the new one
-    renamed in. Not atomic, and it rewrites every row; meant for small dimension tables.
+    table with the wanted layout is filled from the old one, the old one is renamed aside (kept,
+    as ``<name>__before_<id>``) and the new one renamed in. Nothing is deleted. Not atomic, and it
+    rewrites every row; meant for small dimension tables. Returns the name the old table now has.
     """
     required = required_columns(spark, name)
     cols = _column_ddl(spark, name, required)
@@ -133,8 +134,10 @@ def add_column_at(spark: SparkSession, name: str, column: str, data_type: str, c
     spark.sql(f"CREATE TABLE {tmp} ({', '.join(cols)}) USING parquet "
               f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{','.join(required)}')")
     spark.sql(f"INSERT INTO {tmp} SELECT {', '.join(select)} FROM {name}")
-    spark.sql(f"DROP TABLE {name}")
+    before = unique_name(f"{name}__before")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {before}")
     spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
+    return before
 
 
 def append_checked(spark: SparkSession, name: str, rows: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -160,22 +163,30 @@ def append_checked(spark: SparkSession, name: str, rows: DataFrame, quarantine:
     return refused
 
 
-def load_roster(spark: SparkSession, data_dir: str, name: str, quarantine: str | None = None) -> None:
+def load_roster(spark: SparkSession, data_dir: str, name: str, quarantine: str | None = None) -> bool:
+    """Create the roster if absent, place start_date second, append the drivers. Returns whether
+    this call created the table."""
+    created = not spark.catalog.tableExists(name)
     create_table_if_absent(spark, name, ROSTER_COLUMNS, ["taxi_driver_id"])
     create_table_if_absent(spark, name, ROSTER_COLUMNS, ["taxi_driver_id"])  # no-op when present
-    add_column_at(spark, name, "start_date", "timestamp", "first day of driving", 2)
+    if "start_date" not in [c.name for c in spark.catalog.listColumns(name)]:
+        before = add_column_at(spark, name, "start_date", "timestamp", "first day of driving", 2)
+        if created:  # the table set aside was made by this call a moment ago and is empty
+            spark.sql(f"DROP TABLE {before}")
     drivers = read_table(spark, data_dir, "drivers").select("taxi_driver_id", "start_date", "first_name",
                                                             "last_name")
     append_checked(spark, name, drivers, quarantine)
+    return created
 
 
 def driver_roster_load(spark: SparkSession, data_dir: str, name: str | None = None, drop: bool = False) -> DataFrame:
     """Create the roster (required id), add start_date in second place, append the drivers and
     return the table's rows. Rows without an id go to a quarantine table. With ``drop`` the
-    table is dropped after its rows have been saved to a result table."""
+    table, when this call created it, is dropped after its rows have been saved to a result
+    table; a roster that existed before the call is never dropped."""
     name = name or unique_name("taxi_drivers")
-    load_roster(spark, data_dir, name, quarantine=f"{name}_refused")
-    if not drop:
+    created = load_roster(spark, data_dir, name, quarantine=f"{name}_refused")
+    if not (drop and created):
         return spark.table(name)
     result = unique_name(f"{name}_result")
     spark.table(name).write.format("parquet").saveAsTable(result)
@@ -213,13 +224,15 @@ select count(*) filter (where cast(start_date as date) < current_date) as starte
 # --------------------------------------------------------------------------- namespaces
 
 def namespace_bare_read(spark: SparkSession, data_dir: str, namespace: str = "tripdata") -> DataFrame:
-    """Save the zone lookup in a namespace (created if absent), make it current, read the table
-    by its bare name, and restore the previous current namespace afterwards."""
+    """Save the zone lookup in a namespace (created if absent; an existing ``zones`` table there is
+    kept, not overwritten), make it current, read the table by its bare name, and restore the
+    previous current namespace afterwards."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    # A fresh location under the shared folder: a catalog that lives for one session must not
-    # collide with files an earlier session left in the warehouse.
-    (read_table(spark, data_dir, "zones").write.format("parquet").mode("overwrite")
-     .option("path", fresh_dir(spark, f"{namespace}-zones")).saveAsTable(f"{namespace}.zones"))
+    if not spark.catalog.tableExists("zones", namespace):
+        # A fresh location under the shared folder: a catalog that lives for one session must not
+        # collide with files an earlier session left in the warehouse. An existing table is kept.
+        (read_table(spark, data_dir, "zones").write.format("parquet")
+         .option("path", fresh_dir(spark, f"{namespace}-zones")).saveAsTable(f"{namespace}.zones"))
     previous = spark.catalog.currentDatabase()
     try:
         spark.catalog.setCurrentDatabase(namespace)

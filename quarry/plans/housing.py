@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.regression import (append_run_log, as_array, assemble, coefficient_table, corr_squared,
-                                         feature_correlations, fit_elastic_net, positional_split)
+                                         feature_correlations, fit_elastic_net, fit_settings, positional_split)
 from quarry.session import unique_name
 from quarry.sources import read_table
 
@@ -86,10 +86,10 @@ def run_sweep(spark: SparkSession, data_dir: str, log_table: str, steps: int = 3
     """Paired settings (not a grid): max_iter 10 i, reg_param 0.1 i, mix 0.5 for i = 1..steps.
     Each fit is scored on the test rows by squared correlation and logged to ``log_table``."""
     train, test = split_vectors(spark, data_dir)
+    settings = [(10 * i, round(0.1 * i, 12), 0.5) for i in range(1, steps + 1)]
+    models = fit_settings(train, LABEL, settings)
     results = []
-    for i in range(1, steps + 1):
-        max_iter, reg, mix = 10 * i, round(0.1 * i, 12), 0.5
-        model = fit_elastic_net(train, LABEL, reg, mix, max_iter=max_iter, tol=1e-6)
+    for i, ((max_iter, reg, mix), model) in enumerate(zip(settings, models), start=1):
         score = corr_squared(model.transform(test)).first()["corr_squared"]
         append_run_log(spark, log_table, i, {"maxIter": max_iter, "regParam": reg, "elasticNetParam": mix},
                        {"rsquared": score})

@@ -24,7 +24,8 @@ TRIP_SCHEMA = (
 def daily_fare_stream(spark: SparkSession, folder: str, result_table: str, checkpoint: str,
                       files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over every trip file in ``folder`` (parquet, declared schema) and return the
-    result table. Restarting on the same ``checkpoint`` resumes without recounting."""
+    result table, which belongs to this stream: each micro-batch replaces its rows with the
+    complete result. Restarting on the same ``checkpoint`` and table resumes without recounting."""
     trips = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
     totals = (trips.groupBy(F.dayofmonth("tpep_pickup_datetime").alias("day"), F.col("passenger_count"))
               .agg(F.sum(F.col("fare_amount").cast("decimal(32,6)")).alias("_total")))
