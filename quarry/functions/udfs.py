@@ -2,7 +2,7 @@
 
 They run as Arrow-batched pandas UDFs: whole column batches cross to Python at once, never one
 value at a time. Prefer the native expressions where they exist (``quarry.plans.flights.size_class``
-is the native form of ``size_class_udf``); these stay as a reference and for custom rules.
+is the native form of ``size_class_udf``); these remain for comparison and for custom rules.
 """
 
 from __future__ import annotations
