@@ -124,7 +124,7 @@ def global_row_position(df: DataFrame, order_col: str, out_col: str = "position"
     Rows are cut into value ranges at approximate quantiles; each range is numbered in its own
     task and offset by the row count of all earlier ranges (a table of at most ``buckets`` rows).
     Ranges hold about n / buckets rows each when the order column has few repeats, which is the
-    case it is meant for (keys, ids, timestamps).
+    case it is meant for (numeric keys and ids).
     """
     b = "_q_range"
     cuts = quantile_boundaries(df, order_col, buckets)
