@@ -86,3 +86,16 @@ def test_split_of_empty_input(spark):
     from quarry.operators.regression import positional_split
     empty = spark.createDataFrame([], "house_id bigint")
     assert positional_split(empty, "house_id", 0.2).count() == 0
+
+
+def test_sweep_scores_near_converged_fits(spark, sf01):
+    rows = duck_rows(sf01, "select " + ", ".join(housing.FEATURES) + ", target from housing order by house_id")
+    data = np.array(rows, dtype=float)
+    cut = int(len(data) * 0.2)
+    test, train = data[:cut], data[cut:]
+    sweep = {r["step"]: r["corr_squared"] for r in housing.housing_regression_sweep(spark, sf01).collect()}
+    for step in (1, 2, 3):
+        intercept, coef = elastic_net(train[:, :-1], train[:, -1], 0.1 * step, 0.5)
+        pred = intercept + test[:, :-1] @ coef
+        want = np.corrcoef(pred, test[:, -1])[0, 1] ** 2
+        assert sweep[step] == pytest.approx(want, abs=0.02)
