@@ -56,36 +56,37 @@ HOUSING_FEATURE_CORRELATION_SQL = "\nunion all\n".join(
     f"select '{c}' as feature, corr({c}, target) as corr from housing" for c in FEATURES)
 
 
-def split_vectors(spark: SparkSession, data_dir: str, f: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows with their feature vectors, persisted for repeated passes."""
+def split_vectors(spark: SparkSession, data_dir: str,
+                  f: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with their feature vectors and split label, persisted for the repeated passes of
+    a fit, and the training and test rows drawn from them. Callers release the first one."""
     labelled = positional_split(assemble(_housing(spark, data_dir), FEATURES), "house_id", f)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train = labelled.filter(F.col("split") == "train")
     test = labelled.filter(F.col("split") == "test")
-    return train, test
+    return labelled, train, test
 
 
 def housing_linear_fit(spark: SparkSession, data_dir: str, reg_param: float = 0.1,
                        elastic_net_param: float = 0.5) -> DataFrame:
-    train, _ = split_vectors(spark, data_dir)
+    labelled, train, _ = split_vectors(spark, data_dir)
     model = fit_elastic_net(train, LABEL, reg_param, elastic_net_param)
-    out = coefficient_table(spark, model, FEATURES)
-    train.unpersist()
-    return out
+    labelled.unpersist()
+    return coefficient_table(spark, model, FEATURES)
 
 
 def housing_predictions(spark: SparkSession, data_dir: str, reg_param: float = 0.1,
                         elastic_net_param: float = 0.5) -> DataFrame:
-    train, test = split_vectors(spark, data_dir)
+    labelled, train, test = split_vectors(spark, data_dir)
     model = fit_elastic_net(train, LABEL, reg_param, elastic_net_param)
-    train.unpersist()  # scoring reads the test rows once; no need to keep the split cached
+    labelled.unpersist()  # scoring reads the test rows once; no need to keep the split cached
     return model.transform(test).select("house_id", LABEL, "prediction")
 
 
 def run_sweep(spark: SparkSession, data_dir: str, log_table: str, steps: int = 3) -> DataFrame:
     """Paired settings (not a grid): max_iter 10 i, reg_param 0.1 i, mix 0.5 for i = 1..steps.
     Each fit is scored on the test rows by squared correlation and logged to ``log_table``."""
-    train, test = split_vectors(spark, data_dir)
+    labelled, train, test = split_vectors(spark, data_dir)
     settings = [(10 * i, round(0.1 * i, 12), 0.5) for i in range(1, steps + 1)]
     models = fit_settings(train, LABEL, settings)
     results = []
@@ -94,7 +95,7 @@ def run_sweep(spark: SparkSession, data_dir: str, log_table: str, steps: int = 3
         append_run_log(spark, log_table, i, {"maxIter": max_iter, "regParam": reg, "elasticNetParam": mix},
                        {"rsquared": score})
         results.append((i, max_iter, reg, mix, score))
-    train.unpersist()
+    labelled.unpersist()
     return spark.createDataFrame(
         results, "step int, max_iter int, reg_param double, elastic_net_param double, corr_squared double")
 

@@ -99,3 +99,11 @@ def test_sweep_scores_near_converged_fits(spark, sf01):
         pred = intercept + test[:, :-1] @ coef
         want = np.corrcoef(pred, test[:, -1])[0, 1] ** 2
         assert sweep[step] == pytest.approx(want, abs=0.02)
+
+
+def test_jobs_release_their_cache(spark, sf01):
+    spark.catalog.clearCache()
+    housing.housing_linear_fit(spark, sf01)
+    housing.housing_predictions(spark, sf01).collect()
+    housing.housing_regression_sweep(spark, sf01)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
