@@ -158,13 +158,3 @@ def running_sum_by_ranges(df: DataFrame, order_col: str, value_col: str, out_col
     # At most len(cuts) + 1 rows by construction, so broadcasting it is always safe.
     out = summed.join(F.broadcast(offsets), b).withColumn(out_col, F.col("_q_offset") + F.col("_q_local"))
     return out.drop(b, "_q_local", "_q_offset")
-
-
-def running_total(df: DataFrame, order_cols: list[Column], value_col: str, out_col: str) -> DataFrame:
-    """Cumulative sum of ``value_col`` in one global order.
-
-    Uses a single global window, so it is meant for aggregated inputs of bounded size (such as one
-    row per day and passenger count).
-    """
-    w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out_col, F.sum(value_col).over(w))

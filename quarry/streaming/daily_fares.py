@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import exact_sum_state, finish_exact_sum
+
 TRIP_SCHEMA = (
     "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
     "passenger_count int, trip_distance double, RatecodeID int, store_and_fwd_flag string, "
@@ -28,14 +30,14 @@ def daily_fare_stream(spark: SparkSession, folder: str, result_table: str, check
     complete result. Restarting on the same ``checkpoint`` and table resumes without recounting."""
     trips = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
     totals = (trips.groupBy(F.dayofmonth("tpep_pickup_datetime").alias("day"), F.col("passenger_count"))
-              .agg(F.sum(F.col("fare_amount").cast("decimal(32,6)")).alias("_total")))
+              .agg(*exact_sum_state("fare_amount", "_total")))
 
     spark.sql(f"CREATE TABLE IF NOT EXISTS {result_table} "
               "(day int, passenger_count int, total_fare_amount double) USING parquet")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The complete result replaces the table's rows; the table itself stays in place.
-        out = batch.select("day", "passenger_count", F.col("_total").cast("double").alias("total_fare_amount"))
+        out = batch.select("day", "passenger_count", finish_exact_sum("_total").alias("total_fare_amount"))
         out.write.insertInto(result_table, overwrite=True)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(publish)

@@ -82,3 +82,17 @@ def test_except_all_of_union_is_left(spark, a, b):
     da, db = spark.createDataFrame(a, schema), spark.createDataFrame(b, schema)
     got = sorted(map(tuple, da.union(db).exceptAll(db).collect()), key=repr)
     assert got == sorted(a, key=repr)
+
+
+def test_exact_sum_is_order_free_and_survives_dirty_values(spark):
+    from quarry.functions import exact_sum, round_half_up
+    cents = spark.createDataFrame([(0.1,), (0.2,), (0.3,), (-0.6,), (None,)], "x double").repartition(3)
+    assert cents.agg(exact_sum("x")).first()[0] == 0.0
+    dirty = spark.createDataFrame([(1.5,), (float("nan"),), (2.0,)], "x double")
+    assert math.isnan(dirty.agg(exact_sum("x")).first()[0])
+    huge = spark.createDataFrame([(1e300,), (1.0,)], "x double")
+    assert huge.agg(exact_sum("x")).first()[0] == 1e300
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert empty.agg(exact_sum("x")).first()[0] is None
+    vals = spark.createDataFrame([(2.675,), (-2.5,), (float("inf"),)], "x double")
+    assert [r[0] for r in vals.select(round_half_up("x", 2)).collect()] == [2.68, -2.5, float("inf")]
