@@ -13,6 +13,7 @@ _NOT_ALNUM = re.compile(r"[^A-Za-z0-9]+")
 
 
 def name_by_map(name: str) -> str:
+    """Apply the character map to one name."""
     for old, new in NAME_MAP:
         name = name.replace(old, new)
     return name

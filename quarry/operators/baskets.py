@@ -26,10 +26,12 @@ def fit_fpgrowth(baskets: DataFrame, items_col: str, min_support: float, min_con
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
+    """Item sets with their basket counts, items sorted by code point."""
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
 
 def association_rules(model: FPGrowthModel) -> DataFrame:
+    """Rules with sorted antecedents, one-item consequents, confidence, lift and support."""
     return model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent",
                                          "confidence", "lift", "support")
 

@@ -28,6 +28,7 @@ def any_null(cols: list[str]) -> Column:
 
 
 def rows_with_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Rows with a NULL in any of ``cols`` (all columns by default; none for an empty list)."""
     cols = df.columns if cols is None else cols
     return df.filter(any_null(cols))
 

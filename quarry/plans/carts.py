@@ -19,12 +19,14 @@ from quarry.sources import read_table
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One basket per cart: the sorted set of distinct named products on its lines."""
     lines = read_table(spark, data_dir, "cart_lines")
     products = read_table(spark, data_dir, "products")
     return build_baskets(lines, products, "cart_id", "product_id", "product_name")
 
 
 def cart_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets of distinct product names per cart, variants kept apart."""
     return baskets(spark, data_dir)
 
 
@@ -52,18 +54,21 @@ def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidenc
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_support: float = 0.5) -> DataFrame:
+    """Product sets found in at least ``min_support`` of the baskets, with their counts."""
     _, model = _model(spark, data_dir, min_support, 0.5)
     return frequent_itemsets(model)
 
 
 def product_association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.5,
                               min_confidence: float = 0.5) -> DataFrame:
+    """Rules from the frequent sets that reach ``min_confidence``."""
     _, model = _model(spark, data_dir, min_support, min_confidence)
     return association_rules(model)
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str, min_support: float = 0.5,
                            min_confidence: float = 0.5) -> DataFrame:
+    """Per basket, the products the rules suggest that it does not hold yet."""
     b, model = _model(spark, data_dir, min_support, min_confidence)
     return recommendations(model, b, "cart_id", "products")
 

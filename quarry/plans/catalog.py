@@ -100,6 +100,7 @@ def create_table_if_absent(spark: SparkSession, name: str, ddl: str, required: l
 
 
 def required_columns(spark: SparkSession, name: str) -> list[str]:
+    """Required columns recorded in a table's properties."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     value = props.get(REQUIRED_PROPERTY, "")
     return [c for c in value.split(",") if c]
@@ -205,12 +206,14 @@ def describe_columns_of(spark: SparkSession, name: str) -> DataFrame:
 
 
 def driver_table_describe(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Load the roster, then report its columns (position, name, type, comment, nullability)."""
     name = name or unique_name("taxi_drivers")
     load_roster(spark, data_dir, name, quarantine=f"{name}_refused")
     return describe_columns_of(spark, name)
 
 
 def drivers_started_before_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows whose start date is before the day the job runs."""
     drivers = read_table(spark, data_dir, "drivers")
     before = F.to_date(F.col("start_date")) < F.current_date()
     return drivers.agg(F.count_if(before).alias("started"))

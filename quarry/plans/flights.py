@@ -31,10 +31,12 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arr_delay() -> Column:
+    """Arrival delay read as a number (non-numbers are NULL)."""
     return lenient_double("ArrDelay")
 
 
 def with_day_date(flights: DataFrame) -> DataFrame:
+    """Add DayDate, the calendar date of the Year, Month and DayofMonth columns."""
     return flights.withColumn("DayDate", date_from_parts("Year", "Month", "DayofMonth"))
 
 
@@ -42,6 +44,7 @@ def with_day_date(flights: DataFrame) -> DataFrame:
 
 def origin_weekday_flight_counts(spark: SparkSession, data_dir: str,
                                  origins=("QPQ", "WWB", "IZW")) -> DataFrame:
+    """Flights per day of week for a few departure airports (chart data)."""
     fl = _flights(spark, data_dir)
     return (fl.filter(F.col("Origin").isin(*origins)).groupBy("Origin", "DayOfWeek")
             .agg(F.count(F.lit(1)).alias("NumberOfFlights")).orderBy("DayOfWeek"))
@@ -54,6 +57,7 @@ where Origin in ('QPQ', 'WWB', 'IZW') group by 1, 2 order by DayOfWeek
 
 
 def carrier_day_flight_counts(spark: SparkSession, data_dir: str, carriers=("ZA", "Q9")) -> DataFrame:
+    """Flights per day of month for a few carriers (chart data)."""
     fl = _flights(spark, data_dir)
     return (fl.filter(F.col("UniqueCarrier").isin(*carriers)).groupBy("UniqueCarrier", "DayofMonth")
             .count().orderBy("DayofMonth"))
@@ -130,6 +134,7 @@ def _mean_delay_by(fl: DataFrame, key: str, out: str = "avg_arr_delay") -> DataF
 
 
 def monthly_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per calendar month."""
     return _mean_delay_by(_flights(spark, data_dir), "Month")
 
 
@@ -139,6 +144,7 @@ select Month, avg(try_cast(trim(ArrDelay) as double)) as avg_arr_delay from flig
 
 
 def yearly_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per year."""
     return _mean_delay_by(_flights(spark, data_dir), "Year")
 
 
@@ -148,6 +154,7 @@ select Year, avg(try_cast(trim(ArrDelay) as double)) as avg_arr_delay from fligh
 
 
 def origin_weekday_delay(spark: SparkSession, data_dir: str, origin: str = "QPQ") -> DataFrame:
+    """Mean arrival delay per day of week for one airport, rounded, worst day first."""
     fl = _flights(spark, data_dir).filter(F.col("Origin") == origin)
     return (fl.groupBy("DayOfWeek").agg(round_half_up(F.avg(arr_delay()), 2).alias("AvgArrDelay"))
             .orderBy(F.col("AvgArrDelay").desc()))
@@ -161,6 +168,7 @@ from flights where Origin = 'QPQ' group by 1 order by AvgArrDelay desc
 
 
 def route_weekday_delay(spark: SparkSession, data_dir: str, origin: str = "QPQ", dest: str = "WWB") -> DataFrame:
+    """Mean arrival delay per day of week on one route."""
     fl = _flights(spark, data_dir).filter((F.col("Origin") == origin) & (F.col("Dest") == dest))
     return _mean_delay_by(fl, "DayOfWeek")
 
@@ -172,6 +180,7 @@ where Origin = 'QPQ' and Dest = 'WWB' group by 1
 
 
 def other_origins_early_week_delay(spark: SparkSession, data_dir: str, origin: str = "QPQ") -> DataFrame:
+    """Mean arrival delay on Mondays and Tuesdays for every airport but one."""
     fl = _flights(spark, data_dir)
     fl = fl.filter(F.col("Origin") != origin).filter(F.col("DayOfWeek") < 3)
     return _mean_delay_by(fl, "DayOfWeek")
@@ -184,6 +193,7 @@ where Origin != 'QPQ' and DayOfWeek < 3 group by 1
 
 
 def origin_delay_spread(spark: SparkSession, data_dir: str, origin: str = "QPQ") -> DataFrame:
+    """Smallest and largest arrival delay and their difference per day of week for one airport."""
     fl = _flights(spark, data_dir).filter(F.col("Origin") == origin)
     d = arr_delay()
     return (fl.groupBy("DayOfWeek").agg(F.min(d).alias("MinDelay"), F.max(d).alias("MaxDelay"))
@@ -199,6 +209,7 @@ from flights where Origin = 'QPQ' group by 1
 
 
 def weekday_name_delay(spark: SparkSession, data_dir: str, origin: str = "QPQ") -> DataFrame:
+    """Mean arrival delay per weekday name for one airport, dates built from their parts."""
     fl = with_day_date(_flights(spark, data_dir).filter(F.col("Origin") == origin))
     return (fl.groupBy(F.date_format("DayDate", "E").alias("WeekDay"), F.col("DayOfWeek"))
             .agg(round_half_up(F.avg(arr_delay()), 1).alias("AvgArrDelay")).orderBy("DayOfWeek"))
@@ -244,6 +255,7 @@ def _daily_mean(fl: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def first_days_daily_delay(spark: SparkSession, data_dir: str, origin: str = "QPQ") -> DataFrame:
+    """Daily mean arrival delay for one airport over the first 31 days of the whole table."""
     fl = with_day_date(_flights(spark, data_dir))
     kept = first_days(fl).filter(F.col("Origin") == origin)
     return _daily_mean(kept, ["DayDate"]).orderBy("DayDate")
@@ -263,6 +275,7 @@ group by 1 order by 1
 
 
 def listed_origins_daily_delay(spark: SparkSession, data_dir: str, origins=("QPQ", "WWB", "IZW")) -> DataFrame:
+    """Daily mean arrival delay over the first 31 days for each listed airport."""
     fl = with_day_date(_flights(spark, data_dir))
     kept = first_days(fl).filter(F.col("Origin").isin(*origins))
     return _daily_mean(kept, ["Origin", "DayDate"]).orderBy("DayDate", "Origin")
@@ -310,6 +323,7 @@ def region_label() -> Column:
 
 
 def origin_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per region label of their departure airport."""
     fl = _flights(spark, data_dir)
     return fl.groupBy(region_label().alias("region")).agg(F.count(F.lit(1)).alias("flights"))
 
@@ -324,6 +338,7 @@ ORIGIN_REGION_COUNTS_SQL = f"select {_REGION_CASE} as region, count(*) as flight
 
 
 def labelled_route_counts(spark: SparkSession, data_dir: str, region: str = "Coastal") -> DataFrame:
+    """Flights per route among flights labelled with one region."""
     fl = _flights(spark, data_dir)
     return (fl.filter(region_label() == region).groupBy("Origin", "Dest")
             .agg(F.count(F.lit(1)).alias("flights")))
@@ -335,6 +350,7 @@ select Origin, Dest, count(*) as flights from flights where {_REGION_CASE} = 'Co
 
 
 def size_class(count: Column, small: int, large: int) -> Column:
+    """Small below ``small`` flights, Large from ``large`` on, Medium between; NULL stays NULL."""
     return F.when(count < small, "Small").when(count >= large, "Large").when(count.isNotNull(), "Medium")
 
 
@@ -374,10 +390,12 @@ FLIGHT_PARTS_UNION_EXCEPT_SQL = "select * from flights where Month between 1 and
 # --------------------------------------------------------------------------- carrier joins
 
 def carrier_flight_counts(fl: DataFrame, key: str = "Shortname") -> DataFrame:
+    """Flights per carrier code, the code named ``key``."""
     return fl.groupBy(F.col("UniqueCarrier").alias(key)).agg(F.count(F.lit(1)).alias("flights"))
 
 
 def carrier_flights_inner_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed carriers with their flight counts, joined on an expression (both keys kept)."""
     carriers = read_table(spark, data_dir, "carriers")
     counts = carrier_flight_counts(_flights(spark, data_dir), "UniqueCarrier")
     joined = carriers.join(counts, carriers["Shortname"] == counts["UniqueCarrier"])
@@ -399,14 +417,17 @@ def _carrier_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
 
 
 def carrier_flights_using(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed carriers with their flight counts, joined on the shared code column."""
     return _carrier_join(spark, data_dir, "inner")
 
 
 def carrier_flights_right(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight counts of every flying carrier, with details where the carrier is listed."""
     return _carrier_join(spark, data_dir, "right")
 
 
 def carrier_flights_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed and every flying carrier side by side, gaps where a side is missing."""
     return _carrier_join(spark, data_dir, "full")
 
 

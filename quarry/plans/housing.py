@@ -28,6 +28,7 @@ def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_holdout_split(spark: SparkSession, data_dir: str, f: float = TEST_FRACTION) -> DataFrame:
+    """Label the first fifth of the rows by house id as test and the rest as train."""
     return positional_split(_housing(spark, data_dir), "house_id", f).select("house_id", "split")
 
 
@@ -39,6 +40,7 @@ from housing
 
 
 def housing_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve features of each house packed in order into one array, beside the label."""
     vec = assemble(_housing(spark, data_dir), FEATURES)
     return vec.select("house_id", as_array("features"), LABEL)
 
@@ -49,6 +51,7 @@ select house_id, [{', '.join(FEATURES)}]::double[] as features, target from hous
 
 
 def housing_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each feature with the label."""
     return feature_correlations(_housing(spark, data_dir), FEATURES, LABEL)
 
 
@@ -69,6 +72,7 @@ def split_vectors(spark: SparkSession, data_dir: str,
 
 def housing_linear_fit(spark: SparkSession, data_dir: str, reg_param: float = 0.1,
                        elastic_net_param: float = 0.5) -> DataFrame:
+    """Intercept and coefficients of the converged elastic-net fit on the training rows."""
     labelled, train, _ = split_vectors(spark, data_dir)
     model = fit_elastic_net(train, LABEL, reg_param, elastic_net_param)
     labelled.unpersist()
@@ -77,6 +81,7 @@ def housing_linear_fit(spark: SparkSession, data_dir: str, reg_param: float = 0.
 
 def housing_predictions(spark: SparkSession, data_dir: str, reg_param: float = 0.1,
                         elastic_net_param: float = 0.5) -> DataFrame:
+    """Predictions of the elastic-net fit for the held-out rows."""
     labelled, train, test = split_vectors(spark, data_dir)
     model = fit_elastic_net(train, LABEL, reg_param, elastic_net_param)
     labelled.unpersist()  # scoring reads the test rows once; no need to keep the split cached
@@ -101,6 +106,7 @@ def run_sweep(spark: SparkSession, data_dir: str, log_table: str, steps: int = 3
 
 
 def housing_regression_sweep(spark: SparkSession, data_dir: str, log_table: str | None = None) -> DataFrame:
+    """Three paired settings fitted, scored on the test rows and written to a run log."""
     return run_sweep(spark, data_dir, log_table or unique_name("housing_runs"))
 
 

@@ -45,6 +45,7 @@ def sample_schema_report(spark: SparkSession, sample_path: str) -> DataFrame:
 
 
 def raw_file_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` lines of every data file in ``folder``."""
     return file_heads(spark, folder, n)
 
 
@@ -61,14 +62,17 @@ def stacked_year_month_sum(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """Data files under a folder or glob, searched recursively, with sizes and times."""
     return list_files(spark, path, recursive=True)
 
 
 def positional_text_folder(spark: SparkSession, folder: str, sep: str = "\t") -> DataFrame:
+    """Headerless delimited files as positional text columns."""
     return read_positional_text(spark, folder, sep)
 
 
 def zip_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of every zip archive in ``folder``."""
     return zip_members(spark, folder)
 
 

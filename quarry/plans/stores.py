@@ -30,6 +30,7 @@ def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- missing values
 
 def store_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL cells per column of the store table, in one row."""
     return null_counts(_stores(spark, data_dir))
 
 
@@ -40,6 +41,7 @@ select count(*) filter (where Store is null) as Store, count(*) filter (where We
 
 
 def store_columns_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the store table's columns holding a NULL."""
     return columns_with_nulls(_stores(spark, data_dir))
 
 
@@ -52,6 +54,7 @@ select column_name from (
 
 
 def store_rows_with_nulls(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Store rows with a NULL in any chosen column."""
     return rows_with_nulls(_stores(spark, data_dir), cols)
 
 
@@ -61,6 +64,7 @@ select * from store_weeks where Store is null or WeekInMonth is null or Revenue
 
 
 def store_drop_null_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rows without any missing value."""
     return _stores(spark, data_dir).dropna(how="any")
 
 
@@ -70,6 +74,7 @@ select * from store_weeks where Store is not null and WeekInMonth is not null an
 
 
 def store_drop_null_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rows except those that are entirely empty."""
     return _stores(spark, data_dir).dropna(how="all")
 
 
@@ -79,6 +84,7 @@ select * from store_weeks where Store is not null or WeekInMonth is not null or
 
 
 def store_drop_null_subset(spark: SparkSession, data_dir: str, cols=("Store", "WeekInMonth")) -> DataFrame:
+    """Store rows with both a store label and a week."""
     return _stores(spark, data_dir).dropna(how="any", subset=list(cols))
 
 
@@ -86,6 +92,7 @@ STORE_DROP_NULL_SUBSET_SQL = "select * from store_weeks where Store is not null
 
 
 def store_drop_null_threshold(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Store rows with at least ``n`` present values."""
     return keep_at_least_present(_stores(spark, data_dir), n)
 
 
@@ -96,6 +103,7 @@ where (cast(Store is not null as int) + cast(WeekInMonth is not null as int) + c
 
 
 def store_fill_revenue_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rows with missing revenue set to zero."""
     return _stores(spark, data_dir).fillna(0, ["Revenue"])
 
 
@@ -113,6 +121,7 @@ STORE_FILL_TEXT_SQL = "select coalesce(Store, 'X') as Store, WeekInMonth, Revenu
 # --------------------------------------------------------------------------- duplicates and latest
 
 def store_dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rows with exact repeats removed (NULLs compare equal)."""
     return _stores(spark, data_dir).dropDuplicates()
 
 
@@ -137,6 +146,7 @@ STORE_LATEST_WEEK_SQL = "select Store, max(WeekInMonth) as WeekInMonth from stor
 # --------------------------------------------------------------------------- statistics
 
 def store_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of every store column."""
     return describe_columns(_stores(spark, data_dir))
 
 
@@ -153,6 +163,7 @@ select 'Revenue', count(Revenue), avg(Revenue), stddev_samp(Revenue),
 
 
 def store_revenue_mean_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of revenue per store label."""
     return (_stores(spark, data_dir).groupBy("Store")
             .agg(F.avg("Revenue").alias("avg_revenue"), F.stddev_samp("Revenue").alias("stddev_revenue")))
 
@@ -172,6 +183,7 @@ STORE_REVENUE_MEDIAN_SQL = "select cast(quantile_disc(Revenue, 0.5) as double) a
 
 
 def store_revenue_median_approx(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
+    """Median revenue from a quantile sketch with rank error ``eps``."""
     return _stores(spark, data_dir).agg(approx_quantile("Revenue", 0.5, eps).cast("double").alias("median_revenue"))
 
 
@@ -192,6 +204,7 @@ def store_revenue_impute_median(spark: SparkSession, data_dir: str, store: str =
 
 def store_impute_surrogate(spark: SparkSession, data_dir: str, store: str = "Store 1",
                            eps: float = 0.001) -> DataFrame:
+    """The median revenue learned from one store's rows."""
     _, model = _median_imputer(_stores(spark, data_dir), store, eps)
     return model.surrogateDF.select(F.col("RevenueD").cast("double"))
 
@@ -203,11 +216,13 @@ def _store_rows(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
 
 
 def store_week_bins(spark: SparkSession, data_dir: str, store: str = "Store 1") -> DataFrame:
+    """One store's week numbers binned at edges set by their mean and deviation."""
     rows = _store_rows(spark, data_dir, store)
     return bucketize_by_spread(rows, "WeekInMonth").select("WeekInMonth", "Bin")
 
 
 def store_week_bin_histogram(spark: SparkSession, data_dir: str, store: str = "Store 1") -> DataFrame:
+    """Rows per spread bin of one store's weeks."""
     return store_week_bins(spark, data_dir, store).groupBy("Bin").count()
 
 
