@@ -96,3 +96,18 @@ def test_exact_sum_is_order_free_and_survives_dirty_values(spark):
     assert empty.agg(exact_sum("x")).first()[0] is None
     vals = spark.createDataFrame([(2.675,), (-2.5,), (float("inf"),)], "x double")
     assert [r[0] for r in vals.select(round_half_up("x", 2)).collect()] == [2.68, -2.5, float("inf")]
+
+
+@SETTINGS
+@given(st.dictionaries(st.integers(0, 15), st.one_of(st.none(), st.text("xy", max_size=2)), max_size=12),
+       st.dictionaries(st.integers(0, 20), st.one_of(st.none(), st.text("xy", max_size=2)), max_size=8),
+       st.booleans())
+def test_merge_matches_a_dictionary_update(spark, target, source, small):
+    from quarry.operators.mutations import merge_upsert
+    schema = "k int, v string"
+    t = spark.createDataFrame(list(target.items()), schema)
+    s = spark.createDataFrame(list(source.items()), schema)
+    merged = merge_upsert(t, s, "k", max_broadcast_rows=1000 if small else 0)
+    want = dict(target)
+    want.update(source)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(want.items(), key=repr)
