@@ -116,28 +116,40 @@ def bucket_of(col: str, boundaries: list) -> Column:
     return F.size(F.filter(arr, lambda b: b <= F.col(col)))
 
 
-def global_row_position(df: DataFrame, order_col: str, out_col: str = "position",
-                        buckets: int = 64) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row in ascending ``order_col`` order over
-    the whole frame (ties broken arbitrarily).
-
-    Rows are cut into value ranges at approximate quantiles; each range is numbered in its own
-    task and offset by the row count of all earlier ranges (a table of at most ``buckets`` rows).
-    Ranges hold about n / buckets rows each when the order column has few repeats, which is the
-    case it is meant for (numeric keys and ids).
+def global_row_position(df: DataFrame, order_col: str, out_col: str = "position", row_id: str | None = None,
+                        buckets: int = 64, salts: int = 16) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in ascending ``order_col`` order over the
+    whole frame (NULLs first; rows with equal values take consecutive positions in arbitrary order).
+
+    Nothing is numbered in one task: each value's block starts after the row count of all smaller
+    values (prefix sums over the distinct values, cut into ranges), and the rows of a value are
+    numbered in ``salts`` sub-blocks keyed by a hash of their row identity, so a value holding a
+    third of all rows is still spread over many tasks. Offsets of the sub-blocks come from a
+    table with at most ``salts`` rows per distinct value.
+
+    ``row_id`` must name a unique column that is stable under re-execution: a unique key, or
+    ``file_row_id``; without it the rows are numbered and checkpointed first.
     """
-    b = "_q_range"
-    cuts = quantile_boundaries(df, order_col, buckets)
-    ranged = df.withColumn(b, bucket_of(order_col, cuts))
-    counts = ranged.groupBy(b).agg(F.count(F.lit(1)).alias("_q_n"))
-    before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_q_offset", F.coalesce(F.sum("_q_n").over(before), F.lit(0)))
-    # At most len(cuts) + 1 rows by construction, so broadcasting it is always safe.
-    offsets = F.broadcast(offsets.select(b, "_q_offset"))
-    numbered = ranged.withColumn(
-        "_q_rn", F.row_number().over(Window.partitionBy(b).orderBy(F.col(order_col).asc_nulls_first())))
-    out = numbered.join(offsets, b).withColumn(out_col, (F.col("_q_offset") + F.col("_q_rn")).cast("long"))
-    return out.drop(b, "_q_rn", "_q_offset")
+    added = row_id is None
+    if added:
+        row_id = "_q_row_id"
+        df = with_saved_row_id(df, row_id)
+    key, salt = "_q_key", "_q_salt"
+    keyed = df.withColumn(salt, F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)))
+    sub = keyed.groupBy(F.col(order_col).alias(key), F.col(salt)).agg(F.count(F.lit(1)).alias("_q_sub_n"))
+    counts = sub.groupBy(key).agg(F.sum("_q_sub_n").alias("_q_cnt"))
+    starts = (running_sum_by_ranges(counts, key, "_q_cnt", "_q_cum", buckets)
+              .select(F.col(key).alias("_q_skey"), (F.col("_q_cum") - F.col("_q_cnt")).alias("_q_start")))
+    before = Window.partitionBy(key).orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sub.withColumn("_q_sub_off", F.coalesce(F.sum("_q_sub_n").over(before), F.lit(0)))
+    offsets = offsets.join(starts, offsets[key].eqNullSafe(starts["_q_skey"])).select(
+        F.col(key).alias("_q_okey"), F.col(salt).alias("_q_osalt"),
+        (F.col("_q_start") + F.col("_q_sub_off")).alias("_q_offset"))
+    numbered = keyed.withColumn("_q_rn", F.row_number().over(Window.partitionBy(order_col, salt).orderBy(row_id)))
+    cond = numbered[order_col].eqNullSafe(offsets["_q_okey"]) & (numbered[salt] == offsets["_q_osalt"])
+    out = numbered.join(offsets, cond).withColumn(out_col, (F.col("_q_offset") + F.col("_q_rn")).cast("long"))
+    out = out.drop(salt, "_q_rn", "_q_okey", "_q_osalt", "_q_offset")
+    return out.drop(row_id) if added else out
 
 
 def running_sum_by_ranges(df: DataFrame, order_col: str, value_col: str, out_col: str,

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import global_row_position
 
 
-def positional_split(df: DataFrame, order_col: str, test_fraction: float, out_col: str = "split") -> DataFrame:
+def positional_split(df: DataFrame, order_col: str, test_fraction: float, out_col: str = "split",
+                     row_id: str | None = None) -> DataFrame:
     """Label the first floor(n * test_fraction) rows in ``order_col`` order 'test' and the rest
     'train' (by position, not at random).
 
-    Positions come from range buckets numbered in parallel (``global_row_position``); the row
-    count is a scalar subquery, so nothing is collected to the driver.
+    Positions are numbered in parallel (``global_row_position``; pass ``row_id`` when the frame
+    has a unique key); the row count is a scalar subquery, so nothing is collected to the driver.
     """
     n = df.select(F.count(F.lit(1))).scalar()
     cutoff = F.floor(n * F.lit(test_fraction))
-    positioned = global_row_position(df, order_col, "_q_pos")
+    positioned = global_row_position(df, order_col, "_q_pos", row_id=row_id)
     label = F.when(F.col("_q_pos") <= cutoff, F.lit("test")).otherwise(F.lit("train"))
     return positioned.withColumn(out_col, label).drop("_q_pos")
 

@@ -29,7 +29,7 @@ def _housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_holdout_split(spark: SparkSession, data_dir: str, f: float = TEST_FRACTION) -> DataFrame:
     """Label the first fifth of the rows by house id as test and the rest as train."""
-    return positional_split(_housing(spark, data_dir), "house_id", f).select("house_id", "split")
+    return positional_split(_housing(spark, data_dir), "house_id", f, row_id="house_id").select("house_id", "split")
 
 
 HOUSING_HOLDOUT_SPLIT_SQL = """
@@ -63,7 +63,7 @@ def split_vectors(spark: SparkSession, data_dir: str,
                   f: float = TEST_FRACTION) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows with their feature vectors and split label, persisted for the repeated passes of
     a fit, and the training and test rows drawn from them. Callers release the first one."""
-    labelled = positional_split(assemble(_housing(spark, data_dir), FEATURES), "house_id", f)
+    labelled = positional_split(assemble(_housing(spark, data_dir), FEATURES), "house_id", f, row_id="house_id")
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train = labelled.filter(F.col("split") == "train")
     test = labelled.filter(F.col("split") == "test")

@@ -39,11 +39,22 @@ def test_global_lag_with_one_hot_value(spark):
 
 
 @SETTINGS
-@given(st.lists(st.integers(-50, 50), min_size=1, max_size=80, unique=True))
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=80))
 def test_row_positions_match_sorted_order(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k int")
-    got = {r["k"]: r["position"] for r in global_row_position(df, "k", buckets=5).collect()}
-    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+    rows = global_row_position(df, "k", buckets=4, salts=3).collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, len(keys) + 1))
+    by_position = [r["k"] for r in sorted(rows, key=lambda r: r["position"])]
+    assert by_position == sorted(keys, key=lambda k: (k is not None, k))
+
+
+def test_row_positions_with_a_hot_value_and_unique_key(spark):
+    rows = [(i, 7 if i % 3 == 0 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    got = global_row_position(df, "v", row_id="id", salts=8).collect()
+    assert sorted(r["position"] for r in got) == list(range(1, 301))
+    ordered = [r["v"] for r in sorted(got, key=lambda r: r["position"])]
+    assert ordered == sorted(v for _, v in rows)
 
 
 @SETTINGS
