@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import date_from_parts, lenient_double, round_half_up
 from quarry.operators.quantiles import boxplot_stats
+from quarry.operators.sets import except_all
 from quarry.sources import read_table
 
 # Text columns of the flights table that carry numbers.
@@ -377,11 +378,12 @@ from r group by 1
 
 def flight_parts_union_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slices A (months 1-6) and B (months 4-12) stacked by position with every copy, then B
-    removed as a bag; the result equals A copy for copy."""
+    removed as a bag; the result equals A copy for copy. The bag difference counts copies with
+    partial aggregation and regenerates a much-repeated row in chunks spread over many tasks."""
     fl = _flights(spark, data_dir)
     a = fl.filter(F.col("Month").between(1, 6))
     b = fl.filter(F.col("Month").between(4, 12))
-    return a.union(b).exceptAll(b)
+    return except_all(a.union(b), b)
 
 
 FLIGHT_PARTS_UNION_EXCEPT_SQL = "select * from flights where Month between 1 and 6"

@@ -122,3 +122,28 @@ def test_merge_matches_a_dictionary_update(spark, target, source, small):
     want = dict(target)
     want.update(source)
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(want.items(), key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.text("ab", max_size=1))), max_size=25),
+       st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.text("ab", max_size=1))), max_size=25))
+def test_spread_except_all_matches_counter(spark, a, b):
+    from collections import Counter
+    from quarry.operators.sets import except_all
+    left = spark.createDataFrame(a, "k int, s string")
+    right = spark.createDataFrame(b, "k int, s string")
+    got = Counter(map(tuple, except_all(left, right, chunk_rows=2, partitions=3).collect()))
+    assert got == Counter(a) - Counter(b)
+
+
+def test_spread_except_all_with_hot_copies(spark):
+    from quarry.operators.sets import except_all
+    rows = [(1, "hot")] * 400 + [(i, "cold") for i in range(20)]
+    left = spark.createDataFrame(rows, "k int, s string")
+    right = spark.createDataFrame([(1, "hot")] * 150 + [(3, "cold")] * 2, "k int, s string")
+    spread = except_all(left, right, chunk_rows=40, partitions=8)
+    got = spread.collect()
+    assert sum(1 for r in got if r["s"] == "hot") == 250
+    assert sum(1 for r in got if r["s"] == "cold") == 19
+    tasks = spread.filter(F.col("s") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
