@@ -72,12 +72,6 @@ def finish_exact_sum(prefix: str) -> Column:
     return F.when((bad > 0) | (dec.isNull() & dbl.isNotNull()), dbl).otherwise(dec.cast("double"))
 
 
-def exact_avg(c) -> Column:
-    """Mean computed from an exact decimal sum and a count (NULLs skipped, NULL when empty)."""
-    col = _col(c)
-    return F.try_divide(exact_sum(col), F.count(col).cast("double"))
-
-
 def round_half_up(c, digits: int = 2) -> Column:
     """Round half away from zero on the decimal value, so 2.675 rounds to 2.68 and not 2.67.
     Values without a decimal form (NaN, infinity, huge) are rounded as doubles instead."""

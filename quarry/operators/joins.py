@@ -18,9 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Enrich facts from a lookup table, broadcasting the lookup when it is proven small."""
-    return facts.join(broadcast_if_small(lookup, max_rows), on, how)

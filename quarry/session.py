@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,19 +60,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe table or query name that no earlier call has used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file functions can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (used only when the shared folder is a local mount, as in tests)."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return path
