@@ -87,3 +87,51 @@ with t as (select product_id, product_name,
            from products)
 select product_id, product_name, upper(substr(s, 1, 1)) || lower(substr(s, 2)) as clean_name from t
 """
+
+
+def _basket_mining_sql(min_support: float, min_confidence: float, select: str) -> str:
+    """DuckDB statement of the basket-mining results: every subset of a basket built only from
+    frequent items (any frequent set consists of frequent items), counted over the baskets;
+    rules X -> y from pairs of frequent sets; recommendations from rules whose antecedent a
+    basket holds."""
+    return f"""
+with recursive b as ({CART_BASKETS_SQL}),
+n as (select count(*) as total from b),
+e as (select cart_id, unnest(products) as item from b),
+fi as (select item from e group by item having count(*) >= {min_support} * (select total from n)),
+fe as (select e.cart_id, e.item from e join fi using (item)),
+s(cart_id, items, last) as (
+  select cart_id, [item], item from fe
+  union all
+  select s.cart_id, list_append(s.items, fe.item), fe.item from s join fe on s.cart_id = fe.cart_id and fe.item > s.last),
+f as (select items, count(*) as freq from s group by items having count(*) >= {min_support} * (select total from n)),
+r as (select list_filter(f.items, lambda x: x != y.item) as antecedent, [y.item] as consequent,
+             f.freq * 1.0 / a.freq as confidence,
+             (f.freq * 1.0 / a.freq) / (c.freq * 1.0 / (select total from n)) as lift,
+             f.freq * 1.0 / (select total from n) as support
+      from f, (select unnest(items) as item, items as parent from f) y
+      join f a on a.items = list_filter(y.parent, lambda x: x != y.item)
+      join f c on c.items = [y.item]
+      where f.items = y.parent and len(f.items) >= 2 and f.freq * 1.0 / a.freq >= {min_confidence}),
+hits as (select b.cart_id, r.consequent[1] as item from b join r on list_has_all(b.products, r.antecedent)
+         where not list_contains(b.products, r.consequent[1]))
+{select}
+"""
+
+
+def basket_mining_sql(min_support: float = 0.5, min_confidence: float = 0.5) -> dict[str, str]:
+    """The three basket-mining statements for the given thresholds."""
+    return {
+        "frequent_product_sets": _basket_mining_sql(min_support, min_confidence, "select items, freq from f"),
+        "product_association_rules": _basket_mining_sql(
+            min_support, min_confidence, "select antecedent, consequent, confidence, lift, support from r"),
+        "basket_recommendations": _basket_mining_sql(min_support, min_confidence, """
+select b.cart_id, b.products,
+       coalesce(list_sort(list(distinct h.item) filter (where h.item is not null)), []::varchar[]) as prediction
+from b left join hits h on b.cart_id = h.cart_id group by b.cart_id, b.products"""),
+    }
+
+
+FREQUENT_PRODUCT_SETS_SQL = basket_mining_sql()["frequent_product_sets"]
+PRODUCT_ASSOCIATION_RULES_SQL = basket_mining_sql()["product_association_rules"]
+BASKET_RECOMMENDATIONS_SQL = basket_mining_sql()["basket_recommendations"]

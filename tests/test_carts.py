@@ -93,3 +93,13 @@ def test_registered_jobs_use_defaults(spark, sf01):
     recs = carts.basket_recommendations(spark, sf01)
     assert recs.count() == carts.cart_baskets(spark, sf01).count()
     assert recs.filter("prediction is null").count() == 0
+
+
+@pytest.mark.parametrize("support,confidence", [(0.5, 0.5), (0.04, 0.3)])
+def test_mining_matches_duckdb(spark, data_dir, support, confidence):
+    sql = carts.basket_mining_sql(support, confidence)
+    assert_same(carts.frequent_product_sets(spark, data_dir, support), data_dir, sql["frequent_product_sets"])
+    assert_same(carts.product_association_rules(spark, data_dir, support, confidence), data_dir,
+                sql["product_association_rules"])
+    assert_same(carts.basket_recommendations(spark, data_dir, support, confidence), data_dir,
+                sql["basket_recommendations"])
