@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.mutations import delete_rows, latest_per_key, merge_upsert, update_rows
-from quarry.session import fresh_dir, unique_name
+from quarry.session import CHECKPOINT_KEY, fresh_dir, unique_name
 from quarry.sources import read_table
 
 REQUIRED_PROPERTY = "quarry.required_columns"
@@ -232,10 +232,13 @@ def namespace_bare_read(spark: SparkSession, data_dir: str, namespace: str = "tr
     previous current namespace afterwards."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     if not spark.catalog.tableExists("zones", namespace):
-        # A fresh location under the shared folder: a catalog that lives for one session must not
-        # collide with files an earlier session left in the warehouse. An existing table is kept.
-        (read_table(spark, data_dir, "zones").write.format("parquet")
-         .option("path", fresh_dir(spark, f"{namespace}-zones")).saveAsTable(f"{namespace}.zones"))
+        # A fresh location under the shared folder, when the session names one: a catalog that
+        # lives for one session must not collide with files an earlier session left in the
+        # warehouse. An existing table is kept.
+        writer = read_table(spark, data_dir, "zones").write.format("parquet")
+        if spark.conf.get(CHECKPOINT_KEY, None):
+            writer = writer.option("path", fresh_dir(spark, f"{namespace}-zones"))
+        writer.saveAsTable(f"{namespace}.zones")
     previous = spark.catalog.currentDatabase()
     try:
         spark.catalog.setCurrentDatabase(namespace)
