@@ -9,6 +9,7 @@ tenth of the rows; all per-airport aggregates are partial aggregates, so it cost
 
 from __future__ import annotations
 
+import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -449,6 +450,7 @@ def carrier_frame_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier code and name relabelled by position through the pandas API on Spark, and
     returned as a Spark table without the pandas index. The index is the cheap distributed kind
     (no extra pass to number rows), since it is dropped at the end."""
+    os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")  # the pandas API on Spark expects it set
     import pyspark.pandas as ps
 
     with ps.option_context("compute.default_index_type", "distributed"):

@@ -8,6 +8,7 @@ the executors.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def raw_file_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def stacked_year_month_sum(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Stack CSV files by position (later files' header lines dropped and relabelled with the
     first file's names), then sum Month per Year through the pandas API on Spark."""
+    os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")  # the pandas API on Spark expects it set
     import pyspark.pandas as ps
 
     stacked = stack_parts_by_position(spark, paths)
