@@ -19,3 +19,12 @@ def collect_bounded(df: DataFrame, cap: int) -> list[Row]:
     if len(rows) > cap:
         raise ResultTooLarge(f"result has more than {cap} rows; refusing to return a truncated copy")
     return rows
+
+
+def to_pandas_bounded(df: DataFrame, cap: int):
+    """All rows of ``df`` as a local pandas frame (Arrow transfer), or an error above ``cap`` rows;
+    at most ``cap + 1`` rows ever leave the executors."""
+    local = df.limit(cap + 1).toPandas()
+    if len(local) > cap:
+        raise ResultTooLarge(f"result has more than {cap} rows; refusing to return a truncated copy")
+    return local
