@@ -43,3 +43,9 @@ def test_filters_reach_scan(spark, sf01, fn, pushed):
 def test_projection_is_pruned(spark, sf01):
     plan = _plan(flights.monthly_arrival_delay(spark, sf01))
     assert "ReadSchema: struct<Month:int,ArrDelay:string>" in plan
+
+
+def test_bag_difference_spreads_chunks_with_a_fixed_partition_count(spark, sf01):
+    plan = _plan(flights.flight_parts_union_except(spark, sf01))
+    assert "REPARTITION_BY_NUM" in plan
+    assert "Generate" in plan and "BatchEvalPython" not in plan
