@@ -57,6 +57,7 @@ def test_only_own_queries_are_stopped(spark, tmp_folder):
     q = start_number_counts(spark, f"{tmp_folder}/w", mine, f"{tmp_folder}/ck", until_caught_up=False)
     try:
         q.processAllAvailable()
+        assert q.isActive and _counts(spark.table(mine)) == {1: 1}  # readable while running
         assert [n for n, _ in own_queries(spark, {mine})] == [mine]
         assert [n for n, _ in stop_own(spark, {mine})] == [mine]
         assert other.isActive and not q.isActive
