@@ -79,32 +79,39 @@ def _ordered(grams: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> np.n
     return places
 
 
-def _prefixes(offsets: np.ndarray, percent: int) -> np.ndarray:
-    """Positions of each document's first n-grams: any partner in the join shares one of them."""
+def _prefixes(offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of each document's first n-grams, their number, and how many of them any partner must share.
+
+    Without its last ceil(n * percent / 100) - k n-grams, a set of n still holds k that a partner has as well. Here k
+    is 1 + n / 20. The partner may be smaller by ``percent``, and so may be the k that both are sure to hold.
+    """
     n = np.diff(offsets)
-    lengths = np.where(n > 0, n + (-n * percent) // 100 + 1, 0)
-    return np.arange(lengths.sum()) + np.repeat(offsets[:-1] - np.cumsum(lengths) + lengths, lengths), lengths
+    lengths = np.minimum(np.where(n > 0, n + (-n * percent) // 100 + 1 + n // 20, 0), n)
+    positions = np.arange(lengths.sum()) + np.repeat(offsets[:-1] - np.cumsum(lengths) + lengths, lengths)
+    return positions, lengths, 1 + n * percent // 2000
 
 
 def _prefix_keys(common, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, offsets = shingle_sets(batch.column("text"))
-            places, (at, lengths) = _ordered(grams, offsets, common.value), _prefixes(offsets, percent)
+            places, (at, lengths, _) = _ordered(grams, offsets, common.value), _prefixes(offsets, percent)
             yield pa.RecordBatch.from_arrays([pa.array(places[at].view(np.int64)),
                                               pa.array(np.repeat(_signatures(grams, offsets), lengths))], ["key", "signature"])
     return run
 
 
 def _sharing_documents(common, percent: int, shared) -> Callable:
-    """Documents with a key that another one has too: signature, size, such keys, all n-grams by fragment."""
+    """Documents with as many keys that others have too as a partner asks for: signature, size, such keys, all n-grams by fragment."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches, "text"):
             grams, offsets = shingle_sets(batch.column("text"))
-            places, (at, lengths) = _ordered(grams, offsets, common.value), _prefixes(offsets, percent)
+            places, (at, lengths, needed) = _ordered(grams, offsets, common.value), _prefixes(offsets, percent)
             keys, own = places[at], np.repeat(np.arange(len(lengths)), lengths)
             hit = shared.value.contains(keys)
+            enough = np.bincount(own[hit], minlength=len(lengths)) >= needed
+            hit &= enough[own] & (at < (offsets[:-1] + lengths - np.diff(offsets) // 20)[own])  # one shared key is enough to meet
             keys, ends = keys[hit].view(np.int64), np.searchsorted(own[hit], np.arange(len(lengths) + 1))
             signatures, out = _signatures(grams, offsets), []
             for i in np.flatnonzero(np.diff(ends)):
