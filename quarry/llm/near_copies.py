@@ -102,81 +102,117 @@ def _prefix_keys(common, percent: int) -> Callable:
 
 
 def _sharing_documents(common, percent: int, shared) -> Callable:
-    """Documents with as many keys that others have too as a partner asks for: signature, size, such keys, all n-grams by fragment."""
+    """Documents with as many keys that others have too as a partner asks for: signature, size and those keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in slices(batches, "text"):
             grams, offsets = shingle_sets(batch.column("text"))
             places, (at, lengths, needed) = _ordered(grams, offsets, common.value), _prefixes(offsets, percent)
             keys, own = places[at], np.repeat(np.arange(len(lengths)), lengths)
             hit = shared.value.contains(keys)
-            enough = np.bincount(own[hit], minlength=len(lengths)) >= needed
-            hit &= enough[own] & (at < (offsets[:-1] + lengths - np.diff(offsets) // 20)[own])  # one shared key is enough to meet
-            keys, ends = keys[hit].view(np.int64), np.searchsorted(own[hit], np.arange(len(lengths) + 1))
-            signatures, out = _signatures(grams, offsets), []
-            for i in np.flatnonzero(np.diff(ends)):
-                if (signature := int(signatures[i])) not in seen:
+            hit &= (np.bincount(own[hit], minlength=len(lengths)) >= needed)[own]
+            ends = np.searchsorted(own[hit], np.arange(len(lengths) + 1))
+            rows = np.flatnonzero(np.diff(ends))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(ends[rows], ends[-1]), pa.int32()), pa.array(keys[hit].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(_signatures(grams, offsets)[rows]), pa.array(np.diff(offsets)[rows]), lists],
+                                             ["signature", "n", "keys"])
+    return run
+
+
+def _fetch_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The whole n-gram sets of some documents, cut into fragments of the order: ``signature``, ``fragment``, ``grams``."""
+    signatures = signatures.distinct().checkpoint()
+    wanted = texts.sparkSession.sparkContext.broadcast(build_filter(signatures, signatures.columns[0], signatures.count()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches, "text"):
+            grams, offsets = shingle_sets(batch.column("text"))
+            found = _signatures(grams, offsets)
+            out = []
+            for i in np.flatnonzero(wanted.value.contains(found.view(np.uint64))):
+                if (signature := int(found[i])) not in seen:
                     seen.add(signature)
-                    part = places[offsets[i]:offsets[i + 1]]
-                    fragment = part >> np.uint64(53) & np.uint64(FRAGMENTS - 1)
-                    out.append((signature, len(part), keys[ends[i]:ends[i + 1]],
-                                [part[fragment == f].view(np.int64) for f in range(FRAGMENTS)]))
+                    part = grams[offsets[i]:offsets[i + 1]]
+                    cuts = np.searchsorted(part, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
+                    out += [(signature, f, g.view(np.int64)) for f, g in enumerate(np.split(part, cuts)) if len(g)]
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.int64()),
-                                                                       pa.list_(pa.list_(pa.int64()))), strict=True)],
-                    ["signature", "n", "keys", "fragments"])
-    return run
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                    zip(*out, strict=True), (pa.int64(), pa.int32(), pa.list_(pa.int64())), strict=True)], ["signature", "fragment", "grams"])
+
+    return texts.mapInArrow(run, "signature long, fragment int, grams array<long>").dropDuplicates(["signature", "fragment"]).checkpoint()
+
 
+def _may_link(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs that share as much of their first n-grams as linked documents must."""
+    a = candidates.select(F.col("signature").alias("a"), F.col("keys").alias("keys_a"))
+    b = candidates.select(F.col("signature").alias("b"), F.col("keys").alias("keys_b"))
+    shared = F.size(F.array_intersect("keys_a", "keys_b"))
+    return (pairs.distinct().join(a, "a").join(b, "b").where(shared > F.floor(F.least("n_a", "n_b") / 20))
+            .select("a", "b", "n_a", "n_b").checkpoint())
 
-def _linked(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, sizes n_a and n_b) whose n-gram sets reach the threshold."""
-    left = pieces.select(F.col("signature").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = pieces.select(F.col("signature").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose n-gram sets reach the threshold; overlaps are counted by fragment, then summed."""
+    left = sets.select(F.col("signature").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    right = sets.select(F.col("signature").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")))
     return (partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
             .where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"))
 
 
-def _links(candidates: DataFrame, percent: int) -> DataFrame:
+def _side(rows: DataFrame, on: list[str], name: str) -> DataFrame:
+    return rows.select(*on, *[F.col(c).alias(f"{x}{name}") for c, x in (("signature", ""), ("n", "n_"), ("root", "root_"))])
+
+
+def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between different n-gram sets that connect all pairs at or above the threshold.
 
-    Every group of documents with a common key first meets its smallest member only. If x misses that
-    member p and yet links with y of the same group, then x and y share an n-gram outside p, because y is
-    no smaller than p. So pairs that the first links leave apart are compared directly in small groups,
-    and in large ones only where they share an n-gram outside p.
+    The documents with a common key first meet one of them only, the pivot: the one with the most common n-grams.
+    Pairs that these links leave apart are compared directly in small groups. In a large group, let x miss the pivot
+    p and link with y. Then x and y share more than x and p do, or share an n-gram outside p; the first takes a y
+    smaller than p, which its size finds, the second is a key of few documents.
     """
-    pieces = candidates.select("signature", F.posexplode("fragments").alias("fragment", "grams")).where("size(grams) > 0")
-    keyed = candidates.select("signature", "n", F.explode("keys").alias("key"))
-    groups = (keyed.groupBy("key").agg(F.min(F.struct("n", "signature")).alias("p"), F.count("*").alias("members"))
+    close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    keyed = candidates.select("signature", "n", (-F.size("keys") / F.col("n")).alias("rare"), F.explode("keys").alias("key"))
+    groups = (keyed.groupBy("key").agg(F.min(F.struct("rare", "signature", "n")).alias("p"), F.count("*").alias("members"))
               .where("members > 1"))
     grouped = keyed.join(groups, "key").select("key", "members", "signature", "n", F.col("p.signature").alias("p"),
                                                F.col("p.n").alias("n_p")).checkpoint()
-    close = lambda a, b: (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
-    stars = (grouped.where("signature <> p").where(close("n", "n_p"))
-             .select(F.col("signature").alias("a"), F.col("p").alias("b"), F.col("n").alias("n_a"), F.col("n_p").alias("n_b")).distinct())
-    first = _linked(stars, pieces, percent).checkpoint()
-
-    roots = connected_components(first)
-    placed = (grouped.join(roots, F.col("signature") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "signature")).drop("node"))
+    stars = _may_link(grouped.where("signature <> p").where(close("n", "n_p")).select(
+        F.col("signature").alias("a"), F.col("p").alias("b"), F.col("n").alias("n_a"), F.col("n_p").alias("n_b")), candidates)
+    large = grouped.where(F.col("members") > SMALL_GROUP).select("p", "n_p", "signature", "n").distinct().checkpoint()
+    sets = _fetch_sets(texts, stars.select("a").union(stars.select("b")).union(large.select("signature")))
+    first = _linked(stars, sets, percent).checkpoint()
+
+    roots = connected_components(first).withColumnRenamed("node", "signature")
+    root = F.coalesce("root", "signature").alias("root")
+    placed = grouped.where(F.col("members") <= SMALL_GROUP).join(roots, "signature", "left").select("key", "signature", "n", root)
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    placed = placed.join(apart, "key").checkpoint()
-
-    small = placed.where(F.col("members") <= SMALL_GROUP).select("key", "signature", "n", "root")
-    large = placed.where(F.col("members") > SMALL_GROUP).select("p", "signature", "n", "root").distinct()
-    outside = (large.join(pieces, "signature")
-               .join(pieces.select(F.col("signature").alias("p"), "fragment", F.col("grams").alias("of_p")), ["p", "fragment"], "left")
-               .select("p", "signature", "n", "root",
-                       F.explode(F.array_except("grams", F.coalesce("of_p", F.array().cast("array<bigint>")))).alias("key")))
+    small = placed.join(apart, "key")
+
+    of_p = sets.select(F.col("signature").alias("p"), "fragment", F.col("grams").alias("of_p"))
+    outside = (large.join(roots, "signature", "left").select("p", "n_p", "signature", "n", root).join(sets, "signature")
+               .join(of_p, ["p", "fragment"], "left")
+               .withColumn("grams", F.array_except("grams", F.coalesce("of_p", F.array().cast("array<bigint>")))).drop("of_p"))
+    rare = outside.select("p", "signature", "n", "root", F.explode("grams").alias("key"))
+    met = outside.groupBy("p", "n_p", "signature", "n", "root").agg((F.col("n") - F.sum(F.size("grams"))).alias("shared"))
+    top = F.floor(F.col("shared") * (100 + percent) / percent - F.col("n"))  # the largest y that could link by what x shares with p
+    smaller = (met.where(top < F.col("n_p")).where(top * 100 >= F.col("n") * percent)
+               .withColumn("size", F.explode(F.sequence(F.ceil(F.col("n") * percent / 100), top))))
+    by_size = _side(met.withColumn("size", F.col("n")), ["p", "size"], "b")
+
     rest = None
-    for rows, on in ((small, ["key"]), (outside, ["p", "key"])):
-        a = rows.select(*on, F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        b = rows.select(*on, F.col("signature").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-        pairs = a.join(b, on).where("a < b and root_a <> root_b").where(close("n_a", "n_b")).select("a", "b", "n_a", "n_b")
+    for a, b, on in ((_side(small, ["key"], "a"), _side(small, ["key"], "b"), ["key"]),
+                     (_side(rare, ["p", "key"], "a"), _side(rare, ["p", "key"], "b"), ["p", "key"]),
+                     (_side(smaller, ["p", "size"], "a"), by_size, ["p", "size"])):
+        pairs = a.join(b, on).where("root_a <> root_b").where(close("n_a", "n_b"))
+        first_a = F.col("a") < F.col("b")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(first_a, F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
+                             F.when(first_a, F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
         rest = pairs if rest is None else rest.union(pairs)
-    return first.union(_linked(rest.distinct(), pieces, percent))
+    rest = _may_link(rest, candidates)
+    return first.union(_linked(rest, _fetch_sets(texts, rest.select("a").union(rest.select("b"))), percent))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -198,9 +234,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
               .where("low <> high").select("key").checkpoint())
     filtered = context.broadcast(build_filter(shared, "key", shared.count()))
     candidates = (texts.mapInArrow(_sharing_documents(common, percent, filtered),
-                                   "signature long, n long, keys array<long>, fragments array<array<long>>")
+                                   "signature long, n long, keys array<long>")
                   .dropDuplicates(["signature"]).checkpoint())
-    roots = connected_components(_links(candidates, percent))
+    roots = connected_components(_links(texts, candidates, percent))
 
     sets = rows.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     placed = sets.join(roots, F.col("signature") == F.col("node"), "left").withColumn("root", F.coalesce("root", "signature"))
