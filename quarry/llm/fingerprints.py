@@ -21,13 +21,15 @@ SIGNATURE_SIZE = 64
 _SALTS = mix(np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where each dictionary phrase ends: the shortest stretch that is not yet in the dictionary.
+def phrase_ends(data: bytes, known: set[bytes] | None = None, begin: int = 0) -> list[int]:
+    """Where each dictionary phrase from ``begin`` on ends: the shortest stretch that is not yet in the dictionary.
 
-    Every phrase but its last byte is a phrase too, so the search may start at any length: it starts at
-    the length of the phrase before and moves to where known turns into new. The last phrase may be a known one.
+    ``known`` is the dictionary so far, with the empty phrase; new phrases are added to it. Every phrase but its last
+    byte is a phrase too, so the search may start at any length: it starts at the length of the phrase before and
+    moves to where known turns into new. The last phrase may be a known one.
     """
-    known, ends, begin, size, end = {b""}, [], 0, 1, len(data)
+    known = {b""} if known is None else known
+    ends, size, end = [], 1, len(data)
     while begin < end:
         if data[begin:begin + size] in known:
             size += 1
@@ -42,17 +44,41 @@ def phrase_ends(data: bytes) -> list[int]:
     return ends
 
 
-def signature(text: str) -> np.ndarray:
-    """The smallest of each of SIGNATURE_SIZE hashes over the text's phrases, in 16 bits each; zeros if it is empty."""
-    data = text.encode()
-    if not data:
-        return np.zeros(SIGNATURE_SIZE, np.uint16)
-    ends = np.array(phrase_ends(data))
-    hashes = np.unique(span_hashes(np.frombuffer(data, np.uint8), np.concatenate([[0], ends[:-1]]), ends))
-    least = np.full(SIGNATURE_SIZE, 2**64 - 1, np.uint64)
-    for begin in range(0, len(hashes), 4096):
-        np.minimum(least, (hashes[begin:begin + 4096, None] * _SALTS).min(axis=0), out=least)
-    return np.maximum(mix(least) >> np.uint64(48), 1).astype(np.uint16)
+def _lowered(least: np.ndarray, data: bytes, begin: int, ends: list[int]) -> np.ndarray:
+    """The minimum hashes ``least``, lowered by the phrases of ``data`` from ``begin`` to each of ``ends``."""
+    if not ends:
+        return least
+    cuts = np.array([begin, *ends]) - begin
+    hashes = span_hashes(np.frombuffer(data, np.uint8)[begin:], cuts[:-1], cuts[1:])
+    for k in range(0, len(hashes), 4096):
+        least = np.minimum(least, (hashes[k:k + 4096, None] * _SALTS).min(axis=0))
+    return least
+
+
+class Fingerprint:
+    """A text's phrases up to a cut, from which the text and others with the same start are fingerprinted."""
+
+    def __init__(self, text: str, cut: int):
+        head = text[:cut].encode()
+        self.known = {b""}
+        ends = phrase_ends(head, self.known)
+        if ends:  # the last phrase may go on beyond the cut
+            last = ends.pop()
+            if len(self.known) == len(ends) + 2:
+                self.known.remove(head[ends[-1] if ends else 0:last])
+        self.begin = ends[-1] if ends else 0
+        self.least = _lowered(np.full(SIGNATURE_SIZE, 2**64 - 1, np.uint64), head, 0, ends)
+
+    def of(self, text: str) -> np.ndarray:
+        """The smallest of each of SIGNATURE_SIZE hashes over the phrases of a text that starts like the first one.
+
+        Each is kept as 16 bits; an empty text has zeros.
+        """
+        if not text:
+            return np.zeros(SIGNATURE_SIZE, np.uint16)
+        data = text.encode()
+        least = _lowered(self.least, data, self.begin, phrase_ends(data, self.known.copy(), self.begin))
+        return np.maximum(mix(least) >> np.uint64(48), 1).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -74,14 +100,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch, guest, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("stretch", "guest", "doc_id", "text")), strict=True):
             if guest and before and (before[0] != stretch or before[1]):
                 continue  # more rows with the first id of the next stretch
-            own = signature(text)
+            start = Fingerprint(text, len(text) - len(text) // 4)
+            own = start.of(text)
             if before and before[0] == stretch:
-                _, _, last_id, last_text, last = before
+                _, _, last_id, last_text, last_start, last = before
                 edited = _edited(last_text, text)
-                changed = signature(edited)
+                changed = last_start.of(edited)
                 out.append((last_id, len(last_text), edited, last.tobytes().hex(), changed.tobytes().hex(),
                             likeness(last, changed), likeness(last, own)))
-            before = stretch, guest, doc_id, text, own
+            before = stretch, guest, doc_id, text, start, own
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), _TYPES, strict=True)], names)
 

@@ -23,6 +23,7 @@ ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*
 
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center", "blockquote"}
 ARTICLES = {"main", "article"}
+ARTICLE_SHARE, OTHER_SHARE = 0.4, 0.7
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -106,20 +107,24 @@ def _end_open(stack: list, tag: str, limits: set[str]) -> None:
 
 
 def best_container(pieces: list[tuple[str, str]]) -> str:
-    """The path of the container that holds most of the text: the first article on the way down, or the smallest
-    container that still has most of what the one around it has."""
+    """The path of the container that holds most of the text.
+
+    It is the first article on the way down that has ARTICLE_SHARE of what is around it, or else the smallest
+    container that has OTHER_SHARE.
+    """
     held: Counter[str] = Counter()
     for path, piece in pieces:
         if size := len(piece.strip()):
             steps = path.split(">")
             for k in range(1, len(steps) + 1):
                 held[">".join(steps[:k])] += size
+    tag = lambda path: path.rpartition(">")[2].partition(".")[0]
     best = ""
-    while re.split(r"[>.]", best.rpartition(">")[2])[0] not in ARTICLES:
-        inner = max(((n, p) for p, n in held.items() if p.rpartition(">")[0] == best and p != best), default=(0, ""))
-        if inner[0] < 0.7 * held[best] or not inner[0]:
+    while tag(best) not in ARTICLES:
+        size, inner = max(((n, p) for p, n in held.items() if p.rpartition(">")[0] == best and p != best), default=(0, ""))
+        if not size or size < (ARTICLE_SHARE if tag(inner) in ARTICLES else OTHER_SHARE) * held[best]:
             break
-        best = inner[1]
+        best = inner
     return best
 
 

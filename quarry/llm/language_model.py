@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import BloomFilter, build_filter
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
+from quarry.session import fresh_dir
 
 END = 0x51ED270B7A3E9C85  # the token after the last word of a text, and the context of the first
 LEVELS_PER_DOUBLING = 4
@@ -208,8 +209,11 @@ def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
                  pa.array(distinct[pair & 0xFFFFFFFF].view(np.int64)), pa.array(times)], names)
             row += size
 
-    parts = docs.select("doc_id", "text", "held_out").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word long, times long")
+    folder = fresh_dir(docs.sparkSession, "scores")  # read twice: documents, and their rare words
+    docs.select("doc_id", "text", "held_out").mapInArrow(
+        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word long, times long"
+    ).write.parquet(folder)
+    parts = docs.sparkSession.read.parquet(folder)
     rare = parts.where("word is not null").select("row", "word", "times").join(
         words.where(F.col("n") < model.least).select(F.col("gram").alias("word"), "n"), "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more"),
