@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import BloomFilter, build_filter
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, shared_dir
 
 END = 0x51ED270B7A3E9C85  # the token after the last word of a text, and the context of the first
 LEVELS_PER_DOUBLING = 4
@@ -138,6 +138,7 @@ def fit(texts: DataFrame, held_words: int = 1 << 22, held_pairs: int = 1 << 18)
     more of them than that. No count is estimated from a sample.
     """
     context = texts.sparkSession.sparkContext
+    shared_dir(texts.sparkSession)
     texts = texts.select("text")
     words = (texts.mapInArrow(_counted(lambda b: token_hashes(b.column("text"))[0]), "gram long, n long")
              .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
 BISECTIONS = 20
 HASH_STEPS = 1 << 12
 
@@ -54,6 +56,7 @@ def source_weights(docs: DataFrame, max_repeats: float = 4.0, min_entropy: float
 
     The largest source is used once, so the mix leaves no document out.
     """
+    shared_dir(docs.sparkSession)
     totals = _with_tokens(docs).groupBy(F.col("_source").alias("source")).agg(F.sum("_tokens").alias("tokens")).checkpoint()
     return _weighted(totals, max_repeats, min_entropy)
 
@@ -76,6 +79,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 4.0, min_entropy: float |
     meets its token budget to within one step. A NULL source is a source of its own; an empty or NULL
     text counts as one token. No row is moved: only sums per source are shuffled.
     """
+    shared_dir(docs.sparkSession)
     rows = _with_tokens(docs)
     step = F.floor(F.col("_place") * HASH_STEPS)
     steps = rows.groupBy("_source", step.alias("step")).agg(F.sum("_tokens").alias("tokens")).checkpoint()

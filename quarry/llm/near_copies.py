@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.llm.bloom import build_filter
 from quarry.llm.components import connected_components
 from quarry.llm.tokens import mix, shingle_sets, slices, sums
+from quarry.session import shared_dir
 
 CELL_BITS = 20
 COUNT_BLOCKS = 64
@@ -224,6 +225,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     (rows with the same set). Rows without words link with nothing.
     """
     context = docs.sparkSession.sparkContext
+    shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     profiles = texts.mapInArrow(_profiles, "doc_id long, n long, signature long, block int, counts binary").checkpoint()
     rows = profiles.where("block is null").select("doc_id", "n", "signature")

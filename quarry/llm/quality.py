@@ -72,7 +72,9 @@ def fit(rated: DataFrame, sample_rows: int = 8000, sample_chars: int = 20_000, r
     top = int(sample["grade"].max()) if len(sample) else 0
     if top < 1:
         return GradeModel(np.zeros(1 << BUCKET_BITS), np.full(max(top, 1), -40.0))
-    bucket, offsets = features(pa.array(sample["text"]))
+    parts = [features(part.column(0)) for part in slices(iter([pa.RecordBatch.from_arrays([pa.array(sample["text"])], ["text"])]), "text")]
+    bucket = np.concatenate([b for b, _ in parts])
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(o) for _, o in parts]))])
     row = np.repeat(np.arange(len(sample)), np.diff(offsets))
     reached = sample["grade"].to_numpy()[:, None] >= np.arange(1, top + 1)
     base = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
