@@ -41,3 +41,8 @@ def checked_names(original: list[str], renamed: list[str]) -> list[str]:
 def rename_all(df: DataFrame, rule) -> DataFrame:
     """Rename every column by position with ``rule`` (a str -> str function), after checking."""
     return df.toDF(*checked_names(df.columns, [rule(c) for c in df.columns]))
+
+
+def quoted(name: str) -> str:
+    """A column name as a reference that takes dots and backticks literally."""
+    return "`" + name.replace("`", "``") + "`"

@@ -11,26 +11,33 @@ def _col(c) -> Column:
 
 
 def lenient_double(c) -> Column:
-    """Text read as a number: surrounding white space ignored, non-numbers ('NA', '', 'N/A', '-')
-    become NULL instead of raising. '12.0' reads as 12 and ' 7' as 7."""
-    return F.trim(_col(c).cast("string")).try_cast("double")
+    """Text read as a number: surrounding white space of any kind ignored, all else ('NA', '', '-',
+    'NaN', 'Infinity', '12d') becomes NULL instead of raising. '12.0' reads as 12 and ' 7' as 7."""
+    text = F.regexp_replace(_col(c).cast("string"), r"(?U)^\s+|\s+$", "")
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
 
 
 # Decimal type used for exact sums: 28 integer digits, 10 decimals.
 EXACT_DECIMAL = "decimal(38,10)"
 
 
+def _exact(col: Column) -> Column:
+    """The decimal form of a double, NULL where it would lose digits."""
+    dec = col.try_cast(EXACT_DECIMAL)
+    return F.when(dec.cast("double") == col, dec)
+
+
 def exact_sum(c, digits: int | None = None) -> Column:
     """Sum of a double column accumulated as a decimal, returned as a double (rounded half away
     from zero to ``digits`` decimals first, when given).
 
     Decimal addition is associative, so the total does not depend on how rows are split over
     partitions or in which order partial sums merge; money in cents adds exactly. When a value
-    has no decimal form (NaN, infinity, beyond 1e28) or the total overflows, the plain double
+    has no such decimal form (NaN, infinity, beyond 1e28, finer than 1e-10) or the total overflows, the plain double
     sum is returned instead, so dirty values never fail the job.
     """
     col = _col(c)
-    dec = col.try_cast(EXACT_DECIMAL)
+    dec = _exact(col)
     total = F.try_sum(dec)
     if digits is not None:
         total = F.round(total, digits)
@@ -43,7 +50,7 @@ def exact_sum(c, digits: int | None = None) -> Column:
 def exact_sum_over(c, window) -> Column:
     """``exact_sum`` as a window aggregate over ``window``."""
     col = _col(c)
-    dec = col.try_cast(EXACT_DECIMAL)
+    dec = _exact(col)
     total = F.try_sum(dec).over(window)
     unrepresentable = F.count_if(col.isNotNull() & dec.isNull()).over(window) > 0
     overflowed = total.isNull() & (F.count(col).over(window) > 0)
@@ -55,7 +62,7 @@ def exact_sum_state(c, prefix: str) -> list[Column]:
     values without a decimal form), for sums that are merged again later, such as per-zone
     totals rolled up per borough or running totals kept in streaming state."""
     col = _col(c)
-    dec = col.try_cast(EXACT_DECIMAL)
+    dec = _exact(col)
     return [F.try_sum(dec).alias(f"{prefix}_dec"), F.sum(col).alias(f"{prefix}_dbl"),
             F.count_if(col.isNotNull() & dec.isNull()).alias(f"{prefix}_bad")]
 

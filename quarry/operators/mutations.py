@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-
 
 class DuplicateMergeKey(ValueError):
     """Several source rows would update the same target row."""
@@ -34,10 +32,10 @@ def delete_rows(df: DataFrame, predicate: Column) -> DataFrame:
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the row with the largest ``order_col`` (rows equal in key and order are
-    copies, so which copy is kept does not matter). ``max_by`` aggregates partially before the
+    copies, so which copy is kept does not matter; a NULL order counts as the smallest). ``max_by`` aggregates partially before the
     shuffle, so a key with many changes is reduced inside each task."""
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_q_row"))
+    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(F.col(order_col).isNotNull(), order_col)).alias("_q_row"))
     return picked.select(key, *[F.col("_q_row")[c].alias(c) for c in others])
 
 
@@ -48,31 +46,22 @@ def _check_unique_keys(source: DataFrame, key: str) -> None:
         raise DuplicateMergeKey(f"several source rows share {key} = {dup[0][key]!r}")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str] | None = None,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """``MERGE``: target rows whose key matches a source row take the source's values (NULLs
     included); unmatched source rows are inserted; other target rows stay as they are.
 
     A NULL key never matches, so such a source row is inserted. Presence markers, not
     ``coalesce``, decide which side a value comes from, so a source NULL can overwrite a value.
-    When the source is proven small it is broadcast and the target is never shuffled; otherwise
-    both sides are shuffled by key in a full outer join.
+    One plan serves every size: Spark broadcasts the source if its bytes allow, else joins by shuffle.
     """
     columns = columns or target.columns
     _check_unique_keys(source, key)
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in columns]).withColumn("_s_hit", F.lit(True))
-    small = broadcast_if_small(src, max_broadcast_rows)
-    tgt = target.select(*columns).withColumn("_t_hit", F.lit(True))
-    cond = tgt[key] == src[f"_s_{key}"]
 
     def take(c: str) -> Column:
         return F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
 
-    if small is not src:  # proven small: broadcast it, keep the target in place
-        updated = tgt.join(small, cond, "left")
-        kept = updated.select(*[take(c) for c in columns])
-        matched = updated.filter(F.col("_s_hit").isNotNull()).select(F.col(key).alias("_m_key")).distinct()
-        inserted = src.join(matched, src[f"_s_{key}"] == matched["_m_key"], "left_anti")
-        return kept.unionByName(inserted.select(*[F.col(f"_s_{c}").alias(c) for c in columns]))
-
-    return tgt.join(src, cond, "full").select(*[take(c) for c in columns])
+    kept = target.select(*columns).join(src, F.col(key) == F.col(f"_s_{key}"), "left").select(*[take(c) for c in columns])
+    present = target.select(F.col(key).alias("_t_key"))
+    inserted = src.join(present, F.col(f"_s_{key}") == F.col("_t_key"), "left_anti")
+    return kept.unionByName(inserted.select(*[F.col(f"_s_{c}").alias(c) for c in columns]))

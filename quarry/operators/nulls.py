@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.names import quoted
+
 
 def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row with, per column, the number of rows where it is NULL (NaN is not NULL here)."""
     cols = cols or df.columns
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return df.agg(*[F.count_if(F.col(quoted(c)).isNull()).alias(c) for c in cols])
 
 
 def columns_with_nulls(df: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def columns_with_nulls(df: DataFrame) -> DataFrame:
 
 def any_null(cols: list[str]) -> Column:
     """True when any listed column is NULL; an empty list is never true."""
-    return reduce(lambda a, b: a | b, (F.col(c).isNull() for c in cols), F.lit(False))
+    return reduce(lambda a, b: a | b, (F.col(quoted(c)).isNull() for c in cols), F.lit(False))
 
 
 def rows_with_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def rows_with_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def present_count(cols: list[str]) -> Column:
     """Number of non-NULL values among ``cols`` in a row."""
-    return reduce(lambda a, b: a + b, (F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+    return reduce(lambda a, b: a + b, (F.col(quoted(c)).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
 def keep_at_least_present(df: DataFrame, n: int, cols: list[str] | None = None) -> DataFrame:

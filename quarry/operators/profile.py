@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from quarry.functions.names import quoted
 from pyspark.sql.types import NumericType
 
 
@@ -19,7 +21,7 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     aggs, rows = [], []
     for i, c in enumerate(cols):
         numeric = isinstance(types[c], NumericType)
-        col = F.col(c)
+        col = F.col(quoted(c))
         aggs += [F.count(col).alias(f"c{i}"),
                  (F.avg(col) if numeric else F.lit(None).cast("double")).alias(f"m{i}"),
                  (F.stddev_samp(col) if numeric else F.lit(None).cast("double")).alias(f"s{i}"),

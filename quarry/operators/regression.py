@@ -11,22 +11,36 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import global_row_position
 
+def value_at_position(df: DataFrame, col: str, position: int, buckets: int = 1024) -> int | None:
+    """The value at a 1-based ``position`` of a whole-number column in ascending order, None below 1.
 
-def positional_split(df: DataFrame, order_col: str, test_fraction: float, out_col: str = "split",
-                     row_id: str | None = None) -> DataFrame:
+    Rows are counted per value range, then again inside the one range that holds the position, until it is
+    a single value: each pass is one aggregation to ``buckets`` rows.
+    """
+    if position < 1:
+        return None
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    while low < high:
+        width = -(-(high - low + 1) // buckets)
+        bucket = F.floor((F.col(col) - F.lit(low)) / F.lit(width)).cast("long")
+        for row in df.filter(F.col(col).between(low, high)).groupBy(bucket.alias("b")).count().orderBy("b").collect():
+            if position <= row["count"]:
+                low, high = low + row.b * width, min(high, low + (row.b + 1) * width - 1)
+                break
+            position -= row["count"]
+    return low
+
+
+def positional_split(df: DataFrame, order_col: str, test_fraction: float, out_col: str = "split") -> DataFrame:
     """Label the first floor(n * test_fraction) rows in ``order_col`` order 'test' and the rest
     'train' (by position, not at random).
 
-    Positions are numbered in parallel (``global_row_position``; pass ``row_id`` when the frame
-    has a unique key); the row count is a scalar subquery, so nothing is collected to the driver.
+    ``order_col`` is a unique whole-number key, so the split is a comparison with the key at the cutoff
+    position and no row is moved. NULL keys are 'train'.
     """
-    n = df.select(F.count(F.lit(1))).scalar()
-    cutoff = F.floor(n * F.lit(test_fraction))
-    positioned = global_row_position(df, order_col, "_q_pos", row_id=row_id)
-    label = F.when(F.col("_q_pos") <= cutoff, F.lit("test")).otherwise(F.lit("train"))
-    return positioned.withColumn(out_col, label).drop("_q_pos")
+    cutoff = value_at_position(df, order_col, int(df.count() * test_fraction))
+    return df.withColumn(out_col, F.when(F.col(order_col) <= F.lit(cutoff), "test").otherwise("train"))
 
 
 def assemble(df: DataFrame, feature_cols: list[str], out_col: str = "features") -> DataFrame:

@@ -2,48 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of copies of one row that a single task generates.
+# Largest number of copies of one row that a single task generates at a time.
 CHUNK_ROWS = 100_000
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
-    pairs = [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols]
-    return reduce(lambda a, b: a & b, pairs)
-
-
 def except_all(left: DataFrame, right: DataFrame, chunk_rows: int = CHUNK_ROWS,
                partitions: int | None = None) -> DataFrame:
     """Bag difference: each distinct row of ``left`` keeps max(m - n, 0) of its m copies, n being
     its number of copies in ``right`` (NULLs compare equal), like ``DataFrame.exceptAll``.
 
-    Copies are counted per distinct row on both sides (partial aggregation collapses them inside
-    each task), and the survivors are generated again in chunks of at most ``chunk_rows``. A row
-    with more survivors than that is cut into chunks that are spread over ``partitions`` tasks
-    (the session's shuffle partitions by default; an explicit count, so adaptive execution does
-    not merge the small chunk rows back into one task) before its copies are generated.
+    Rows of both sides are stacked with a tag of +1 or -1 and the tags summed per distinct row. The
+    survivors of a row are cut into chunks of at most ``chunk_rows``, which are spread over ``partitions``
+    tasks (the session's shuffle partitions by default; an explicit count, so adaptive execution does
+    not merge the small chunk rows back into one task) before the copies are generated.
     """
     cols = left.columns
-    spark = left.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    m = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_m"))
-    n = right.toDF(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_q_n"))
-    n = n.select(*[F.col(c).alias(f"_r_{c}") for c in cols], "_q_n")
-    keep = (m.join(n, _null_safe_equal(m, n, cols, "_r_"), "left")
-            .select(*cols, (F.col("_q_m") - F.coalesce(F.col("_q_n"), F.lit(0))).alias("_q_keep"))
-            .filter(F.col("_q_keep") > 0))
-    small = keep.filter(F.col("_q_keep") <= chunk_rows)
-    last_chunk = F.ceil(F.col("_q_keep") / F.lit(chunk_rows)).cast("long") - 1
-    chunks = (keep.filter(F.col("_q_keep") > chunk_rows)
-              .withColumn("_q_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-              .withColumn("_q_keep", F.least(F.lit(chunk_rows).cast("long"),
-                                             F.col("_q_keep") - F.col("_q_chunk") * chunk_rows))
-              .repartition(parts, "_q_chunk", *cols)
-              .drop("_q_chunk"))
-    survivors = small.unionByName(chunks)
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_q_keep")))
-    return survivors.select(*cols, copies.alias("_q_copy")).drop("_q_copy")
+    parts = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = left.withColumn("_q_tag", F.lit(1)).union(right.toDF(*cols).withColumn("_q_tag", F.lit(-1)))
+    keep = tagged.groupBy(*cols).agg(F.sum("_q_tag").alias("_q_keep")).filter("_q_keep > 0")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_q_keep") - 1, F.lit(chunk_rows).cast("long"))
+    chunks = keep.withColumn("_q_start", F.explode(starts)).repartition(parts, "_q_start", *cols)
+    last = F.least(F.col("_q_start") + chunk_rows, F.col("_q_keep")) - 1
+    return chunks.select(*cols, F.explode(F.sequence("_q_start", last)).alias("_q_copy")).drop("_q_copy")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.mutations import delete_rows, latest_per_key, merge_upsert, update_rows
-from quarry.session import CHECKPOINT_KEY, fresh_dir, unique_name
+from quarry.session import unique_name
 from quarry.sources import read_table
 
 REQUIRED_PROPERTY = "quarry.required_columns"
@@ -227,18 +227,13 @@ select count(*) filter (where cast(start_date as date) < current_date) as starte
 # --------------------------------------------------------------------------- namespaces
 
 def namespace_bare_read(spark: SparkSession, data_dir: str, namespace: str = "tripdata") -> DataFrame:
-    """Save the zone lookup in a namespace (created if absent; an existing ``zones`` table there is
-    kept, not overwritten), make it current, read the table by its bare name, and restore the
-    previous current namespace afterwards."""
+    """Save the zone lookup in a namespace (created if absent), make it current, read the lookup by its
+    bare name, and restore the previous current namespace afterwards. Every call saves the given rows as a
+    new table and points the name ``zones`` at it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    if not spark.catalog.tableExists("zones", namespace):
-        # A fresh location under the shared folder, when the session names one: a catalog that
-        # lives for one session must not collide with files an earlier session left in the
-        # warehouse. An existing table is kept.
-        writer = read_table(spark, data_dir, "zones").write.format("parquet")
-        if spark.conf.get(CHECKPOINT_KEY, None):
-            writer = writer.option("path", fresh_dir(spark, f"{namespace}-zones"))
-        writer.saveAsTable(f"{namespace}.zones")
+    saved = f"{namespace}.{unique_name('zones')}"
+    read_table(spark, data_dir, "zones").write.format("parquet").saveAsTable(saved)
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.zones AS SELECT * FROM {saved}")
     previous = spark.catalog.currentDatabase()
     try:
         spark.catalog.setCurrentDatabase(namespace)

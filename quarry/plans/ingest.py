@@ -59,7 +59,7 @@ def stacked_year_month_sum(spark: SparkSession, paths: list[str]) -> DataFrame:
     stacked = stack_parts_by_position(spark, paths)
     with ps.option_context("compute.default_index_type", "distributed"):
         psdf = stacked.select("Year", "Month").pandas_api()
-        summed = psdf.groupby("Year").sum().reset_index()
+        summed = psdf.groupby("Year", dropna=False).sum().reset_index()
         return summed.to_spark().select(F.col("Year").cast("int"), F.col("Month").cast("long"))
 
 
@@ -83,6 +83,7 @@ def zip_csv_ingest(spark: SparkSession, folder: str, member: str, names: list[st
     """Extract the CSV member named ``member`` from the archives in ``folder`` (matched on base
     name), read it as headerless text typed from its content, name the columns, save it as a
     new table (failing if the name exists) and report its row count."""
+    log.info("members: %s", [row.member for row in zip_members(spark, folder).toLocalIterator()])
     df = zip_csv_table(spark, folder, member, names)
     saved = save_new_table(df, table or unique_name("seasons"))
     count_rows(saved, member)

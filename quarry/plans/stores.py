@@ -268,6 +268,36 @@ union all select WeekInMonth, 'Store 2', "Store 2" from p
 """
 
 
+def store_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue per store and week for all stores, as long rows by week."""
+    return (_stores(spark, data_dir).groupBy("Store", "WeekInMonth").agg(F.sum("Revenue").alias("Revenue"))
+            .orderBy(F.col("WeekInMonth").asc_nulls_first()))
+
+
+STORE_WEEK_REVENUE_SQL = """
+select Store, WeekInMonth, cast(sum(Revenue) as bigint) as Revenue from store_weeks group by all
+"""
+
+
+def store_column_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Statistics of the week and revenue columns of one store, or of each store in turn."""
+    rows = _stores(spark, data_dir)
+    rows = rows if store is None else rows.filter(F.col("Store") == store)
+    long = rows.select("Store", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                                   for c in ("WeekInMonth", "Revenue")])))
+    return long.groupBy("Store", "column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+
+
+STORE_COLUMN_STATS_SQL = """
+with long as (select Store, 'WeekInMonth' as column_name, WeekInMonth as v from store_weeks
+              union all select Store, 'Revenue', Revenue from store_weeks)
+select Store, column_name, count(v) as count, avg(v) as mean, stddev_samp(v) as stddev, min(v) as min, max(v) as max
+from long group by Store, column_name
+"""
+
+
 def name_report(df: DataFrame) -> DataFrame:
     """How each column would be renamed by the character map and by the letters-and-digits
     rule, after checking that both renamings apply cleanly to ``df`` (no empty or repeated names)."""

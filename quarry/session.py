@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +42,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, ready for ``checkpoint()``.
 
     Jobs that stage files, keep stream checkpoints or write run logs put them below this folder,
-    which every executor can reach. There is deliberately no fallback to a machine-local folder.
+    which every executor can reach. Only a session in local mode, where all tasks share one machine,
+    gets a temporary folder when it names none.
     """
-    base = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_KEY, base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

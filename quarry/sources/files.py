@@ -7,6 +7,8 @@ selected, so no file content is read. Previews open each file through Arrow's fi
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,28 @@ from pyspark.sql import functions as F
 PREVIEW_CHUNK = 64 * 1024
 
 
+# Store schemes that Arrow knows by another name than Hadoop.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfs"}
+
+
+def arrow_location(path: str) -> tuple[str | None, str]:
+    """A path as Spark reports it (names unescaped) as what Arrow opens: a URI, or None and a local path."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return None, path
+    if scheme in ("file", "dbfs"):
+        return None, ("/dbfs/" if scheme == "dbfs" else "/") + rest.lstrip("/")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/@:')}", ""
+
+
+def open_location(path: str):
+    """The Arrow file system that holds ``path`` and the path inside it."""
+    import pyarrow.fs as pafs
+
+    uri, local = arrow_location(path)
+    return pafs.FileSystem.from_uri(uri) if uri else (pafs.LocalFileSystem(), local)
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Data files under a folder or glob: (path, length, modified).
 
@@ -40,13 +64,11 @@ def file_heads(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
 
     def heads(batches):
         import pandas as pd
-        import pyarrow.fs as pafs
 
         for pdf in batches:
             out = []
             for p in pdf["path"]:
-                uri = "file://" + p[len("file:"):] if p.startswith("file:") and not p.startswith("file://") else p
-                fs, inner = pafs.FileSystem.from_uri(uri)
+                fs, inner = open_location(p)
                 buf = b""
                 with fs.open_input_stream(inner) as f:
                     while buf.count(b"\n") < n:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.files import list_files, spread_paths
+from quarry.sources.files import list_files, open_location, spread_paths
 
 # Records per batch handed from a reading task to Spark.
 RECORD_BATCH = 10_000
@@ -27,13 +27,11 @@ def zip_members(spark: SparkSession, folder: str) -> DataFrame:
         import zipfile
 
         import pandas as pd
-        import pyarrow.fs as pafs
 
         for pdf in batches:
             out = []
             for p in pdf["path"]:
-                uri = "file://" + p[len("file:"):] if p.startswith("file:") and not p.startswith("file://") else p
-                fs, inner = pafs.FileSystem.from_uri(uri)
+                fs, inner = open_location(p)
                 with fs.open_input_file(inner) as f:
                     try:  # a file too short for a zip trailer makes Arrow reject the probe's seek
                         is_zip = f.size() >= 22 and zipfile.is_zipfile(f)
@@ -64,13 +62,11 @@ def zip_csv_records(spark: SparkSession, folder: str, member_name: str, sep: str
         import zipfile
 
         import pandas as pd
-        import pyarrow.fs as pafs
 
         cols = ["archive", "member", "record_no", "fields"]
         for pdf in batches:
             for p in pdf["path"]:
-                uri = "file://" + p[len("file:"):] if p.startswith("file:") and not p.startswith("file://") else p
-                fs, inner = pafs.FileSystem.from_uri(uri)
+                fs, inner = open_location(p)
                 with fs.open_input_file(inner) as f:
                     try:  # a file too short for a zip trailer makes Arrow reject the probe's seek
                         is_zip = f.size() >= 22 and zipfile.is_zipfile(f)

@@ -10,9 +10,8 @@ from quarry.operators.baskets import association_rules, fit_fpgrowth, frequent_i
 from quarry.plans import carts
 from tests.oracle import assert_same
 
-# The ten carts of the small worked example, as product ids.
-SMALL_CARTS = {1: [1, 2, 3], 2: [1], 3: [2, 3, 4], 4: [2, 3], 5: [1, 3], 6: [1, 3], 7: [2], 8: [4], 9: [1, 3],
-               10: [1, 3, 4]}
+# Made-up carts: products 5 and 6 mostly together, 7 often beside them, 8 and 9 rare.
+SMALL_CARTS = {1: [5, 6], 2: [5, 6, 7], 3: [5, 6, 7, 8], 4: [7], 5: [6, 5], 6: [5, 7], 7: [9], 8: [5, 6, 9], 9: [6]}
 
 
 def brute_force(baskets: dict, min_support: float, min_confidence: float):
@@ -53,10 +52,10 @@ def _mine(spark, baskets: dict, min_support: float, min_confidence: float, as_te
 
 def test_small_carts(spark):
     sets, rules, recs = _mine(spark, SMALL_CARTS, 0.5, 0.5)
-    assert sets == {("1",): 6, ("3",): 7, ("1", "3"): 5}
-    assert rules[(("1",), ("3",))][0] == pytest.approx(5 / 6) and rules[(("3",), ("1",))][0] == pytest.approx(5 / 7)
-    assert rules[(("1",), ("3",))][1] == pytest.approx(25 / 21) and rules[(("1",), ("3",))][2] == pytest.approx(0.5)
-    assert recs[2] == ["3"] and recs[3] == ["1"] and recs[4] == ["1"] and recs[1] == [] and recs[8] == []
+    assert sets == {("5",): 6, ("6",): 6, ("5", "6"): 5}
+    for rule in ((("5",), ("6",)), (("6",), ("5",))):  # confidence, lift and support
+        assert rules[rule] == pytest.approx((5 / 6, 5 / 4, 5 / 9))
+    assert recs[6] == ["6"] and recs[9] == ["5"] and recs[1] == [] and recs[7] == []
 
 
 @pytest.mark.parametrize("support,confidence", [(0.5, 0.5), (0.05, 0.3)])

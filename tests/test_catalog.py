@@ -15,26 +15,22 @@ def test_zone_upsert_matches_duckdb(spark, data_dir):
     assert_same(catalog.zone_lookup_upsert(spark, data_dir), data_dir, catalog.ZONE_LOOKUP_UPSERT_SQL)
 
 
-def test_small_zone_sequence(spark):
-    zones = spark.createDataFrame([(264, "Unknown", "NV", "N/A"), (265, "Unknown", None, "N/A"), (7, "Queens", "A", "B")],
+def test_update_delete_and_merge_in_turn(spark):
+    # Made-up zones: one relabelled and then overwritten, one deleted and then inserted again, one left alone.
+    zones = spark.createDataFrame([(11, "Harbour", "Pier", "Boat"), (12, "Harbour", None, "Boat"), (20, "Hill", "Mast", "Tram")],
                                   "LocationID int, Borough string, Zone string, service_zone string")
-    updates = spark.createDataFrame([(264, "unknown", "not applicable", "not applicable"),
-                                     (265, "upcoming", "not applicable", "not applicable")], zones.schema)
-    step = update_rows(zones, F.col("Borough") == "Unknown", {"Zone": F.lit("Unknown")})
-    step = delete_rows(step, F.col("LocationID") == 265)
-    out = {r[0]: tuple(r) for r in merge_upsert(step, updates, "LocationID").collect()}
-    assert out[264] == (264, "unknown", "not applicable", "not applicable")
-    assert out[265] == (265, "upcoming", "not applicable", "not applicable")
-    assert out[7] == (7, "Queens", "A", "B")
+    changes = spark.createDataFrame([(12, "Lake", "Jetty", None), (30, "Lake", "Sluice", "Tram")], zones.schema)
+    step = update_rows(zones, F.col("Borough") == "Harbour", {"Zone": F.lit("Quay")})
+    step = delete_rows(step, F.col("LocationID") == 12)
+    assert {tuple(r) for r in merge_upsert(step, changes, "LocationID").collect()} == {
+        (11, "Harbour", "Quay", "Boat"), (12, "Lake", "Jetty", None), (20, "Hill", "Mast", "Tram"), (30, "Lake", "Sluice", "Tram")}
 
 
-def test_merge_paths_agree_and_are_idempotent(spark):
+def test_merge_keeps_nulls_and_is_idempotent(spark):
     target = spark.createDataFrame([(i, f"v{i}") for i in range(20)] + [(None, "n")], "k int, v string")
     source = spark.createDataFrame([(3, None), (25, "new"), (None, "x")], "k int, v string")
-    broadcast = sorted(map(tuple, merge_upsert(target, source, "k").collect()), key=repr)
-    shuffled = sorted(map(tuple, merge_upsert(target, source, "k", max_broadcast_rows=0).collect()), key=repr)
-    assert broadcast == shuffled
-    assert (3, None) in broadcast and (25, "new") in broadcast and (None, "x") in broadcast and (None, "n") in broadcast
+    merged = sorted(map(tuple, merge_upsert(target, source, "k").collect()), key=repr)
+    assert (3, None) in merged and (25, "new") in merged and (None, "x") in merged and (None, "n") in merged
     no_null = spark.createDataFrame([(3, None), (25, "new")], "k int, v string")
     once = merge_upsert(target, no_null, "k")
     twice = merge_upsert(once, no_null, "k")
@@ -70,13 +66,13 @@ def test_roster_load_and_describe(spark, data_dir):
 def test_roster_rules(spark):
     name = unique_name("roster")
     catalog.create_table_if_absent(spark, name, catalog.ROSTER_COLUMNS, ["taxi_driver_id"])
-    spark.sql(f"INSERT INTO {name} VALUES (1, 'john', 'doe')")
+    spark.sql(f"INSERT INTO {name} VALUES (1, 'Ada', 'Quill')")
     catalog.create_table_if_absent(spark, name, catalog.ROSTER_COLUMNS, ["taxi_driver_id"])
     assert spark.table(name).count() == 1
     catalog.add_column_at(spark, name, "start_date", "timestamp", "first day of driving", 2)
     assert spark.table(name).columns == ["taxi_driver_id", "start_date", "first_name", "last_name"]
     assert spark.table(name).first()["start_date"] is None
-    rows = spark.createDataFrame([(2, None, "jane", "doe"), (None, None, "no", "id")],
+    rows = spark.createDataFrame([(2, None, "Bo", "Marsh"), (None, None, "no", "id")],
                                  "a bigint, b timestamp, c string, d string")
     refused = catalog.append_checked(spark, name, rows)
     assert refused.count() == 1 and spark.table(name).count() == 2
@@ -96,6 +92,12 @@ def test_namespace_restored(spark, sf01):
     assert spark.catalog.currentDatabase() == before
 
 
+def test_namespace_reads_the_rows_of_each_call(spark, sf01, tmp_folder):
+    catalog.namespace_bare_read(spark, sf01, "tripdata_twice").collect()
+    spark.read.parquet(f"{sf01}/zones.parquet").limit(3).write.parquet(f"{tmp_folder}/zones.parquet")
+    assert catalog.namespace_bare_read(spark, tmp_folder, "tripdata_twice").first()["zone_rows"] == 3
+
+
 def test_started_before_today(spark, data_dir):
     assert_same(catalog.drivers_started_before_today(spark, data_dir), data_dir,
                 catalog.DRIVERS_STARTED_BEFORE_TODAY_SQL)

@@ -7,6 +7,7 @@ import datetime
 import math
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -111,14 +112,13 @@ def test_exact_sum_is_order_free_and_survives_dirty_values(spark):
 
 @SETTINGS
 @given(st.dictionaries(st.integers(0, 15), st.one_of(st.none(), st.text("xy", max_size=2)), max_size=12),
-       st.dictionaries(st.integers(0, 20), st.one_of(st.none(), st.text("xy", max_size=2)), max_size=8),
-       st.booleans())
-def test_merge_matches_a_dictionary_update(spark, target, source, small):
+       st.dictionaries(st.integers(0, 20), st.one_of(st.none(), st.text("xy", max_size=2)), max_size=8))
+def test_merge_matches_a_dictionary_update(spark, target, source):
     from quarry.operators.mutations import merge_upsert
     schema = "k int, v string"
     t = spark.createDataFrame(list(target.items()), schema)
     s = spark.createDataFrame(list(source.items()), schema)
-    merged = merge_upsert(t, s, "k", max_broadcast_rows=1000 if small else 0)
+    merged = merge_upsert(t, s, "k")
     want = dict(target)
     want.update(source)
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(want.items(), key=repr)
@@ -147,3 +147,43 @@ def test_spread_except_all_with_hot_copies(spark):
     assert sum(1 for r in got if r["s"] == "cold") == 19
     tasks = spread.filter(F.col("s") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
+
+
+def test_tiny_values_are_not_cut_from_sums(spark):
+    from quarry.functions import exact_sum
+    assert spark.range(1000).select(F.lit(4e-11).alias("x")).agg(exact_sum("x")).first()[0] == pytest.approx(4e-8)
+
+
+def test_only_plain_numbers_are_read(spark):
+    from quarry.functions import lenient_double
+    texts = ["NaN", "Infinity", "12d", "-", "", None, "1e3", "\u00a0 7\t", "-.5", "12.", "1 2"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(lenient_double("t"))
+    assert [r[0] for r in got.collect()] == [None] * 6 + [1000.0, 7.0, -0.5, 12.0, None]
+
+
+def test_latest_row_with_null_orders_keeps_its_values(spark):
+    from quarry.operators.mutations import latest_per_key
+    rows = spark.createDataFrame([(1, "a", None), (2, "b", None), (2, "c", 5)], "k int, v string, at int")
+    assert {r["k"]: r["v"] for r in latest_per_key(rows, "k", "at").collect()} == {1: "a", 2: "c"}
+
+
+def test_names_with_dots_are_profiled(spark):
+    from quarry.operators.nulls import null_counts
+    from quarry.operators.profile import describe_columns
+    rows = spark.createDataFrame([(None,), (3,)], "`a.b` int")
+    assert null_counts(rows).first()[0] == 1 and describe_columns(rows).first()["count"] == 1
+
+
+def test_value_at_each_position(spark):
+    from quarry.operators.regression import value_at_position
+    values = sorted({(i * i * 7919) % 100_003 - 500 for i in range(60)})
+    df = spark.createDataFrame([(v,) for v in values], "k long")
+    assert [value_at_position(df, "k", p, buckets=4) for p in (1, 17, len(values))] == [values[0], values[16], values[-1]]
+    assert value_at_position(df, "k", 0) is None
+
+
+def test_paths_for_arrow():
+    from quarry.sources.files import arrow_location
+    assert arrow_location("file:/a b/c%20.csv") == (None, "/a b/c%20.csv") == arrow_location("file:///a b/c%20.csv")
+    assert arrow_location("s3a://bucket/a b%.csv") == ("s3://bucket/a%20b%25.csv", "")
+    assert arrow_location("dbfs:/x/y") == (None, "/dbfs/x/y")

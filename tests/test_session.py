@@ -22,6 +22,8 @@ def test_shared_dir_is_required(spark):
                 return default
 
         class sparkContext:
+            master = "yarn"
+
             @staticmethod
             def getCheckpointDir():
                 return None

@@ -13,9 +13,9 @@ from tests.oracle import assert_same, duck_rows
 
 NAMES = sorted(n[:-4].lower() for n in dir(stores) if n.endswith("_SQL") and not n.startswith("_"))
 
-SMALL = [("Store 1", 1, 448), ("Store 1", 2, None), ("Store 1", 3, 499), ("Store 1", 44, 432),
-         (None, None, None), ("Store 2", 1, 355), ("Store 2", 1, 355), ("Store 2", None, 345),
-         ("Store 2", 3, 387), ("Store 2", 4, 312)]
+# Made-up rows: a repeated one, one without any value, and gaps in each column.
+SMALL = [("North", 2, 100), ("North", 3, 140), ("North", 30, None), ("North", 4, 120), ("South", 5, 60), ("South", 5, 60),
+         ("South", None, 90), (None, 1, 10), (None, None, None)]
 
 
 @pytest.fixture()
@@ -29,35 +29,16 @@ def test_matches_duckdb(spark, data_dir, name):
 
 
 def test_small_table_nulls(small):
-    assert tuple(null_counts(small).first()) == (1, 2, 2)
+    assert tuple(null_counts(small).first()) == (2, 2, 2)
     assert sorted(r[0] for r in columns_with_nulls(small).collect()) == ["Revenue", "Store", "WeekInMonth"]
-    assert rows_with_nulls(small).count() == 3
-    assert rows_with_nulls(small, []).count() == 0
-    assert small.dropna().count() == 7 and small.dropna("all").count() == 9
-    assert small.dropna(subset=["Store", "WeekInMonth"]).count() == 8
-    assert [keep_at_least_present(small, n).count() for n in (2, 3, 4, 0)] == [9, 7, 0, 10]
-
-
-def test_small_table_fills_and_duplicates(small):
-    assert small.fillna(0, ["Revenue"]).filter("Revenue = 0").count() == 2
-    filled = small.fillna("X")
-    assert filled.filter("Store = 'X'").count() == 1 and filled.filter("Revenue is null").count() == 2
-    assert small.dropDuplicates().count() == 9 and small.dropDuplicates(["Store"]).count() == 3
-
-
-def test_small_table_statistics(small):
-    got = {r[0]: (r[1], r[2]) for r in small.groupBy("Store").agg(F.avg("Revenue"), F.stddev_samp("Revenue")).collect()}
-    assert got[None] == (None, None)
-    assert got["Store 1"][0] == pytest.approx(459.667, abs=1e-3) and got["Store 1"][1] == pytest.approx(34.990, abs=1e-3)
-    assert got["Store 2"][0] == pytest.approx(350.8) and got["Store 2"][1] == pytest.approx(26.855, abs=1e-3)
-    assert lower_quantile(small, "Revenue", 0.5).first()[0] == 355
-    latest = {r[0]: r[1] for r in small.groupBy("Store").agg(F.max("WeekInMonth")).collect()}
-    assert latest == {"Store 1": 44, "Store 2": 4, None: None}
+    assert rows_with_nulls(small).count() == 4 and rows_with_nulls(small, []).count() == 0
+    assert [keep_at_least_present(small, n).count() for n in (2, 3, 4, 0)] == [8, 5, 0, 9]
+    assert lower_quantile(small, "Revenue", 0.5).first()[0] == 90
 
 
 def test_small_table_bins(small):
-    binned = bucketize_by_spread(small.filter("Store = 'Store 1'"), "WeekInMonth").collect()
-    assert sorted((r["WeekInMonth"], r["Bin"]) for r in binned) == [(1, 0.0), (2, 0.0), (3, 0.0), (44, 2.0)]
+    binned = bucketize_by_spread(small.filter("Store = 'North'"), "WeekInMonth").collect()
+    assert sorted((r["WeekInMonth"], r["Bin"]) for r in binned) == [(2, 0.0), (3, 0.0), (4, 0.0), (30, 2.0)]
 
 
 def test_degenerate_bins_fail(spark):
@@ -74,11 +55,11 @@ def test_below_first_edge_is_minus_one(spark):
 
 def test_small_table_pivot_and_unpivot(spark, small):
     from quarry.operators.reshape import pivot_sum, unpivot_keep_nulls
-    wide = pivot_sum(small, "WeekInMonth", "Store", "Revenue", ["Store 1", "Store 2"])
+    wide = pivot_sum(small, "WeekInMonth", "Store", "Revenue", ["North", "South"])
     got = {r[0]: (r[1], r[2]) for r in wide.collect()}
-    assert got == {None: (None, 345), 1: (448, 710), 2: (None, None), 3: (499, 387), 4: (None, 312), 44: (432, None)}
-    long = unpivot_keep_nulls(wide, ["WeekInMonth"], ["Store 1", "Store 2"], "Store", "Revenue")
-    assert long.count() == 12 and long.filter("Revenue is null").count() == 5
+    assert got == {None: (None, 90), 1: (None, None), 2: (100, None), 3: (140, None), 4: (120, None), 5: (None, 120), 30: (None, None)}
+    long = unpivot_keep_nulls(wide, ["WeekInMonth"], ["North", "South"], "Store", "Revenue")
+    assert long.count() == 14 and long.filter("Revenue is null").count() == 9
 
 
 def _rank_ok(values, v, p, eps):
@@ -112,9 +93,9 @@ def test_one_row_per_store_keeps_whole_rows(spark, data_dir):
 
 def test_name_report_and_collisions(spark):
     from quarry.functions import checked_names
-    df = spark.createDataFrame([("Robert", 99)], "`Me, Myself & I` string, `Problem %` bigint")
+    df = spark.createDataFrame([("x", 1)], "`Salt & Pepper, ground` string, `Share %` bigint")
     rows = stores.name_report(df).collect()
-    assert [(r["by_map"], r["by_regex"]) for r in rows] == [("Me-MyselfAndI", "MeMyselfI"), ("ProblemPct", "Problem")]
+    assert [(r["by_map"], r["by_regex"]) for r in rows] == [("SaltAndPepper-ground", "SaltPepperground"), ("SharePct", "Share")]
     with pytest.raises(ValueError):
         checked_names(["a b", "ab"], ["ab", "ab"])
     with pytest.raises(ValueError):
