@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bloom import build_filter
@@ -171,8 +171,8 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
 
     The documents with a common key first meet one of them only, the pivot: the one with the most common n-grams.
     Pairs that these links leave apart are compared directly in small groups. In a large group, let x miss the pivot
-    p and link with y. Then x and y share more than x and p do, or share an n-gram outside p; the first takes a y
-    smaller than p, which its size finds, the second is a key of few documents.
+    p and link with y. If y is clearly smaller than p, its size finds it. Otherwise x and y share a known least number
+    k of n-grams outside p, so x can leave out the k - 1 most common of its own and still meet y by another.
     """
     close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     keyed = candidates.select("signature", "n", (-F.size("keys") / F.col("n")).alias("rare"), F.explode("keys").alias("key"))
@@ -196,16 +196,24 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     outside = (large.join(roots, "signature", "left").select("p", "n_p", "signature", "n", root).join(sets, "signature")
                .join(of_p, ["p", "fragment"], "left")
                .withColumn("grams", F.array_except("grams", F.coalesce("of_p", F.array().cast("array<bigint>")))).drop("of_p"))
-    rare = outside.select("p", "signature", "n", "root", F.explode("grams").alias("key"))
     met = outside.groupBy("p", "n_p", "signature", "n", "root").agg((F.col("n") - F.sum(F.size("grams"))).alias("shared"))
-    top = F.floor(F.col("shared") * (100 + percent) / percent - F.col("n"))  # the largest y that could link by what x shares with p
-    smaller = (met.where(top < F.col("n_p")).where(top * 100 >= F.col("n") * percent)
+    most = F.floor(F.col("n_p") * 0.97)  # up to this size, y is found by its size
+    needed = F.greatest(F.ceil((F.col("n") + most + 1) * percent / (100 + percent)) - F.col("shared"), F.lit(1))
+    misses = (F.col("shared") * 100 < (F.col("n") + F.col("n_p") - F.col("shared")) * percent)
+    missing = met.where(misses).select("p", "signature", needed.alias("needed"), F.col("shared"), most.alias("most"))
+    rare = outside.select("p", "signature", "n", "root", F.explode("grams").alias("key"))
+    holders = rare.groupBy("p", "key").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest = Window.partitionBy("p", "signature").orderBy(F.desc("holders"), "key")
+    sought = (rare.join(missing, ["p", "signature"]).join(holders, ["p", "key"])
+              .withColumn("place", F.row_number().over(commonest)).where("place >= needed"))  # one of these is shared, too
+    top = F.greatest(F.floor(F.col("shared") * (100 + percent) / percent - F.col("n")), "most")
+    smaller = (met.join(missing.select("p", "signature", "most"), ["p", "signature"]).where(top * 100 >= F.col("n") * percent)
                .withColumn("size", F.explode(F.sequence(F.ceil(F.col("n") * percent / 100), top))))
     by_size = _side(met.withColumn("size", F.col("n")), ["p", "size"], "b")
 
     rest = None
     for a, b, on in ((_side(small, ["key"], "a"), _side(small, ["key"], "b"), ["key"]),
-                     (_side(rare, ["p", "key"], "a"), _side(rare, ["p", "key"], "b"), ["p", "key"]),
+                     (_side(sought, ["p", "key"], "a"), _side(rare, ["p", "key"], "b"), ["p", "key"]),
                      (_side(smaller, ["p", "size"], "a"), by_size, ["p", "size"])):
         pairs = a.join(b, on).where("root_a <> root_b").where(close("n_a", "n_b"))
         first_a = F.col("a") < F.col("b")
