@@ -23,7 +23,7 @@ from quarry.session import shared_dir
 CELL_BITS = 20
 COUNT_BLOCKS = 64
 FRAGMENTS = 8
-SMALL_GROUP = 64
+SMALL_GROUP = 16
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +162,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"))
 
 
+def _usual(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """The n-grams that more than half of a large group hold: ``p``, ``fragment``, ``usual``."""
+    members = large.groupBy("p").agg(F.count("*").alias("members"))
+    return (large.join(sets, "signature").select("p", "fragment", F.explode("grams").alias("gram"))
+            .groupBy("p", "fragment", "gram").agg(F.count("*").alias("holders")).join(members, "p").where("holders * 2 > members")
+            .groupBy("p", "fragment").agg(F.collect_list("gram").alias("usual")))
+
+
 def _side(rows: DataFrame, on: list[str], name: str) -> DataFrame:
     return rows.select(*on, *[F.col(c).alias(f"{x}{name}") for c, x in (("signature", ""), ("n", "n_"), ("root", "root_"))])
 
@@ -169,10 +177,12 @@ def _side(rows: DataFrame, on: list[str], name: str) -> DataFrame:
 def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between different n-gram sets that connect all pairs at or above the threshold.
 
-    The documents with a common key first meet one of them only, the pivot: the one with the most common n-grams.
-    Pairs that these links leave apart are compared directly in small groups. In a large group, let x miss the pivot
-    p and link with y. If y is clearly smaller than p, its size finds it. Otherwise x and y share a known least number
-    k of n-grams outside p, so x can leave out the k - 1 most common of its own and still meet y by another.
+    The documents with a common key first meet one of them only: in a small group the one with the most common
+    n-grams, in a large group its centre, the member nearest to the n-grams that most members hold (the usual ones).
+    Pairs that these links leave apart are compared directly in small groups. In a large group one of such a pair is
+    apart from the centre, x. Either x and y share an n-gram beyond the usual ones; if x holds too few usual ones to
+    reach the threshold, by k, it can leave out the k - 1 most common of the others. Or both hold enough usual ones,
+    and their sizes tell.
     """
     close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     keyed = candidates.select("signature", "n", (-F.size("keys") / F.col("n")).alias("rare"), F.explode("keys").alias("key"))
@@ -180,11 +190,19 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
               .where("members > 1"))
     grouped = keyed.join(groups, "key").select("key", "members", "signature", "n", F.col("p.signature").alias("p"),
                                                F.col("p.n").alias("n_p")).checkpoint()
-    stars = _may_link(grouped.where("signature <> p").where(close("n", "n_p")).select(
-        F.col("signature").alias("a"), F.col("p").alias("b"), F.col("n").alias("n_a"), F.col("n_p").alias("n_b")), candidates)
-    large = grouped.where(F.col("members") > SMALL_GROUP).select("p", "n_p", "signature", "n").distinct().checkpoint()
+    to_pivot = lambda rows: rows.where("signature <> p").where(close("n", "n_p")).select(
+        F.col("signature").alias("a"), F.col("p").alias("b"), F.col("n").alias("n_a"), F.col("n_p").alias("n_b"))
+    stars = _may_link(to_pivot(grouped.where(F.col("members") <= SMALL_GROUP)), candidates)
+    large = grouped.where(F.col("members") > SMALL_GROUP).select("p", "signature", "n").distinct().checkpoint()
     sets = _fetch_sets(texts, stars.select("a").union(stars.select("b")).union(large.select("signature")))
-    first = _linked(stars, sets, percent).checkpoint()
+    others = F.array_except("grams", F.coalesce("usual", F.array().cast("array<bigint>")))
+    beyond = (large.join(sets, "signature").join(_usual(large, sets), ["p", "fragment"], "left")
+              .select("p", "signature", "n", others.alias("grams")).checkpoint())
+    held = beyond.groupBy("p", "signature", "n").agg((F.col("n") - F.sum(F.size("grams"))).alias("usual"))
+    centres = (held.groupBy("p").agg(F.min(F.struct((F.col("n") - 2 * F.col("usual")).alias("apart"), "signature", "n")).alias("c"))
+               .select("p", F.col("c.signature").alias("centre"), F.col("c.n").alias("n_centre")).checkpoint())
+    to_centre = large.join(centres, "p").select("signature", "n", F.col("centre").alias("p"), F.col("n_centre").alias("n_p"))
+    first = _linked(stars.union(_may_link(to_pivot(to_centre), candidates)).distinct(), sets, percent).checkpoint()
 
     roots = connected_components(first).withColumnRenamed("node", "signature")
     root = F.coalesce("root", "signature").alias("root")
@@ -192,30 +210,27 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
     small = placed.join(apart, "key")
 
-    of_p = sets.select(F.col("signature").alias("p"), "fragment", F.col("grams").alias("of_p"))
-    outside = (large.join(roots, "signature", "left").select("p", "n_p", "signature", "n", root).join(sets, "signature")
-               .join(of_p, ["p", "fragment"], "left")
-               .withColumn("grams", F.array_except("grams", F.coalesce("of_p", F.array().cast("array<bigint>")))).drop("of_p"))
-    met = outside.groupBy("p", "n_p", "signature", "n", "root").agg((F.col("n") - F.sum(F.size("grams"))).alias("shared"))
-    most = F.floor(F.col("n_p") * 0.97)  # up to this size, y is found by its size
-    needed = F.greatest(F.ceil((F.col("n") + most + 1) * percent / (100 + percent)) - F.col("shared"), F.lit(1))
-    misses = (F.col("shared") * 100 < (F.col("n") + F.col("n_p") - F.col("shared")) * percent)
-    missing = met.where(misses).select("p", "signature", needed.alias("needed"), F.col("shared"), most.alias("most"))
-    rare = outside.select("p", "signature", "n", "root", F.explode("grams").alias("key"))
+    # the largest partner that x can match by usual n-grams alone
+    reach = F.floor(F.col("usual") * (100 + percent) / percent - F.col("n"))
+    members = held.join(roots, "signature", "left").select("p", "signature", "n", root, "usual", reach.alias("reach")).checkpoint()
+    home = members.withColumnRenamed("signature", "centre").join(centres, ["p", "centre"]).select("p", F.col("root").alias("home"))
+    away = members.join(home, "p").where("root <> home")
+    rare = beyond.select("p", "signature", F.explode("grams").alias("key"))
     holders = rare.groupBy("p", "key").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest = Window.partitionBy("p", "signature").orderBy(F.desc("holders"), "key")
-    sought = (rare.join(missing, ["p", "signature"]).join(holders, ["p", "key"])
-              .withColumn("place", F.row_number().over(commonest)).where("place >= needed"))  # one of these is shared, too
-    top = F.greatest(F.floor(F.col("shared") * (100 + percent) / percent - F.col("n")), "most")
-    smaller = (met.join(missing.select("p", "signature", "most"), ["p", "signature"]).where(top * 100 >= F.col("n") * percent)
-               .withColumn("size", F.explode(F.sequence(F.ceil(F.col("n") * percent / 100), top))))
-    by_size = _side(met.withColumn("size", F.col("n")), ["p", "size"], "b")
+    rare = rare.join(members, ["p", "signature"])
+    least = F.ceil(F.col("n") * percent / 100) - F.col("usual")  # n-grams beyond the usual ones that any partner shares
+    sought = (rare.join(away.select("p", "signature"), ["p", "signature"]).join(holders, ["p", "key"])
+              .withColumn("place", F.row_number().over(commonest)).where(F.col("place") >= least))
+    sized = (away.where(F.col("reach") * 100 >= F.col("n") * percent)
+             .withColumn("size", F.explode(F.sequence(F.ceil(F.col("n") * percent / 100), "reach"))))
+    by_size = _side(members.withColumn("size", F.col("n")), ["p", "size", "reach"], "b")
 
     rest = None
-    for a, b, on in ((_side(small, ["key"], "a"), _side(small, ["key"], "b"), ["key"]),
-                     (_side(sought, ["p", "key"], "a"), _side(rare, ["p", "key"], "b"), ["p", "key"]),
-                     (_side(smaller, ["p", "size"], "a"), by_size, ["p", "size"])):
-        pairs = a.join(b, on).where("root_a <> root_b").where(close("n_a", "n_b"))
+    for pairs in (_side(small, ["key"], "a").join(_side(small, ["key"], "b"), "key"),
+                  _side(sought, ["p", "key"], "a").join(_side(rare, ["p", "key"], "b"), ["p", "key"]),
+                  _side(sized, ["p", "size"], "a").join(by_size, ["p", "size"]).where("reach >= n_a")):
+        pairs = pairs.where("root_a <> root_b").where(close("n_a", "n_b"))
         first_a = F.col("a") < F.col("b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(first_a, F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
                              F.when(first_a, F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
