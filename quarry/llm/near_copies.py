@@ -236,7 +236,7 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
                              F.when(first_a, F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
         rest = pairs if rest is None else rest.union(pairs)
     rest = _may_link(rest, candidates)
-    return first.union(_linked(rest, _fetch_sets(texts, rest.select("a").union(rest.select("b"))), percent))
+    return roots.toDF("a", "b").union(_linked(rest, _fetch_sets(texts, rest.select("a").union(rest.select("b"))), percent))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
