@@ -20,16 +20,6 @@ class BloomFilter:
     def __init__(self, bits: np.ndarray, probes: int):
         self.bits, self.probes = bits, probes
 
-    @classmethod
-    def of(cls, items: np.ndarray, bits_per_item: int = 20, probes: int = 8) -> BloomFilter:
-        """A filter of a bounded set of items held in memory."""
-        blocks = max(1, -(-len(items) * bits_per_item // BLOCK_BITS))
-        flags = np.zeros(blocks * BLOCK_BITS, bool)
-        base = block_of(items, blocks).astype(np.uint64) * np.uint64(BLOCK_BITS)
-        for k in range(probes):
-            flags[base + _position(items, k)] = True
-        return cls(np.packbits(flags, bitorder="little"), probes)
-
     def contains(self, items: np.ndarray) -> np.ndarray:
         """Whether each item may have been added; never false for one that was."""
         blocks = len(self.bits) * 8 // BLOCK_BITS

@@ -1,29 +1,25 @@
-"""Scoring texts with an n-gram language model held in a log-frequency Bloom filter.
+"""Scoring texts with a word-pair language model that holds every word and pair of the texts it learns from.
 
-An n-gram with quantised count q is stored as q filter items, one per level; its count is read back by
-probing level after level until one is missing. The filter holds words and word pairs that make up at
-least a fixed share of all tokens, so its size is bounded whatever the corpus holds, and it is broadcast.
+Frequent words and pairs are few, and every text has them, so their counts are broadcast. All others are
+looked up by joins with the full count tables, which grow with the corpus and are never on one machine.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.bloom import BloomFilter, build_filter
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
-from quarry.session import fresh_dir, shared_dir
+from quarry.session import shared_dir
 
 END = 0x51ED270B7A3E9C85  # the token after the last word of a text, and the context of the first
-LEVELS_PER_DOUBLING = 4
-WORD, PAIR, BACKOFF = 1, 2, 3
+UNSEEN = 0.1  # added to every word's count
+PRIOR_TOKENS = 100.0  # how many tokens after a word the single-word probabilities count for
 HELD_COUNTS = 1 << 21
 
 
@@ -33,6 +29,11 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], np.uint64(END)), offsets + np.arange(len(offsets))
 
 
+def pair_hashes(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before; the end token of one text stands before the next text."""
+    return mix(mix(np.roll(tokens, 1)) + tokens)
+
+
 def _counted(hashes: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
     """Count the 64-bit values that ``hashes`` makes of each batch, merged within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,157 +73,132 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _pairs(tokens: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Each token with the one before as two positions in ``common``; -1 if either is missing there."""
-    distinct, back = np.unique(tokens, return_inverse=True)
-    at = _find(common, distinct)[back]
-    before = np.concatenate([at[-1:], at[:-1]])
-    before[offsets[:-1]] = _find(common, np.array([END], np.uint64))[0]
-    return np.where((at >= 0) & (before >= 0), before << 32 | at, -1)
-
-
 @dataclass
 class LanguageModel:
-    """``words`` (sorted hashes) and ``counts``: exact counts of the words frequent enough to be held."""
+    """Exact counts of the frequent words and pairs, each table sorted by hash."""
 
     words: np.ndarray
     counts: np.ndarray
-    filter: BloomFilter
+    pairs: np.ndarray
+    pair_counts: np.ndarray
     tokens: int
     distinct: int
-    least: int
-
-    def read(self, kind: int, items: np.ndarray) -> np.ndarray:
-        """Counts read from the filter by repeated membership probes, 0 for an item it doesn't hold."""
-        level, active = np.zeros(len(items)), np.arange(len(items))
-        for k in range(1, 64 * LEVELS_PER_DOUBLING):
-            active = active[self.filter.contains(level_items(kind, k, items[active]))]
-            if not len(active):
-                break
-            level[active] = k
-        return np.where(level > 0, self.least * 2 ** ((level - 0.5) / LEVELS_PER_DOUBLING), 0)
-
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Smoothed; words that the filter doesn't hold share what the others leave."""
-        total = self.tokens + 0.1 * (self.distinct + 1)
-        rest = self.distinct - len(self.words) + 1
-        unseen = (self.tokens - self.counts.sum() + 0.1 * rest) / rest / total
-        return np.where(counts > 0, (counts + 0.1) / total, unseen)
-
-    def log_probability(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
-        distinct, back = np.unique(tokens, return_inverse=True)
-        word = self.read(WORD, distinct)
-        context = np.concatenate([back[-1:], back[:-1]])
-        single = self.word_probability(word)[back]
-        boundary = self.read(WORD, np.array([END], np.uint64))[0], self.read(BACKOFF, np.array([END], np.uint64))[0]
-        backoff = self.read(BACKOFF, distinct)
-        given, left = word[context], backoff[context]
-        given[offsets[:-1]], left[offsets[:-1]] = boundary
-        held = np.flatnonzero(pairs := _pairs(tokens, offsets, self.words) + 1)
-        kinds, where = np.unique(pairs[held] - 1, return_inverse=True)
-        together = np.zeros(len(tokens))
-        together[held] = self.read(PAIR, kinds.view(np.uint64))[where]
-        share = np.where((left > 0) & (given > 0), left / np.maximum(given, 1), 1)
-        return np.log10(np.minimum(np.where((together > 0) & (given > 0), together / np.maximum(given, 1), share * single), 1))
 
+    @property
+    def total(self) -> float:
+        return self.tokens + UNSEEN * (self.distinct + 1)
 
-def level_items(kind: int, level, items: np.ndarray) -> np.ndarray:
-    return mix(mix(items + np.uint64(kind)) + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.select("gram", "n").toPandas()
+    grams = table["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], table["n"].to_numpy(np.int64)[order]
 
 
 def fit(texts: DataFrame, held_words: int = 1 << 22, held_pairs: int = 1 << 18) -> tuple[LanguageModel, DataFrame]:
-    """Count all words of ``texts`` and the pairs of frequent ones; return the model and all word counts.
+    """Count all words and pairs of ``texts``; return the frequent ones as a model, and all counts.
 
-    A word is held if it makes up 1 / ``held_words`` of the tokens or more, a pair likewise, so there are never
-    more of them than that. No count is estimated from a sample.
+    The counts have the columns ``gram``, ``n`` and ``pair`` (whether it is a pair). The model holds a word that
+    makes up 1 / ``held_words`` of the tokens or more, a pair likewise. That decides only where a count is
+    looked up, not the scores.
     """
     context = texts.sparkSession.sparkContext
     shared_dir(texts.sparkSession)
     texts = texts.select("text")
-    words = (texts.mapInArrow(_counted(lambda b: token_hashes(b.column("text"))[0]), "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, least_pair = max(1, -(-tokens // held_words)), max(2, -(-tokens // held_pairs))
-    table = words.where(F.col("n") >= least).toPandas()
-    order = np.argsort(table["gram"].to_numpy(np.int64).view(np.uint64))
-    known = table["gram"].to_numpy(np.int64).view(np.uint64)[order]
-    counts = table["n"].to_numpy(np.int64)[order]
 
-    usual = context.broadcast(np.where(counts >= least_pair)[0]), context.broadcast(known)
+    def count(hashes: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        return texts.mapInArrow(_counted(hashes), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+    words = count(lambda b: token_hashes(b.column("text"))[0]).checkpoint()
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least, least_pair = max(1, -(-tokens // held_words)), max(1, -(-tokens // held_pairs))
+    known, counts = _table(words.where(F.col("n") >= least))
+    usual = context.broadcast(known[counts >= least_pair])
 
     def frequent_pairs(batch: pa.RecordBatch) -> np.ndarray:
-        positions, common = usual[0].value, usual[1].value
-        found = _pairs(*token_hashes(batch.column("text")), common[positions])
-        found = found[found >= 0]
-        return (positions[found >> 32] << 32 | positions[found & 0xFFFFFFFF]).view(np.uint64)
-
-    pairs = (texts.mapInArrow(_counted(frequent_pairs), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least_pair).toPandas())
-    pair, n = pairs["gram"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-
-    total = tokens + 0.1 * (distinct + 1)
-    taken, mass = np.zeros(len(known)), np.zeros(len(known))
-    np.add.at(taken, pair >> 32, n / counts[pair >> 32])
-    np.add.at(mass, pair >> 32, (counts[pair & 0xFFFFFFFF] + 0.1) / total)
-    has = np.flatnonzero(taken)
-    backoff = counts[has] * np.maximum(1 - taken[has], 0.5 / counts[has]) / np.maximum(1 - mass[has], 1e-6)
-
-    items = []
-    for kind, grams, values in ((WORD, known, counts), (PAIR, pair.view(np.uint64), n), (BACKOFF, known[has], backoff)):
-        levels = 1 + np.floor(LEVELS_PER_DOUBLING * np.log2(np.maximum(values, least) / least)).astype(int) if len(grams) else np.zeros(0, int)
-        level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-        items.append(level_items(kind, level, np.repeat(grams, levels)))
-    return LanguageModel(known, counts, BloomFilter.of(np.concatenate(items)), tokens, distinct, least), words
-
-
-def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``).
-
-    ``n_known`` and ``base_score`` (single words, add-0.1 smoothing) use exact counts: those of frequent words
-    from the model, those of the others by a join with ``words``. ``score`` is the model's log10 probability.
+        tokens, _ = token_hashes(batch.column("text"))
+        distinct, back = np.unique(tokens, return_inverse=True)
+        held = (_find(usual.value, distinct) >= 0)[back]
+        return pair_hashes(tokens)[held & np.roll(held, 1)]
+
+    pairs = _table(count(frequent_pairs).where(F.col("n") >= least_pair))
+    every_pair = count(lambda b: pair_hashes(token_hashes(b.column("text"))[0]))
+    return (LanguageModel(known, counts, *pairs, tokens, distinct),
+            words.select("gram", "n", F.lit(False).alias("pair")).union(every_pair.select("gram", "n", F.lit(True))))
+
+
+def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``) by the exact ``counts`` of its words and pairs.
+
+    ``base_score`` is the log10 probability by single words, (n + 0.1) / total. ``score`` is that by pairs, in which
+    the single-word probability counts for PRIOR_TOKENS more tokens after each word; both sum to 1 over all words.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    total = math.log10(model.tokens + 0.1 * (model.distinct + 1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = sent.value, TaskContext.get().partitionId() << 40
-        names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "word", "times"]
+    total = model.total
+    # Equal rows share a key and a score, so the key needs no fixed order of rows.
+    docs = docs.select(F.xxhash64("doc_id", "text", "held_out").alias("row"), "doc_id", "text", "held_out")
+
+    def looked_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Tokens, offsets, pairs, count of each token (-1 if not in the model) and of its pair (0 if not)."""
+        model = sent.value
+        tokens, offsets = token_hashes(batch.column("text"))
+        distinct, back = np.unique(tokens, return_inverse=True)
+        at = _find(model.words, distinct)
+        single = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, -1)[back]
+        pairs = pair_hashes(tokens)
+        both = np.flatnonzero((single >= 0) & (np.roll(single, 1) >= 0))
+        at, together = _find(model.pairs, pairs[both]), np.zeros(len(tokens), np.int64)
+        together[both[at >= 0]] = model.pair_counts[at[at >= 0]]
+        return tokens, offsets, pairs, single, together
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tokens, offsets = token_hashes(batch.column("text"))
-            size = batch.num_rows
-            distinct, back = np.unique(tokens, return_inverse=True)
-            at = _find(model.words, distinct)
-            known = (at >= 0)[back]
-            log = np.log10(np.where(at >= 0, model.counts[at] if len(model.counts) else 0, 1) + 0.1)[back]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(size)), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"),
-                 pa.array(np.diff(offsets)), pa.array(sums(known.astype(np.int64), offsets)),
-                 pa.array(sums(np.where(known, log, 0), offsets)), pa.array(sums(model.log_probability(tokens, offsets), offsets)),
-                 pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())], names)
-            rare = np.flatnonzero(~known)
-            own = np.searchsorted(offsets, rare, side="right") - 1
-            pair, times = np.unique(own << 32 | back[rare], return_counts=True)
-            gap = len(pair)
+            _, offsets, _, single, together = looked_up(batch)
+            held, single = together > 0, np.maximum(single, 0)
+            base = np.log10((single + UNSEEN) / total)
+            pair = np.log10((together + PRIOR_TOKENS * (single + UNSEEN) / total) / (single + PRIOR_TOKENS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + (pair >> 32)), pa.nulls(gap, pa.int64()), pa.nulls(gap, pa.bool_()), pa.nulls(gap, pa.int64()),
-                 pa.nulls(gap, pa.int64()), pa.nulls(gap, pa.float64()), pa.nulls(gap, pa.float64()),
-                 pa.array(distinct[pair & 0xFFFFFFFF].view(np.int64)), pa.array(times)], names)
-            row += size
-
-    folder = fresh_dir(docs.sparkSession, "scores")  # read twice: documents, and their rare words
-    docs.select("doc_id", "text", "held_out").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word long, times long"
-    ).write.parquet(folder)
-    parts = docs.sparkSession.read.parquet(folder)
-    rare = parts.where("word is not null").select("row", "word", "times").join(
-        words.where(F.col("n") < model.least).select(F.col("gram").alias("word"), "n"), "word", "left")
-    rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more"),
-                                   F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("extra"))
-    return parts.where("word is null").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("extra", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"), "score")
+                [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(np.diff(offsets)),
+                 pa.array(sums(held.astype(np.int64), offsets)), pa.array(sums(np.where(held, base, 0), offsets)),
+                 pa.array(sums(np.where(held, pair, 0), offsets))], ["row", "doc_id", "held_out", "n_tokens", "held", "base", "pair"])
+
+    def others(rare: bool) -> Callable:
+        """Pairs that the model doesn't hold, once per text: those of words it doesn't hold either, or the rest."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                tokens, offsets, pairs, single, together = looked_up(batch)
+                own = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+                at = np.flatnonzero((together == 0) & ((single < 0) == rare))
+                at = at[np.lexsort((pairs[at], own[at]))]
+                fresh = np.ones(len(at), bool)
+                fresh[1:] = (pairs[at[1:]] != pairs[at[:-1]]) | (own[at[1:]] != own[at[:-1]])
+                first = np.flatnonzero(fresh)
+                times, at = np.diff(np.append(first, len(at))), at[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(times), batch.column("row").take(pa.array(own[at])), pa.array(pairs[at].view(np.int64)),
+                     pa.array(tokens[at].view(np.int64) if rare else single[at])], ["times", "row", "gram", "word" if rare else "single"])
+        return run
+
+    # What differs from row to row stands last and together, so that shuffled files compress better.
+    texts = docs.select("row", "text")
+    words = counts.where(~F.col("pair")).select(F.col("gram").alias("word"), F.col("n").alias("single"))
+    rare = (texts.mapInArrow(others(True), "times long, row long, gram long, word long").join(words, "word", "left")
+            .select("times", "row", "gram", F.coalesce("single", F.lit(0)).alias("single")))
+    rest = texts.mapInArrow(others(False), "times long, row long, gram long, single long").union(rare)
+    single, times = F.col("single"), F.col("times")
+    together = F.coalesce("n", F.lit(0)) + PRIOR_TOKENS * (single + UNSEEN) / total
+    rest = rest.join(counts.where("pair").select("gram", "n"), "gram", "left").groupBy("row").agg(
+        F.sum("times").alias("times"), F.sum(F.when(single > 0, times).otherwise(0)).alias("known"),
+        F.sum(times * F.log10((single + UNSEEN) / total)).alias("more_base"),
+        F.sum(times * F.log10(together / (single + PRIOR_TOKENS))).alias("more_pair"))
+    share = (F.col("n_tokens") - F.col("held")) / F.col("times")  # one part in as many as there are equal rows
+    more = lambda name: F.coalesce(F.col(name) * share, F.lit(0.0))
+    return docs.mapInArrow(
+        frequent, "row long, doc_id long, held_out boolean, n_tokens long, held long, base double, pair double").join(rest, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("held") + F.round(more("known")).cast("long")).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + more("more_base")).alias("base_score"),
+        (F.col("pair") + more("more_pair")).alias("score"))
 
 
 def held_out_scores(docs: DataFrame, folds: int = 10) -> DataFrame:

@@ -120,6 +120,21 @@ def test_rare_words_are_counted_by_join(docs):
     assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in short.collect()} == want
 
 
+def test_scores_use_every_word_and_pair(docs, texts):
+    tokens = {i: [None, *words_of(t), None] for i, t in texts}
+    learned = [t for i, t in tokens.items() if i % 2]
+    words, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in itertools.pairwise(t))
+    total, prior = sum(words.values()) + 0.1 * (len(words) + 1), language_model.PRIOR_TOKENS
+    want = {i: sum(math.log10((pairs[a, b] + prior * (words[b] + 0.1) / total) / (words[a] + prior)) for a, b in itertools.pairwise(t))
+            for i, t in tokens.items()}
+    scored = docs.withColumn("held_out", F.col("doc_id") % 2 == 0)
+    for held in ({}, {"held_words": 300, "held_pairs": 100}):  # all counts in the model, then only the most frequent
+        got = language_model.score(scored.union(scored.where("doc_id = 1")), *language_model.fit(docs.where("doc_id % 2 = 1"), **held)).collect()
+        assert len(got) == len(texts) + 1
+        for row in got:
+            assert row.score == pytest.approx(want[row.doc_id])
+
+
 def test_language_is_predicted_on_held_out_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ei", "berg"], "cc": ["ção", "nh", "ê", "que"]}
     rng = random.Random(4)
