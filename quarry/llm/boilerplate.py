@@ -13,14 +13,17 @@ def _line_hashes(text: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 10) -> DataFrame:
     """Per site, the hashes of lines on more than ``ratio`` of its pages and on ``least_pages`` at least.
 
-    A page counts once for a line however often it repeats it. A site has at most (lines per page) / ``ratio`` such
-    lines, so its list is bounded. NULL is a site of its own; blank lines never count.
+    Pages with the same lines are copies and count as one, and a page counts once for a line however often it repeats
+    it. A site has at most (lines per page) / ``ratio`` such lines, so its list is bounded. NULL is a site of its own;
+    blank lines and NULL texts never count.
     """
     site_key = F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site")
     blank = F.xxhash64(F.lit(""))
-    pages = docs.groupBy(site_key).agg(F.count("*").alias("pages"))
-    lines = (docs.where("text is not null").select(site_key, F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
-             .where(F.col("line") != blank).groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages))
+    texts = (docs.where("text is not null").select(site_key, _line_hashes(F.col("text")).alias("lines"))
+             .withColumn("page", F.xxhash64("lines")).withColumn("lines", F.array_distinct("lines")).dropDuplicates(["site", "page"]))
+    pages = texts.groupBy("site").agg(F.count("*").alias("pages"))
+    lines = (texts.select("site", F.explode("lines").alias("line")).where(F.col("line") != blank)
+             .groupBy("site", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages))
     return (lines.join(pages, "site").where(F.col("holding") > F.col("pages") * ratio)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
@@ -28,12 +31,14 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01
 def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 10) -> DataFrame:
     """All documents with their boilerplate lines taken out of ``text``; every column and row stays.
 
-    A NULL text stays NULL, and a text of boilerplate alone becomes empty. Lines are compared without the
-    spaces around them; those that stay are unchanged.
+    A NULL text stays NULL. A text that is one boilerplate line becomes empty; one of several lines that would all go
+    stays whole, as it may be a document that others quote in full. Lines are compared without the spaces around
+    them; those that stay are unchanged.
     """
     lines = boilerplate_lines(docs, site, ratio, least_pages).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     joined = docs.join(lines, F.coalesce(F.col(site).cast("string"), F.lit("")) == F.col("_site"), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(F.trim(line)))), "\n")
-    touched = F.arrays_overlap(_line_hashes(F.col("text")), F.col("_lines"))
+    own = F.array_remove(F.array_distinct(_line_hashes(F.col("text"))), F.xxhash64(F.lit("")))
+    touched = F.arrays_overlap(own, F.col("_lines")) & ((F.size(own) == 1) | (F.size(F.array_except(own, F.col("_lines"))) > 0))
     text = F.when(touched, kept).otherwise(F.col("text")).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])

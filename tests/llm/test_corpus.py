@@ -236,6 +236,15 @@ def test_boilerplate_lines_leave_by_site(spark):
     assert (got[200], got[201], got[202]) == (None, "", "")
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    article = "first line\nsecond line\nthird line"
+    rows = [(i, article, "a") for i in range(40)] + [(100 + i, f"Menu\nbody {i}", "a") for i in range(60)]
+    rows += [(200 + i, f"{article}\nanswer {i}", "b") for i in range(40)] + [(300, article, "b")]  # quoted in full by others
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {got[i] for i in range(40)} == {article} and got[300] == article
+    assert got[100] == "body 0" and got[200] == "answer 0"
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h2>Site</h2></header>
 <div id="cookie-notice">We use cookies</div><nav><ul><li>Home<li>About</ul></nav>
 <div class="content-%d"><h1>Tom &amp; Ann</h1><p>First <b>bo</b>ld&nbsp;text<p>Second 1 < 2 <script>var t="</div>";</script><div class="ad">Buy!</div>
