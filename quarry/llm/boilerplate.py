@@ -10,7 +10,7 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 10) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 4) -> DataFrame:
     """Per site, the hashes of lines on more than ``ratio`` of its pages and on ``least_pages`` at least.
 
     Pages with the same lines are copies and count as one, and a page counts once for a line however often it repeats
@@ -28,7 +28,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 4) -> DataFrame:
     """All documents with their boilerplate lines taken out of ``text``; every column and row stays.
 
     A NULL text stays NULL. A text that is one boilerplate line becomes empty; one of several lines that would all go

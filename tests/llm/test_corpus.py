@@ -245,6 +245,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got[100] == "body 0" and got[200] == "answer 0"
 
 
+def test_small_sites_lose_their_menu(spark):
+    rows = [(100 * n + i, f"Menu\nbody {i}", f"site of {n}") for n in (4, 9, 50) for i in range(n)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.text == f"body {r.doc_id % 100}" for r in got)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h2>Site</h2></header>
 <div id="cookie-notice">We use cookies</div><nav><ul><li>Home<li>About</ul></nav>
 <div class="content-%d"><h1>Tom &amp; Ann</h1><p>First <b>bo</b>ld&nbsp;text<p>Second 1 < 2 <script>var t="</div>";</script><div class="ad">Buy!</div>
