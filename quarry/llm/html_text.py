@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from quarry.llm.tokens import slices
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+WORD = re.compile(r"\w")
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center", "blockquote"}
 ARTICLES = {"main", "article"}
 ARTICLE_SHARE, OTHER_SHARE = 0.4, 0.7
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -49,16 +51,19 @@ def _attributes(text: str) -> tuple[str, bool]:
     return re.sub(r"\d+", "#", named[0]) if named else "", dropped
 
 
-def page_text(page: str) -> list[tuple[str, str]]:
-    """The page's text outside dropped elements, as (container path, piece) in page order; blocks are set apart by white space."""
-    pieces: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of the innermost container, dropped
+def page_text(page: str) -> list[tuple[str, str, bool]]:
+    """The page's text outside dropped elements, as (container path, piece, whether it is a link) in page order.
+
+    Blocks are set apart by white space. A heading is no link even if it leads somewhere.
+    """
+    pieces: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path of the innermost container, dropped, link
     at = 0
     while at < len(page):
         token = TOKEN.search(page, at)
         end = token.start() if token else len(page)
         if end > at and not stack[-1][2]:
-            pieces.append((stack[-1][1], page[at:end]))
+            pieces.append((stack[-1][1], page[at:end], stack[-1][3]))
         if not token:
             break
         at = token.end()
@@ -67,7 +72,7 @@ def page_text(page: str) -> list[tuple[str, str]]:
             continue
         tag = tag.lower()
         if tag not in INLINE and not stack[-1][2]:
-            pieces.append((stack[-1][1], " "))
+            pieces.append((stack[-1][1], " ", False))
         if closing:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:
@@ -86,14 +91,15 @@ def page_text(page: str) -> list[tuple[str, str]]:
             _end_open(stack, "p", CONTAINERS | {"li", "th", "dd"})
         if tag in SIBLINGS:
             _end_open(stack, tag, SIBLINGS[tag])
-        _, path, dropped = stack[-1]
+        _, path, dropped, link = stack[-1]
         if not dropped:
             name, marked = _attributes(rest) if rest and not rest.isspace() else ("", False)
             inside = any(x[0] in ARTICLES for x in stack)
             dropped = tag in DROPPED or tag == "header" and not inside or marked and tag not in ("html", "body")
             if tag in CONTAINERS:
                 path = f"{path}>{tag}.{name}" if name else f"{path}>{tag}"
-        stack.append((tag, path, dropped))
+        link = tag not in HEADINGS and (link or tag == "a" and HEADINGS.isdisjoint(x[0] for x in stack))
+        stack.append((tag, path, dropped, link))
     return pieces
 
 
@@ -106,32 +112,47 @@ def _end_open(stack: list, tag: str, limits: set[str]) -> None:
             return
 
 
-def best_container(pieces: list[tuple[str, str]]) -> str:
-    """The path of the container that holds most of the text.
+def best_container(pieces: list[tuple[str, str, bool]]) -> str:
+    """The path of the container that holds the article.
 
-    It is the first article on the way down that has ARTICLE_SHARE of what is around it, or else the smallest
-    container that has OTHER_SHARE.
+    It is the first article on the way down that has ARTICLE_SHARE of what is around it; the way leads through
+    containers that have OTHER_SHARE. Without one, it is the smallest of these containers that leaves only links outside.
     """
     held: Counter[str] = Counter()
-    for path, piece in pieces:
+    prose: Counter[str] = Counter()
+    for path, piece, link in pieces:
         if size := len(piece.strip()):
             steps = path.split(">")
             for k in range(1, len(steps) + 1):
-                held[">".join(steps[:k])] += size
+                held[outer := ">".join(steps[:k])] += size
+                if not link and WORD.search(piece):
+                    prose[outer] += size
     tag = lambda path: path.rpartition(">")[2].partition(".")[0]
-    best = ""
+    best = whole = ""
     while tag(best) not in ARTICLES:
         size, inner = max(((n, p) for p, n in held.items() if p.rpartition(">")[0] == best and p != best), default=(0, ""))
         if not size or size < (ARTICLE_SHARE if tag(inner) in ARTICLES else OTHER_SHARE) * held[best]:
-            break
+            return whole
         best = inner
+        if prose[best] == prose[""] > 0:
+            whole = best
     return best
 
 
-def text_within(pieces: list[tuple[str, str]], path: str) -> str:
+def article_text(page: str, path: str | None) -> str:
+    """Text of the page at ``path``, or at its own best container if it has nothing there or has more of the article around it."""
+    pieces = page_text(page)
+    own = best_container(pieces)
+    marked = path and path.rpartition(">")[2].partition(".")[0] in ARTICLES
+    if not path or not marked and path.startswith(own + ">"):
+        path = own
+    return text_within(pieces, path) or text_within(pieces, own)
+
+
+def text_within(pieces: list[tuple[str, str, bool]], path: str) -> str:
     """Text of all containers at ``path``, character references decoded and white space made single spaces."""
     inner = path + ">"
-    return " ".join(html.unescape("".join(piece if p == path or p.startswith(inner) else " " for p, piece in pieces)).split())
+    return " ".join(html.unescape("".join(piece if p == path or p.startswith(inner) else " " for p, piece, _ in pieces)).split())
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +163,8 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts = []
-        for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True):
-            pieces = page_text(page or "")
-            texts.append((path and text_within(pieces, path)) or text_within(pieces, best_container(pieces)))
+        texts = [article_text(page or "", path)
+                 for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
@@ -154,7 +173,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     The text is the article without menus, page headers, footers, sidebars, notices, adverts, forms, scripts and
-    readers' comments. A page without the path its host voted for uses its own best container. A NULL or empty
+    readers' comments. A page without the path its host voted for, or with more of the article around it, uses its own best container. A NULL or empty
     html gives an empty text; pages without a host vote together.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1)).alias("host")

@@ -268,6 +268,17 @@ def test_main_text_of_pages(spark):
     assert (got[11], got[12], got[13]) == ("", "", "plain text")
 
 
+def test_text_beside_the_largest_container_stays(spark):
+    story = "<div class='body'>" + "<p>A long story.</p>" * 20 + "</div>"
+    whole, links = "<body><h1>Title</h1><p>What it is about, in a few more words.</p>%s</body>" % story, "<div><a href='/1'>One</a> | <a href='/2'>Two</a></div>"
+    pages = [(i, "http://a.example", whole) for i in range(3)] + [(10 + i, "http://b.example", f"<body>{links}{story}</body>") for i in range(3)]
+    pages += [(20, "http://b.example", whole)]  # its host's other pages have the article in the inner container
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    body = " ".join(["A long story."] * 20)
+    assert {got[i] for i in (0, 1, 2, 20)} == {"Title What it is about, in a few more words. " + body}
+    assert {got[i] for i in (10, 11, 12)} == {body}
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
