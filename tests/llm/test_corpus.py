@@ -279,6 +279,12 @@ def test_text_beside_the_largest_container_stays(spark):
     assert {got[i] for i in (10, 11, 12)} == {body}
 
 
+def test_only_the_hidden_attribute_hides():
+    page = """<article><div style="overflow:hidden">One</div><p>Two <a title='a hidden lake' href=/hidden-lake>three</a></p>
+        <p hidden>no</p><p class="x"hidden>no</p><p aria-hidden="true">no</p><p data-class="menu">four</p></article>"""
+    assert html_text.article_text(page, None) == "One Two three four"
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
