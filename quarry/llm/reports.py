@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (boilerplate, decontaminate, fingerprints, html_text, language_id, language_model, mixing,
-                        near_copies, quality, warc)
+from quarry.llm import (boilerplate, clusters, decontaminate, fingerprints, html_text, language_id, language_model, mixing,
+                        near_copies, phrases, quality, toxicity, warc)
 from quarry.session import fresh_dir
 from quarry.sources.files import list_files
 from quarry.sources.tables import read_table
@@ -70,3 +70,19 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each text is toxic, learned from four fifths of the labels, and its toxic passages."""
+    found = toxicity.held_out_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, with its distance to the centroid."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
