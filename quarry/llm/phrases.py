@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bloom import BloomFilter, build_filter
-from quarry.llm.tokens import mix, slices, span_hashes, text_buffer, word_hashes
+from quarry.llm.tokens import mix, slices, span_hashes, text_buffer, word_hashes, word_spans
 from quarry.session import shared_dir
 
 ONE = 1_000_000  # the score of words that never stand apart
@@ -43,15 +43,8 @@ class Words:
         self.counts = np.diff(ends)
         self.doc = np.repeat(np.arange(batch.num_rows), self.counts)
         names, bounds = text_buffer(batch.column("lang"))
-        self.words = mix(words + span_hashes(names, bounds[:-1], bounds[1:])[self.doc]) if len(words) else words
-
-        inside = ~BETWEEN_WORDS[self.data]
-        begins, last = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        borders = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(self.data))]
-        begins[borders], last[borders - 1] = inside[borders], inside[borders - 1]
-        self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(last) + 1
+        self.words = mix(words + mix(span_hashes(names, bounds[:-1], bounds[1:]))[self.doc]) if len(words) else words
+        self.starts, self.ends = word_spans(self.data, offsets, BETWEEN_WORDS)
         self.piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[self.data]), self.starts) + self.doc
 
     def runs(self, size: int) -> np.ndarray:

@@ -104,6 +104,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word, in the order of ``word_hashes``."""
+    inside = ~separators[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    borders = offsets[(offsets > 0) & (offsets < len(data))]
+    first[borders], last[borders - 1] = inside[borders], inside[borders - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words per document, repeats included, and their offsets.
 

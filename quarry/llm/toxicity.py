@@ -1,7 +1,7 @@
 """Toxicity: every passage whose words lean to toxic texts more than chance allows.
 
-Each word weighs as much as its log odds between toxic and clean texts, under a Dirichlet prior, exceed their own
-uncertainty. All words pay a small toll, so a passage scores only where such words stand close together. One linear
+Each word weighs as much as its log odds between toxic and clean texts, under a Dirichlet prior, if they are certain. A word without a weight has that of its longest beginning with one, which covers inflected and compound
+forms. All words pay a small toll, so a passage scores only where such words stand close together. One linear
 scan finds all maximal passages. What a text scores by chance grows with its length and follows an extreme-value
 distribution, which is fitted to clean texts and turns passages into one probability per text.
 """
@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sampling import sample_texts
-from quarry.llm.tokens import NOT_ALPHANUMERIC, slices, text_buffer, word_hashes
+from quarry.llm.tokens import NOT_ALPHANUMERIC, mix, slices, text_buffer, word_hashes, word_spans
 
-PRIOR = 0.5  # added to every word's count in both kinds of text
-CERTAINTY = 2.5  # how many standard errors are taken off a word's log odds
+PRIOR = 0.5  # texts added to every word's count in both kinds
+CERTAINTY = 3.0  # standard errors that a word's log odds must reach to count; one of them is taken off
 TOLL = 0.05  # taken off the weight of every word
+CLEAR = 8.0  # beyond this, more evidence changes nothing, so that a few wrong labels don't bend the calibration
+BEGINNINGS = (8, 7, 6, 5, 4)  # bytes of a word that count as a form of their own
+
+_LOWER = np.array([ord(chr(i).lower()) if i < 128 else i for i in range(256)], np.uint64)
 
 
 def maximal_passages(gains: np.ndarray, before: np.ndarray) -> list[tuple[int, int, float]]:
@@ -48,6 +52,25 @@ def maximal_passages(gains: np.ndarray, before: np.ndarray) -> list[tuple[int, i
     return [(a, b, h - s) for a, b, s, h in zip(first, last, low, high, strict=True)]
 
 
+def word_forms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word of a text column and of its beginnings, one row per form (0: the word is no longer than that).
+
+    The second array has the offsets of the texts' words.
+    """
+    data, offsets = text_buffer(column)
+    words, ends = word_hashes(data, offsets, NOT_ALPHANUMERIC)
+    first, end = word_spans(data, offsets, NOT_ALPHANUMERIC)
+    forms = np.zeros((1 + len(BEGINNINGS), len(words)), np.uint64)
+    forms[0] = words
+    for k, size in enumerate(BEGINNINGS, 1):
+        longer = np.flatnonzero(end - first > size)
+        code = np.full(len(longer), size, np.uint64)
+        for j in range(size):
+            code = code * np.uint64(0x100000001B3) + _LOWER[data[first[longer] + j]]
+        forms[k, longer] = mix(code)
+    return forms, ends
+
+
 @dataclass
 class ToxicityModel:
     """Weighted words by ascending hash, and the calibration of passage scores."""
@@ -61,11 +84,13 @@ class ToxicityModel:
 
     def passages(self, column: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """Number of words of each text, and its maximal passages as (first word, end, score)."""
-        words, offsets = word_hashes(*text_buffer(column), NOT_ALPHANUMERIC)
-        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        score = np.full(len(words), -TOLL)
-        if len(self.words):
-            score += np.where(self.words[at] == words, self.weights[at], 0)
+        forms, offsets = word_forms(column)
+        weight = np.zeros(forms.shape[1])
+        for form in forms if len(self.words) else ():
+            open_ = np.flatnonzero((weight == 0) & (form != 0))
+            at = np.minimum(np.searchsorted(self.words, form[open_]), len(self.words) - 1)
+            weight[open_] = np.where(self.words[at] == form[open_], self.weights[at], 0)
+        score = weight - TOLL
         running = np.concatenate([[0], np.cumsum(score)])
         gains = np.flatnonzero(score > 0)
         cuts = np.searchsorted(gains, offsets)
@@ -81,7 +106,11 @@ class ToxicityModel:
         return np.array([n for n, _ in found], np.float64), np.array(joint, np.float64), [spans for _, spans in found]
 
     def probability(self, n: np.ndarray, joint: np.ndarray) -> np.ndarray:
-        return _logistic(self.slope * (joint - np.log1p(self.chance * n)) + self.base)
+        return _logistic(self.slope * self.surprise(n, joint) + self.base)
+
+    def surprise(self, n: np.ndarray, joint: np.ndarray) -> np.ndarray:
+        """How far passages go beyond chance for a text of that length, as a log, up to CLEAR."""
+        return np.minimum(joint - np.log1p(self.chance * n), CLEAR)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -99,11 +128,15 @@ def _decay(weights: np.ndarray, share: np.ndarray) -> float:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each word in toxic and clean texts (``text``, ``label``)."""
+    """How many toxic and clean texts (``text``, ``label``) hold each word and beginning."""
     for batch in slices(batches, "text"):
-        words, offsets = word_hashes(*text_buffer(batch.column("text")), NOT_ALPHANUMERIC)
-        toxic = np.repeat(batch.column("label").to_numpy(zero_copy_only=False) == 1, np.diff(offsets))
-        word, back = np.unique(words, return_inverse=True)
+        forms, offsets = word_forms(batch.column("text"))
+        text = np.tile(np.repeat(np.arange(batch.num_rows), np.diff(offsets)), len(forms))
+        forms = forms.ravel()
+        _, first = np.unique(mix(forms + text.astype(np.uint64)), return_index=True)
+        first = first[forms[first] != 0]
+        toxic = batch.column("label").to_numpy(zero_copy_only=False)[text[first]] == 1
+        word, back = np.unique(forms[first], return_inverse=True)
         counts = [np.bincount(back[kind], minlength=len(word)) for kind in (toxic, ~toxic)]
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), *map(pa.array, counts)], ["word", "toxic", "clean"])
 
@@ -126,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Toxici
     odds = lambda kind, n: F.log((F.col(kind) + PRIOR) / (n + PRIOR * distinct - F.col(kind) - PRIOR))
     ratio = odds("toxic", n_toxic) - odds("clean", n_clean)
     error = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("clean") + PRIOR))
-    weight = F.signum(ratio) * F.greatest(F.abs(ratio) - CERTAINTY * error, F.lit(0.0))
+    weight = F.when(F.abs(ratio) >= CERTAINTY * error, ratio - F.signum(ratio) * error).otherwise(0.0)
     table = counts.select("word", "clean", weight.alias("weight")).where("weight <> 0").toPandas()  # at most the sample's words
     hashes = table["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -154,7 +187,7 @@ def _calibrated(model: ToxicityModel, label: np.ndarray, drawn: np.ndarray, n: n
     if not clean.any() or clean.all():
         return ToxicityModel(model.words, model.weights)
     model.chance = clean.sum() / max((n[clean] * np.exp(-joint[clean])).sum(), 1.0)
-    x = np.column_stack([joint - np.log1p(model.chance * n), np.ones(len(n))])
+    x = np.column_stack([model.surprise(n, joint), np.ones(len(n))])
     by = np.zeros(2)
     for _ in range(30):
         p = _logistic(x @ by)

@@ -10,7 +10,7 @@ import pytest
 
 from quarry.llm.phrases import mine_phrases
 
-COMMON = [f"w{i}" for i in range(12)]
+COMMON = ["en", "de", *(f"w{i}" for i in range(10))]  # two are also names of languages
 RARE = ["New York", "new York City", "é à", "tab\tbed", "of the new York", "one two three four"]
 
 
