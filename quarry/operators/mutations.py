@@ -1,8 +1,8 @@
 """Row changes (update, delete, merge) as pure DataFrame transforms.
 
 Parquet tables reject ``UPDATE``, ``DELETE`` and ``MERGE``, so each change is expressed as a
-transform of the current rows; ``quarry.plans.catalog.VersionedTable`` persists the result as a
-new table version.
+transform of the current rows; ``quarry.sources.saved.SavedTable`` saves the result as the table's
+new state.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
-"""Catalog jobs: namespaces, versioned tables with row changes, and a roster table whose
+"""Catalog jobs: namespaces, a saved lookup with row changes, and a roster table whose
 required columns and column order are enforced by this library.
 
 Parquet tables in the session catalog accept ``NOT NULL`` but do not enforce it, and place a
 column added ``AFTER`` another at the end. The roster helpers therefore record required columns
 in a table property and check them on every append, and add a column at a position by rewriting
-the table. Row changes to the zone lookup are persisted as table versions behind a view, so a
-failed write never leaves the name pointing at a half-written table.
+the table. Row changes to the zone lookup are saved in whole steps, so a failed write leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -16,49 +16,12 @@ from pyspark.sql import functions as F
 from quarry.operators.mutations import delete_rows, latest_per_key, merge_upsert, update_rows
 from quarry.session import unique_name
 from quarry.sources import read_table
+from quarry.sources.saved import SavedTable
 
 REQUIRED_PROPERTY = "quarry.required_columns"
 
 
-# --------------------------------------------------------------------------- versioned tables
-
-class VersionedTable:
-    """A table name that always reads the latest committed version.
-
-    Each version is its own managed parquet table ``<name>__v<n>``; ``<name>`` is a view over the
-    current one. ``commit`` writes the next version completely, then repoints the view, then
-    drops the version before the previous one. One writer at a time; readers always see a whole
-    version. Every commit rewrites the table, which suits lookups and dimension tables.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, version: int):
-        self.spark, self.name, self.version = spark, name, version
-
-    def _version_table(self, v: int) -> str:
-        return f"{self.name}__v{v}"
-
-    @classmethod
-    def create(cls, spark: SparkSession, name: str, df: DataFrame) -> "VersionedTable":
-        table = cls(spark, name, 0)
-        table.commit(df)
-        return table
-
-    @property
-    def current(self) -> str:
-        return self._version_table(self.version)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def commit(self, df: DataFrame) -> "VersionedTable":
-        nxt = self.version + 1
-        df.write.format("parquet").mode("errorifexists").saveAsTable(self._version_table(nxt))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {self._version_table(nxt)}")
-        if self.version > 1:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._version_table(self.version - 1)}")
-        self.version = nxt
-        return self
-
+# --------------------------------------------------------------------------- zone lookup
 
 def clone_empty(spark: SparkSession, source_table: str, name: str) -> str:
     """A new table with the schema of ``source_table`` and no rows (the filter folds to an empty
@@ -70,20 +33,21 @@ def clone_empty(spark: SparkSession, source_table: str, name: str) -> str:
 def zone_lookup_upsert(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Apply a change batch to a saved copy of the zone lookup, persisting each step:
     relabel unknown zones, delete id 265, then upsert the latest change per id."""
-    name = name or unique_name("tzl")
-    zones = read_table(spark, data_dir, "zones").select("LocationID", "Borough", "Zone", "service_zone")
-    table = VersionedTable.create(spark, name, zones)
+    table = SavedTable(spark, name or unique_name("zone_lookup"))
+    table.replace(read_table(spark, data_dir, "zones").select("LocationID", "Borough", "Zone", "service_zone"))
 
     # Stage the change batch in a table cloned empty from the lookup, plus its change time.
-    staging = clone_empty(spark, table.current, unique_name("taxi_zone_update"))
+    lookup = unique_name("zone_lookup_now")
+    table.read().createOrReplaceTempView(lookup)
+    staging = clone_empty(spark, lookup, unique_name("zone_changes"))
     spark.sql(f"ALTER TABLE {staging} ADD COLUMNS (change_ts timestamp_ntz)")
     updates = read_table(spark, data_dir, "zone_updates")
     updates.select("LocationID", "Borough", "Zone", "service_zone", "change_ts").write.insertInto(staging)
 
-    table.commit(update_rows(table.read(), F.col("Borough") == "Unknown", {"Zone": F.lit("Unknown")}))
-    table.commit(delete_rows(table.read(), F.col("LocationID") == 265))
+    table.replace(update_rows(table.read(), F.col("Borough") == "Unknown", {"Zone": F.lit("Unknown")}))
+    table.replace(delete_rows(table.read(), F.col("LocationID") == 265))
     changes = latest_per_key(spark.table(staging).dropDuplicates(), "LocationID", "change_ts").drop("change_ts")
-    table.commit(merge_upsert(table.read(), changes, "LocationID"))
+    table.replace(merge_upsert(table.read(), changes, "LocationID"))
     return table.read()
 
 
@@ -227,13 +191,16 @@ select count(*) filter (where cast(start_date as date) < current_date) as starte
 # --------------------------------------------------------------------------- namespaces
 
 def namespace_bare_read(spark: SparkSession, data_dir: str, namespace: str = "tripdata") -> DataFrame:
-    """Save the zone lookup in a namespace (created if absent), make it current, read the lookup by its
-    bare name, and restore the previous current namespace afterwards. Every call saves the given rows as a
-    new table and points the name ``zones`` at it."""
+    """Save the zone lookup as the table ``zones`` of a namespace (both created if absent), make the namespace
+    current, read the lookup by its bare name, and restore the previous current namespace afterwards. A table
+    ``zones`` that is there already keeps its place and gets the given rows instead of its own."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    saved = f"{namespace}.{unique_name('zones')}"
-    read_table(spark, data_dir, "zones").write.format("parquet").saveAsTable(saved)
-    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.zones AS SELECT * FROM {saved}")
+    zones, saved = read_table(spark, data_dir, "zones"), f"{namespace}.zones"
+    if spark.catalog.tableExists(saved):
+        zones.write.insertInto(saved, overwrite=True)
+    else:  # a folder of its own, as the usual one may hold files of a catalog that is gone
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{unique_name('zones')}"
+        zones.write.format("parquet").option("path", folder).saveAsTable(saved)
     previous = spark.catalog.currentDatabase()
     try:
         spark.catalog.setCurrentDatabase(namespace)

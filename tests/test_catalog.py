@@ -44,15 +44,6 @@ def test_duplicate_source_keys_fail(spark):
         merge_upsert(target, source, "k").collect()
 
 
-def test_failed_commit_keeps_previous_version(spark):
-    name = unique_name("versioned")
-    table = catalog.VersionedTable.create(spark, name, spark.range(5))
-    bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
-    with pytest.raises(Exception):
-        table.commit(bad)
-    assert sorted(r[0] for r in spark.table(name).collect()) == [0, 1, 2, 3, 4]
-
-
 def test_roster_load_and_describe(spark, data_dir):
     name = unique_name("roster")
     assert_same(catalog.driver_roster_load(spark, data_dir, name), data_dir, catalog.DRIVER_ROSTER_LOAD_SQL)
@@ -98,6 +89,12 @@ def test_namespace_reads_the_rows_of_each_call(spark, sf01, tmp_folder):
     assert catalog.namespace_bare_read(spark, tmp_folder, "tripdata_twice").first()["zone_rows"] == 3
 
 
+def test_namespace_takes_over_a_table_of_that_name(spark, sf01):
+    spark.sql("CREATE DATABASE IF NOT EXISTS tripdata_old")
+    spark.read.parquet(f"{sf01}/zones.parquet").limit(2).write.saveAsTable("tripdata_old.zones")
+    assert catalog.namespace_bare_read(spark, sf01, "tripdata_old").first()["zone_rows"] == 265
+
+
 def test_started_before_today(spark, data_dir):
     assert_same(catalog.drivers_started_before_today(spark, data_dir), data_dir,
                 catalog.DRIVERS_STARTED_BEFORE_TODAY_SQL)
