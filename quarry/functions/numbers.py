@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +15,16 @@ def _col(c) -> Column:
 
 def lenient_double(c) -> Column:
     """Text read as a number: surrounding white space of any kind ignored, all else ('NA', '', '-',
-    'NaN', 'Infinity', '12d') becomes NULL instead of raising. '12.0' reads as 12 and ' 7' as 7."""
-    text = F.regexp_replace(_col(c).cast("string"), r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
+    'NaN', 'Infinity', '12d') becomes NULL instead of raising. '12.0' reads as 12 and ' 7' as 7.
+
+    Most cells are plain numbers, which a cast reads at once. Only what the cast refuses, or might have
+    read too freely ('12d', '0x1p3', 'Infinity'), is checked with regular expressions."""
+    raw = _col(c).cast("string")
+    number = raw.try_cast("double")
+    letters = reduce(or_, (raw.contains(x) for x in "dDfFxX"))
+    text = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
+    checked = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
+    return F.when((F.abs(number) < float("inf")) & ~letters, number).when(~raw.isin("NA", ""), checked)
 
 
 # Decimal type used for exact sums: 28 integer digits, 10 decimals.

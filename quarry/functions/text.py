@@ -18,6 +18,11 @@ def strip_all_space(c) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def same_name(c) -> Column:
+    """A form in which names agree that differ only in case and white space (of any kind, at the ends or repeated)."""
+    return F.lower(F.regexp_replace(strip_all_space(c), r"(?U)\s+", " "))
+
+
 def capitalize_first(c) -> Column:
     """Upper-case the first character and lower-case all the others (not every word)."""
     col = _col(c)

@@ -9,13 +9,15 @@ concentrate the work on one executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import tidy_text
+from quarry.functions import same_name, tidy_text
 from quarry.operators.baskets import (association_rules, build_baskets, fit_fpgrowth, frequent_itemsets,
                                       recommendations)
+from quarry.session import unique_name
 from quarry.sources import read_table
+from quarry.sources.saved import SavedTable
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,45 @@ select product_id, product_name, upper(substr(s, 1, 1)) || lower(substr(s, 2)) a
 """
 
 
+def product_sales_ranking(spark: SparkSession, data_dir: str, refused: str | None = None) -> DataFrame:
+    """Products merged by name (case and white space aside) and ranked by the carts that hold any of their ids.
+
+    Ties share a rank. Cart lines without a listed product are saved as the table ``refused``. A cart counts once
+    for a merged product: its lines are first reduced to pairs of cart and product, so a product that most carts hold is
+    spread over the carts' tasks. Ranks come from the distinct numbers of carts, which are far fewer than products.
+    """
+    products = read_table(spark, data_dir, "products")
+    named = F.struct(same_name("product_name").alias("name"), F.when(F.col("product_name").isNull(), F.col("product_id")).alias("id"))
+    merged = products.groupBy(named.alias("key")).agg(
+        F.min("product_id").alias("product_id"), F.min_by("product_name", "product_id").alias("product_name"),
+        F.sort_array(F.collect_set("product_id")).alias("ids"))
+    member = merged.select("product_id", F.explode("ids").alias("listed"))
+    lines = read_table(spark, data_dir, "cart_lines").select("cart_id", F.col("product_id").alias("line_id"))
+    listed = F.col("line_id") == F.col("listed")
+    SavedTable(spark, refused or unique_name("unlisted_cart_lines")).append_missing(
+        lines.join(member, listed, "left_anti").withColumnRenamed("line_id", "product_id"))
+
+    held = lines.join(member, listed).select("cart_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("carts"))
+    counted = merged.join(held, "product_id", "left").select(
+        "product_id", "product_name", "ids", F.coalesce("carts", F.lit(0)).cast("long").alias("carts"))
+    more = Window.orderBy(F.desc("carts")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counted.groupBy("carts").agg(F.count(F.lit(1)).alias("n")).select(
+        "carts", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).cast("int").alias("sales_rank"))
+    return counted.join(ranks, "carts").select("product_id", "product_name", "ids", "carts", "sales_rank")
+
+
+PRODUCT_SALES_RANKING_SQL = r"""
+with p as (select *, coalesce(lower(regexp_replace(regexp_replace(product_name, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g'),
+                                                    '[\s\p{Z}\x{0B}\x{85}]+', ' ', 'g')), 'no name ' || chr(0) || product_id) as key from products),
+m as (select key, min(product_id) as product_id, arg_min(coalesce(product_name, chr(0)), product_id) as name,
+             list_sort(list(distinct product_id)) as ids from p group by key),
+c as (select key, count(distinct cart_id) as carts from p join cart_lines using (product_id) group by key)
+select product_id, nullif(name, chr(0)) as product_name, ids, coalesce(carts, 0) as carts,
+       cast(rank() over (order by coalesce(carts, 0) desc) as integer) as sales_rank
+from m left join c using (key)
+"""
+
+
 def _basket_mining_sql(min_support: float, min_confidence: float, select: str) -> str:
     """DuckDB statement of the basket-mining results: every subset of a basket built only from
     frequent items (any frequent set consists of frequent items), counted over the baskets;
