@@ -1,11 +1,26 @@
-"""Market-basket mining with MLlib's parallel FP-growth."""
+"""Market-basket mining with DataFrame operations: frequent item sets, rules and recommendations.
+
+Sets are counted level by level, and every count is summed inside the tasks before it is shuffled, so an item that most
+baskets hold weighs no more than a rare one. No basket, set or rule passes through the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shared_dir
+
+BROADCAST_ROWS = 100_000
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is small; Spark joins a larger one by shuffle and splits its hot keys."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def build_baskets(lines: DataFrame, catalog: DataFrame, basket_col: str, item_id_col: str,
                   item_name_col: str, out_col: str = "products") -> DataFrame:
@@ -20,28 +35,58 @@ def build_baskets(lines: DataFrame, catalog: DataFrame, basket_col: str, item_id
     return joined.groupBy(basket_col).agg(F.array_sort(F.collect_set(item_name_col)).alias(out_col))
 
 
-def fit_fpgrowth(baskets: DataFrame, items_col: str, min_support: float, min_confidence: float) -> FPGrowthModel:
-    """Fit FP-growth. Thresholds are inclusive; items must be unique within a basket (sets are)."""
-    return FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float) -> DataFrame:
+    """Item sets (``items``, sorted) that at least ``min_support`` of the baskets hold, with their count ``freq``.
 
+    Each level extends the sets found in a basket by one later item of it. Only extensions of frequent sets by frequent
+    items are counted, as no other set can be frequent. Items must be unique within a basket (sets are).
+    """
+    shared_dir(baskets.sparkSession)
+    kind = baskets.schema[items_col].dataType
+    grown = baskets.select(F.array().cast(kind).alias("items"), F.array_sort(items_col).alias("rest")).persist(StorageLevel.MEMORY_AND_DISK)
+    held, found, single = grown, [], None
+    least = max(1, math.ceil(min_support * held.count()))
+    while True:
+        longer = held.select("items", "rest", F.posexplode("rest").alias("at", "item"))
+        if single is not None:
+            longer = longer.join(single, "item", "left_semi")
+        longer = longer.select(F.array_append("items", F.col("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"))
+        level = longer.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least).checkpoint()
+        found.append(level)
+        if level.isEmpty():
+            break
+        single = _sized(level.select(F.col("items")[0].alias("item"))) if single is None else single
+        held = longer.join(_sized(level.select("items")), "items", "left_semi")
+    grown.unpersist()
+    out = found[0]
+    for level in found[1:]:
+        out = out.union(level)
+    return out
 
-def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
-    """Item sets with their basket counts, items sorted by code point."""
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
+def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
+    """Rules "baskets with ``antecedent`` also hold ``consequent``" (one item) that reach ``min_confidence``.
 
-def association_rules(model: FPGrowthModel) -> DataFrame:
-    """Rules with sorted antecedents, one-item consequents, confidence, lift and support."""
-    return model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), "consequent",
-                                         "confidence", "lift", "support")
+    ``itemsets`` must hold all frequent sets, as every part of a frequent set is one; ``baskets`` is the number of baskets.
+    """
+    whole = itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item"))
+    split = whole.select(F.array_remove("items", F.col("item")).alias("antecedent"), F.array("item").alias("consequent"), "freq")
+    part = lambda name, freq: itemsets.select(F.col("items").alias(name), F.col("freq").alias(freq))
+    rules = split.join(part("antecedent", "_left"), "antecedent").join(part("consequent", "_right"), "consequent")
+    confidence = F.col("freq") / F.col("_left")
+    return rules.where(confidence >= min_confidence).select(
+        "antecedent", "consequent", confidence.alias("confidence"),
+        (confidence / (F.col("_right") / F.lit(baskets))).alias("lift"), (F.col("freq") / F.lit(baskets)).alias("support"))
 
 
-def recommendations(model: FPGrowthModel, baskets: DataFrame, key: str, items_col: str) -> DataFrame:
+def recommendations(rules: DataFrame, baskets: DataFrame, key: str, items_col: str) -> DataFrame:
     """Per basket, the consequents of every rule whose antecedent it holds, minus what it holds.
 
-    The model ships its rules to the executors; their number is bounded by the support and
-    confidence thresholds, not by the number of baskets.
+    Rules are looked up by the first item of their antecedent, then checked against the whole basket. ``key`` is unique.
     """
-    scored = model.transform(baskets)
-    pred = F.coalesce(F.array_sort(F.array_distinct("prediction")), F.array().cast("array<string>"))
-    return scored.select(key, items_col, pred.alias("prediction"))
+    by_item = rules.select(F.col("antecedent")[0].alias("_item"), "antecedent", F.col("consequent")[0].alias("_new"))
+    items = baskets.select(key, items_col, F.explode_outer(items_col).alias("_item"))
+    applies = (F.size(F.array_except("antecedent", items_col)) == 0) & ~F.array_contains(items_col, F.col("_new"))
+    hits = F.array_sort(F.collect_set(F.when(applies, F.col("_new"))))
+    return (items.join(by_item, "_item", "left").groupBy(key)
+            .agg(F.first(items_col).alias(items_col), hits.alias("prediction")))

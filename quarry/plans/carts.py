@@ -3,8 +3,8 @@ association rules and recommendations.
 
 Product names are items exactly as stored: case and spacing variants are different items,
 and two ids sharing a name give one item. Products 17 and 42 sit in about two thirds of all
-carts; FP-growth's conditional trees are built per item group in parallel, so hot items do not
-concentrate the work on one executor.
+carts; item sets are counted with partial sums in every task, so hot items do not concentrate the
+work on one executor.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import same_name, tidy_text
-from quarry.operators.baskets import (association_rules, build_baskets, fit_fpgrowth, frequent_itemsets,
-                                      recommendations)
+from quarry.operators.baskets import association_rules, build_baskets, frequent_itemsets, recommendations
 from quarry.session import unique_name
 from quarry.sources import read_table
 from quarry.sources.saved import SavedTable
@@ -50,29 +49,23 @@ from cart_lines l join products p on l.product_id = p.product_id where p.product
 """
 
 
-def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
-    b = baskets(spark, data_dir)
-    return b, fit_fpgrowth(b, "products", min_support, min_confidence)
-
-
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_support: float = 0.5) -> DataFrame:
     """Product sets found in at least ``min_support`` of the baskets, with their counts."""
-    _, model = _model(spark, data_dir, min_support, 0.5)
-    return frequent_itemsets(model)
+    return frequent_itemsets(baskets(spark, data_dir), "products", min_support)
 
 
 def product_association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.5,
                               min_confidence: float = 0.5) -> DataFrame:
     """Rules from the frequent sets that reach ``min_confidence``."""
-    _, model = _model(spark, data_dir, min_support, min_confidence)
-    return association_rules(model)
+    b = baskets(spark, data_dir)
+    return association_rules(frequent_itemsets(b, "products", min_support), b.count(), min_confidence)
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str, min_support: float = 0.5,
                            min_confidence: float = 0.5) -> DataFrame:
     """Per basket, the products the rules suggest that it does not hold yet."""
-    b, model = _model(spark, data_dir, min_support, min_confidence)
-    return recommendations(model, b, "cart_id", "products")
+    rules = product_association_rules(spark, data_dir, min_support, min_confidence)
+    return recommendations(rules, baskets(spark, data_dir), "cart_id", "products")
 
 
 def product_name_clean(spark: SparkSession, data_dir: str, old: str = "  ", new: str = " ") -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from quarry.operators.baskets import association_rules, fit_fpgrowth, frequent_itemsets, recommendations
+from quarry.operators.baskets import association_rules, frequent_itemsets, recommendations
 from quarry.plans import carts
 from tests.oracle import assert_same
 
@@ -42,11 +42,12 @@ def brute_force(baskets: dict, min_support: float, min_confidence: float):
 def _mine(spark, baskets: dict, min_support: float, min_confidence: float, as_text=str):
     df = spark.createDataFrame([(k, sorted(as_text(i) for i in set(v))) for k, v in baskets.items()],
                                "cart_id bigint, products array<string>")
-    model = fit_fpgrowth(df, "products", min_support, min_confidence)
-    sets = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(model).collect()}
+    found = frequent_itemsets(df, "products", min_support)
+    mined = association_rules(found, len(baskets), min_confidence)
+    sets = {tuple(r["items"]): r["freq"] for r in found.collect()}
     rules = {(tuple(r["antecedent"]), tuple(r["consequent"])): (r["confidence"], r["lift"], r["support"])
-             for r in association_rules(model).collect()}
-    recs = {r["cart_id"]: list(r["prediction"]) for r in recommendations(model, df, "cart_id", "products").collect()}
+             for r in mined.collect()}
+    recs = {r["cart_id"]: list(r["prediction"]) for r in recommendations(mined, df, "cart_id", "products").collect()}
     return sets, rules, recs
 
 
@@ -58,6 +59,12 @@ def test_small_carts(spark):
     assert recs[6] == ["6"] and recs[9] == ["5"] and recs[1] == [] and recs[7] == []
 
 
+def test_empty_baskets_and_none_at_all(spark):
+    sets, rules, recs = _mine(spark, {1: [], 2: [5], 3: []}, 0.3, 0.1)
+    assert (sets, rules, recs) == ({("5",): 1}, {}, {1: [], 2: [], 3: []})
+    assert frequent_itemsets(spark.createDataFrame([], "products array<string>"), "products", 0.5).count() == 0
+
+
 @pytest.mark.parametrize("support,confidence", [(0.5, 0.5), (0.05, 0.3)])
 def test_against_brute_force(spark, data_dir, support, confidence):
     baskets = {r["cart_id"]: list(r["products"]) for r in carts.cart_baskets(spark, data_dir).collect()}
