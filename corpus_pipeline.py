@@ -12,14 +12,14 @@ from quarry.llm.boilerplate import drop_boilerplate
 from quarry.llm.decontaminate import drop_contaminated
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_copies import keep_one_per_group
-from quarry.llm.quality import fit, keep_good, rated_texts
+from quarry.llm.quality import fit, grades_of, keep_good
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic and poor documents, as graded by a model of the labelled ones."""
-    return keep_good(docs, fit(rated_texts(docs, read_table(spark, data_dir, "labels"))))
+    return keep_good(docs, fit(docs, grades_of(read_table(spark, data_dir, "labels"))))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,15 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_small
 from quarry.session import shared_dir
 
-BROADCAST_ROWS = 100_000
-
-
-def _sized(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is small; Spark joins a larger one by shuffle and splits its hot keys."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
 
 def build_baskets(lines: DataFrame, catalog: DataFrame, basket_col: str, item_id_col: str,
                   item_name_col: str, out_col: str = "products") -> DataFrame:
@@ -55,8 +49,8 @@ def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float) ->
         found.append(level)
         if level.isEmpty():
             break
-        single = _sized(level.select(F.col("items")[0].alias("item"))) if single is None else single
-        held = longer.join(_sized(level.select("items")), "items", "left_semi")
+        single = broadcast_small(level.select(F.col("items")[0].alias("item"))) if single is None else single
+        held = longer.join(broadcast_small(level.select("items")), "items", "left_semi")
     grown.unpersist()
     out = found[0]
     for level in found[1:]:
