@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import end_to_end, sample_texts, to_driver
 from quarry.llm.tokens import NOT_ALPHANUMERIC, mix, slices, sums, text_buffer
 
 BUCKET_BITS = 15
@@ -67,25 +68,33 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 4000, sample_chars: int = 20_000, epochs: int = 6,
-        accepted_accuracy: float = 0.99, seed: int = 1) -> LanguageModel:
-    """Train on at most ``sample_rows`` labelled texts (``text``, ``lang``), drawn by a hash of the text.
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subwords of each text (``text_id``, ``text``, ``lang``) and how often it has them."""
+    for batch in slices(batches, "text"):
+        data, offsets = text_buffer(batch.column("text"))
+        found = [(bucket, skipped) for bucket, skipped in subwords(data, offsets)]
+        counted = [np.unique(np.concatenate([b[begin:end][~s[begin:end]] for b, s in found]), return_counts=True)
+                   for begin, end in zip(offsets[:-1], offsets[1:], strict=True)]
+        lists = [pa.array([x[i].astype(np.int32) for x in counted], pa.list_(pa.int32())) for i in range(2)]
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), batch.column("lang"), *lists], ["text_id", "lang", "buckets", "counts"])
 
-    Only texts of up to ``sample_chars`` characters are drawn, so the sample is at most sample_rows * sample_chars
-    characters; each is used whole. A fifth of the sample is kept from training and sets the temperature
-    and ``least``, the lowest score at which predictions are right at the rate ``accepted_accuracy``.
+
+def fit(labelled: DataFrame, sample_rows: int = 4000, epochs: int = 6, accepted_accuracy: float = 0.99, seed: int = 1) -> LanguageModel:
+    """Train on about ``sample_rows`` labelled documents (``doc_id``, ``text``, ``lang``), drawn by a hash of the id.
+
+    Each text is used whole; equal texts with one language count once. Texts become features where they lie, so what
+    reaches the driver is bounded however large the corpus is. A fifth of the sample is kept from training and sets the
+    temperature and ``least``, the lowest score at which predictions are right at the rate ``accepted_accuracy``.
     """
-    sample = (labelled.select("text", "lang").where("text is not null and lang is not null").where(F.length("text") <= sample_chars)
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(sample_rows).toPandas())
-    languages = sorted(sample["lang"].unique())
+    sample = to_driver(sample_texts(labelled, labelled, "lang", sample_rows, each=False).select("text", "text_id", "lang").mapInArrow(
+        _sample_features, "text_id long, lang string, buckets array<int>, counts array<int>"))
+    names = np.array(sample["lang"].to_pylist(), object)
+    languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((0, (1 << BUCKET_BITS) + 1), np.float32), np.zeros(0), 1.0, 1.0)
-    truth = np.searchsorted(languages, sample["lang"])
-    features = []
-    for text in sample["text"]:
-        data = np.frombuffer(text.encode(), np.uint8)
-        found = [b[~skipped] for b, skipped in subwords(data, np.array([0, len(data)]))]
-        features.append(np.unique(np.concatenate(found), return_counts=True))
+    truth = np.searchsorted(languages, names)
+    (buckets, ends), (counts, _) = end_to_end(sample["buckets"]), end_to_end(sample["counts"])
+    features = [(buckets[a:b], counts[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     random = np.random.default_rng(seed)
     embedding = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
@@ -110,7 +119,8 @@ def fit(labelled: DataFrame, sample_rows: int = 4000, sample_chars: int = 20_000
     model = LanguageModel(languages, table, bias, 1.0, 0.0)
     kept = np.flatnonzero(np.arange(len(truth)) % 5 == 4)
     if len(kept):
-        raw = np.log(model.probabilities(pa.array(sample["text"].iloc[kept])) + 1e-300)
+        mean = lambda bucket, count: (table[:, bucket] * count).sum(axis=1) / max(count.sum(), 1)
+        raw = np.array([mean(*features[i]) for i in kept]) + bias
         loss = {t: -np.log(_softmax(raw / t)[np.arange(len(kept)), truth[kept]] + 1e-12).mean() for t in 2.0 ** np.arange(-3, 4, 0.5)}
         model.temperature = min(loss, key=loss.get)
         p = _softmax(raw / model.temperature)
@@ -124,7 +134,8 @@ def fit(labelled: DataFrame, sample_rows: int = 4000, sample_chars: int = 20_000
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of each text: ``doc_id``, ``held_out``, ``lang_pred``, ``score``, ``accepted``.
 
-    A NULL text, or one without a letter, is ``und`` with score 0; so is every text if nothing was learned.
+    A NULL text, or one without a letter, is ``und`` with score 0; so is every text if nothing was learned. Of languages
+    with the same score, the first in the alphabet is taken.
     ``accepted`` is false below the score that the calibration asks for.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_small
 from quarry.session import shared_dir
 
 BISECTIONS = 20
@@ -23,7 +24,7 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
     """Source (NULL counts as one of its own), tokens (words, 1 at least) and a random place from 0 to 1 per row."""
     place = (F.xxhash64("doc_id", F.lit(11)).cast("decimal(20,0)").cast("double") / 2.0**64 + 0.5)
     return docs.select("*", F.coalesce("source", F.lit("")).alias("_source"),
-                       F.greatest(F.coalesce(F.length("text") - F.length(F.replace("text", F.lit(" "))), F.lit(0)) + 1, F.lit(1)).cast("long").alias("_tokens"),
+                       F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long").alias("_tokens"),
                        F.least(F.greatest(place, F.lit(0.0)), F.lit(1 - 1e-12)).alias("_place"))
 
 
@@ -77,9 +78,11 @@ def mix_sources(docs: DataFrame, max_repeats: float = 4.0, min_entropy: float |
     used at least once. A source to be used r times gives each document floor(r) times and once more those whose
     random place lies below a cut; the cut is set from the tokens below each of HASH_STEPS places, so that the source
     meets its token budget to within one step. A NULL source is a source of its own; an empty or NULL
-    text counts as one token. No row is moved: only sums per source are shuffled.
+    text counts as one token. Rows with the same or a NULL ``doc_id`` take the same place. Columns of an earlier mix are
+    replaced. No row is moved: only sums per source are shuffled.
     """
     shared_dir(docs.sparkSession)
+    docs = docs.drop("mix_epoch", "mix_block", "mix_order")
     rows = _with_tokens(docs)
     step = F.floor(F.col("_place") * HASH_STEPS)
     steps = rows.groupBy("_source", step.alias("step")).agg(F.sum("_tokens").alias("tokens")).checkpoint()
@@ -96,6 +99,6 @@ def mix_sources(docs: DataFrame, max_repeats: float = 4.0, min_entropy: float |
         (F.coalesce(F.max(F.when(F.col("running") <= part, F.col("step") + 1)), F.lit(0)) / HASH_STEPS).alias("_cut"))
     uses = F.col("_full") + F.when(F.col("_place") < F.col("_cut"), 1).otherwise(0)
     order = F.xxhash64("doc_id", "mix_epoch", F.lit(23))
-    return (rows.join(cuts, "_source").withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), (F.greatest(uses, F.lit(1)) - 1).cast("int"))))
+    return (rows.join(broadcast_small(cuts.checkpoint()), "_source").withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), (F.greatest(uses, F.lit(1)) - 1).cast("int"))))
             .select(*[docs[c] for c in docs.columns], "mix_epoch", F.pmod(order, F.lit(blocks)).alias("mix_block"),
                     F.xxhash64("doc_id", "mix_epoch", F.lit(29)).alias("mix_order")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import BloomFilter, build_filter
 from quarry.llm.tokens import mix, slices, span_hashes, text_buffer, word_hashes, word_spans
+from quarry.operators.joins import broadcast_small
 from quarry.session import shared_dir
 
 ONE = 1_000_000  # the score of words that never stand apart
@@ -99,16 +100,11 @@ def _score(together: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", wide[0] * wide[0] * F.lit(ONE).cast("decimal(7,0)"), wide[1] * wide[2])
 
 
-def _small(rows: DataFrame, most: int = 100_000) -> DataFrame:
-    """Mark a table of counted size for broadcast; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= most else rows
-
-
 def _bounds(pairs: DataFrame, widths: DataFrame) -> DataFrame:
     """Per language, the highest score that ``width`` pairs reach, 0 if there are fewer pairs."""
     down = Window.partitionBy("lang").orderBy(F.desc("score"))  # one row per distinct score, at most ONE + 1
     scores = pairs.groupBy("lang", "score").agg(F.count("*").alias("pairs")).withColumn("reached", F.sum("pairs").over(down))
-    return (scores.join(_small(widths), "lang").groupBy("lang", "width")
+    return (scores.join(broadcast_small(widths), "lang").groupBy("lang", "width")
             .agg(F.coalesce(F.max(F.when(F.col("reached") >= F.col("width"), F.col("score"))), F.lit(0)).alias("bound")).checkpoint())
 
 
@@ -122,7 +118,7 @@ def _frontier(pairs: DataFrame, bounds: DataFrame) -> BloomFilter:
             a, b, use = (batch.column(i).cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64) for i in range(3))
             yield pa.RecordBatch.from_arrays([_long(run_codes(a, b) + use)], ["code"])
 
-    codes = pairs.join(_small(bounds), "lang").select("a", "b", F.explode(uses).alias("use")).mapInArrow(code, "code long").checkpoint()
+    codes = pairs.join(broadcast_small(bounds), "lang").select("a", "b", F.explode(uses).alias("use")).mapInArrow(code, "code long").checkpoint()
     return build_filter(codes, "code", codes.count(), bits_per_item=12, probes=5)
 
 
@@ -217,7 +213,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 10, inside_perce
         displaced = triples.where(over("n_ab")).select("a", "b").union(triples.where(over("n_bc")).select("b", "c"))
         phrases = (pairs.join(displaced.distinct(), ["a", "b"], "left_anti")
                    .select("lang", "a", "b", F.lit(None).cast("long").alias("c"), "n", F.col("n_a").alias("l"), F.col("n_b").alias("r"), "score")
-                   .union(triples.drop("n_ab", "n_bc")).join(_small(bounds), "lang").where("score >= bound").checkpoint())
+                   .union(triples.drop("n_ab", "n_bc")).join(broadcast_small(bounds), "lang").where("score >= bound").checkpoint())
         reached = bounds.join(phrases.groupBy("lang").agg(F.count("*").alias("found")), "lang", "left")
         short = (F.col("bound") > 0) & (F.coalesce("found", F.lit(0)) < top)
         if reached.where(short).isEmpty():
@@ -228,7 +224,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 10, inside_perce
     down = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"))
     ties = (phrases.groupBy("lang", "score", "n").agg(F.count("*").alias("tied")).withColumn("reached", F.sum("tied").over(down))
             .where(F.col("reached") - F.col("tied") < top).select("lang", "score", "n").checkpoint())
-    finalists = phrases.join(_small(ties), ["lang", "score", "n"]).checkpoint()
+    finalists = phrases.join(broadcast_small(ties), ["lang", "score", "n"]).checkpoint()
     spelled = _spelled(texts, finalists)
     same = [finalists[c].eqNullSafe(spelled[c]) for c in ("a", "b", "c")]
     named = finalists.join(spelled, same).select("lang", "phrase", F.col("n").alias("a"), "l", "r", "score")
@@ -237,4 +233,4 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 10, inside_perce
     named = named.withColumn("place", F.row_number().over(Window.partitionBy("lang", salt).orderBy(*best))).where(F.col("place") <= top)
     ranked = named.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
     whole = words.where("a is null").select("lang", "n")
-    return ranked.join(_small(whole), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(broadcast_small(whole), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

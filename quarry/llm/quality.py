@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.llm.sampling import end_to_end, sample_texts, to_driver
 from quarry.llm.tokens import NOT_ALPHANUMERIC, mix, slices, sums, text_buffer, word_hashes
 
 BUCKET_BITS = 18
@@ -61,22 +62,30 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(rated: DataFrame, sample_rows: int = 8000, sample_chars: int = 20_000, rounds: int = 200, shrink: float = 2e-4) -> GradeModel:
-    """Fit on at most ``sample_rows`` rated texts (``text``, ``grade`` from 0 up), drawn by a hash of the text.
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        bucket, offsets = features(batch.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bucket, pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), batch.column("grade"), lists], ["text_id", "grade", "buckets"])
 
-    Only texts of up to ``sample_chars`` characters are drawn, which bounds the sample; each is used whole.
+
+def fit(docs: DataFrame, ratings: DataFrame, sample_rows: int = 8000, rounds: int = 200, shrink: float = 2e-4) -> GradeModel:
+    """Fit on about ``sample_rows`` rated documents, each whole; equal texts with one grade count once.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``ratings`` needs ``doc_id`` and ``grade`` (from 0 up). The sample is drawn by a hash of
+    the id. Texts become features where they lie, so what reaches the driver is bounded however large the corpus is.
     ``shrink`` is an L1 penalty that leaves words without a clear leaning at weight 0.
     """
-    sample = (rated.select("text", "grade").where("text is not null and grade is not null").where(F.length("text") <= sample_chars)
-              .orderBy(F.xxhash64("text"), "text", "grade").limit(sample_rows).toPandas())
-    top = int(sample["grade"].max()) if len(sample) else 0
+    texts = sample_texts(docs, ratings, "grade", sample_rows, each=False)
+    sample = to_driver(texts.select("text", "text_id", F.col("grade").cast("int")).mapInArrow(
+        _sample_features, "text_id long, grade int, buckets array<int>"))
+    own = sample["grade"].to_numpy().astype(np.int64)
+    top = int(own.max()) if len(own) else 0
     if top < 1:
         return GradeModel(np.zeros(1 << BUCKET_BITS), np.full(max(top, 1), -40.0))
-    parts = [features(part.column(0)) for part in slices(iter([pa.RecordBatch.from_arrays([pa.array(sample["text"])], ["text"])]), "text")]
-    bucket = np.concatenate([b for b, _ in parts])
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(o) for _, o in parts]))])
-    row = np.repeat(np.arange(len(sample)), np.diff(offsets))
-    reached = sample["grade"].to_numpy()[:, None] >= np.arange(1, top + 1)
+    bucket, offsets = end_to_end(sample["buckets"])
+    row = np.repeat(np.arange(len(own)), np.diff(offsets))
+    reached = own[:, None] >= np.arange(1, top + 1)
     base = np.clip(reached.mean(axis=0), 1e-3, 1 - 1e-3)
     thresholds, weights = np.log(1 / base - 1), np.zeros(1 << BUCKET_BITS)
     first, second = np.zeros((2, len(weights)))
@@ -85,7 +94,6 @@ def fit(rated: DataFrame, sample_rows: int = 8000, sample_chars: int = 20_000, r
         # With F_j = P(grade >= j): the likelihood of grade g is F_g - F_(g+1).
         edges = np.hstack([np.ones((len(below), 1)), below, np.zeros((len(below), 1))])
         slope = edges * (1 - edges)
-        own = sample["grade"].to_numpy(np.int64)
         at = np.arange(len(own))
         likelihood = np.maximum(edges[at, own] - edges[at, own + 1], 1e-9)
         pull = (slope[at, own] - slope[at, own + 1]) / likelihood
@@ -128,7 +136,7 @@ def keep_good(docs: DataFrame, model: GradeModel, least: float = 0.5) -> DataFra
     return docs.mapInArrow(run, T.StructType(docs.schema.fields))
 
 
-def rated_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a grade from their labels: 0 toxic, 1 poor, 2 good; a text without a clear label has none."""
+def grades_of(labels: DataFrame) -> DataFrame:
+    """A grade for each labelled document: 0 toxic, 1 poor, 2 good; one without a clear label has none."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    return labels.select("doc_id", grade.alias("grade"))

@@ -52,7 +52,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of each document, and the probability that it is of the best grade."""
     docs = read_table(spark, data_dir, "documents")
-    return quality.grades(docs, quality.fit(quality.rated_texts(docs, read_table(spark, data_dir, "labels"))))
+    return quality.grades(docs, quality.fit(docs, quality.grades_of(read_table(spark, data_dir, "labels"))))
 
 
 def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,13 +194,13 @@ def test_quality_grades_separate_held_out_texts(spark):
 
     rows = [(i, text(i % 3), i % 3) for i in range(3000)] + [(5001, None, 2), (5002, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
-    model = quality.fit(docs.where("doc_id % 5 <> 0"))
+    model = quality.fit(docs, docs.where("doc_id % 5 <> 0"))
     got = {r.doc_id: r.p_top for r in quality.grades(docs, model).collect()}
     right = [(got[i] >= 0.5) == (g == 2) for i, _, g in rows[:3000] if i % 5 == 0]
     assert sum(right) >= 0.95 * len(right)
     kept = quality.keep_good(docs, model)
     assert {r.doc_id for r in kept.collect()} == {i for i, p in got.items() if p >= 0.5} and kept.columns == docs.columns
-    assert quality.grades(docs, quality.fit(docs.where("false"))).count() == len(rows)
+    assert quality.grades(docs, quality.fit(docs, docs.where("false"))).count() == len(rows)
 
 
 def slow_phrases(data: bytes) -> list[int]:
@@ -232,7 +232,7 @@ def test_boilerplate_lines_leave_by_site(spark):
     rows += [(200, None, "a"), (201, "", "a"), (202, "Menu", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs, ratio=0.2).collect()}
-    assert got[7] == " body 7\nrare 0\n" and got[100] == "Menu\nother 0" and got[105] == "other 5"
+    assert got[7] == " body 7\nrare 0\n" and got[100] == "other 0" and got[105] == "other 5"
     assert (got[200], got[201], got[202]) == (None, "", "")
 
 
@@ -242,15 +242,30 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows += [(200 + i, f"{article}\nanswer {i}", "b") for i in range(40)] + [(300, article, "b")]  # quoted in full by others
     got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert {got[i] for i in range(40)} == {article} and got[300] == article
-    assert got[100] == "body 0" and got[200] == "answer 0"
+    assert got[100] == "body 0" and got[200] == f"{article}\nanswer 0"  # a quote stays with its answer
 
 
 def test_small_sites_lose_their_menu(spark):
-    rows = [(100 * n + i, f"Menu\nbody {i}", f"site of {n}") for n in (4, 9, 50) for i in range(n)]
+    rows = [(100 * n + i, f"Menu\nbody {i}", f"site of {n}") for n in (2, 3, 4, 9, 50) for i in range(n)]
     got = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(r.text == f"body {r.doc_id % 100}" for r in got)
 
 
+def test_near_copies_keep_their_article(spark):
+    lines = [f"line {k} of the article" for k in range(9)]
+    rows = [(i, "\n".join(["Menu", *lines, f"edit {i}"]), "a") for i in range(5)] + [(10 + i, f"Menu\npage number {i}", "a") for i in range(95)]
+    got = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(set(lines) < set(got[i].split("\n")) for i in range(5)) and got[10] == "page number 0"
+
+
+def test_words_are_counted_however_they_are_parted(spark):
+    texts = ["\n".join(["word"] * 100), "  ".join(["word"] * 100), "\tone\r\n two ", "", None]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.source: r.tokens for r in mixing.source_weights(docs).collect()} == {"s0": 100, "s1": 100, "s2": 2, "s3": 1, "s4": 1}
+    again = mixing.mix_sources(mixing.mix_sources(docs))
+    assert again.columns == [*docs.columns, "mix_epoch", "mix_block", "mix_order"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h2>Site</h2></header>
 <div id="cookie-notice">We use cookies</div><nav><ul><li>Home<li>About</ul></nav>
 <div class="content-%d"><h1>Tom &amp; Ann</h1><p>First <b>bo</b>ld&nbsp;text<p>Second 1 < 2 <script>var t="</div>";</script><div class="ad">Buy!</div>
