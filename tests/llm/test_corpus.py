@@ -85,11 +85,13 @@ def test_one_document_of_each_group_stays(docs):
 
 def test_test_items_are_found_in_long_documents(spark, docs, texts):
     long = dict(texts)[max(i for i, t in texts if t and t.startswith(prose(5, 30)))]
-    items = [(1, " ".join(long.split()[20_000:20_040])), (2, changed(" ".join(long.split()[500:560]), 3, 1)), (3, prose(77, 40)), (4, "one two"), (5, None),
+    items = [(1, " ".join(long.split()[20_000:20_040])), (2, changed(" ".join(long.split()[500:560]), 3, 1)), (3, prose(77, 40)), (4, "one two"), (5, None), (7, "w7"), (8, " ".join(long.split()[9:12])), (None, "naïve café"),
              (6, " ".join(long.split()[100:120]) + " " + prose(78, 20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    want = {(i, k) for i, t in texts for k, item in items if (s := shingles(item)) and 100 * len(s & shingles(t)) >= 80 * len(s)}
-    assert any(k == 1 for _, k in want) and any(k == 4 for _, k in want)
+    runs = {i: (w := words_of(t), shingles(t), {tuple(w[a:a + n]) for n in range(1, 5) for a in range(len(w) - n + 1)}) for i, t in texts}
+    want = {(i, k) for i, (_, own, short) in runs.items() for k, item in items
+            if (s := shingles(item)) and (100 * len(s & own) >= 80 * len(s) if len(words_of(item)) > 4 else s <= short)}
+    assert {k for _, k in want} >= {1, 4, 7, 8, None}
     for block in (1 << 20, 50):  # one block of items, then several
         got = decontaminate.contained_items(docs, benchmark, block_shingles=block)
         assert {(r.doc_id, r.item_id) for r in got.collect()} == want
