@@ -1,7 +1,8 @@
 """Scoring texts with a word-pair language model that holds every word and pair of the texts it learns from.
 
-Frequent words and pairs are few, and every text has them, so their counts are broadcast. All others are
-looked up by joins with the full count tables, which grow with the corpus and are never on one machine.
+Frequent words and pairs are few, and every text has them, so their counts are broadcast. All others meet where
+Spark shuffles them by word or pair: rare words are joined with their counts, and the rare pairs of all texts are counted
+and scored in one go. These tables grow with the corpus and are never on one machine.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
@@ -97,11 +98,10 @@ def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(texts: DataFrame, held_words: int = 1 << 22, held_pairs: int = 1 << 18) -> tuple[LanguageModel, DataFrame]:
-    """Count all words and pairs of ``texts``; return the frequent ones as a model, and all counts.
+    """Count the words and the frequent pairs of ``texts``; return the frequent ones as a model, and all word counts.
 
-    The counts have the columns ``gram``, ``n`` and ``pair`` (whether it is a pair). The model holds a word that
-    makes up 1 / ``held_words`` of the tokens or more, a pair likewise. That decides only where a count is
-    looked up, not the scores.
+    The counts have the columns ``gram`` and ``n``. The model holds a word that makes up 1 / ``held_words`` of the tokens
+    or more, a pair likewise. That decides only where a count is looked up, not the scores.
     """
     context = texts.sparkSession.sparkContext
     shared_dir(texts.sparkSession)
@@ -123,21 +123,22 @@ def fit(texts: DataFrame, held_words: int = 1 << 22, held_pairs: int = 1 << 18)
         return pair_hashes(tokens)[held & np.roll(held, 1)]
 
     pairs = _table(count(frequent_pairs).where(F.col("n") >= least_pair))
-    every_pair = count(lambda b: pair_hashes(token_hashes(b.column("text"))[0]))
-    return (LanguageModel(known, counts, *pairs, tokens, distinct),
-            words.select("gram", "n", F.lit(False).alias("pair")).union(every_pair.select("gram", "n", F.lit(True))))
+    return LanguageModel(known, counts, *pairs, tokens, distinct), words
 
 
-def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``) by the exact ``counts`` of its words and pairs.
+def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``, ``learned``) by the exact counts of its words and pairs.
 
+    ``learned`` marks the texts that the model and ``words`` were made from, all of which must be there: a pair that the
+    model doesn't hold is counted over them.
     ``base_score`` is the log10 probability by single words, (n + 0.1) / total. ``score`` is that by pairs, in which
     the single-word probability counts for PRIOR_TOKENS more tokens after each word; both sum to 1 over all words.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     total = model.total
     # Equal rows share a key and a score, so the key needs no fixed order of rows.
-    docs = docs.select(F.xxhash64("doc_id", "text", "held_out").alias("row"), "doc_id", "text", "held_out")
+    # Its last bit tells whether the text was learned from.
+    docs = docs.select(F.expr("(xxhash64(doc_id, text, held_out) & -2) | cast(learned as bigint)").alias("row"), "doc_id", "text", "held_out")
 
     def looked_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Tokens, offsets, pairs, count of each token (-1 if not in the model) and of its pair (0 if not)."""
@@ -182,13 +183,15 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
 
     # What differs from row to row stands last and together, so that shuffled files compress better.
     texts = docs.select("row", "text")
-    words = counts.where(~F.col("pair")).select(F.col("gram").alias("word"), F.col("n").alias("single"))
+    words = words.select(F.col("gram").alias("word"), F.col("n").alias("single"))
     rare = (texts.mapInArrow(others(True), "times long, row long, gram long, word long").join(words, "word", "left")
             .select("times", "row", "gram", F.coalesce("single", F.lit(0)).alias("single")))
     rest = texts.mapInArrow(others(False), "times long, row long, gram long, single long").union(rare)
     single, times = F.col("single"), F.col("times")
-    together = F.coalesce("n", F.lit(0)) + PRIOR_TOKENS * (single + UNSEEN) / total
-    rest = rest.join(counts.where("pair").select("gram", "n"), "gram", "left").groupBy("row").agg(
+    learned = F.when(F.col("row").bitwiseAND(F.lit(1)) == 1, times).otherwise(0)
+    rest = rest.withColumn("n", F.sum(learned).over(Window.partitionBy("gram")))  # no such pair is frequent
+    together = F.col("n") + PRIOR_TOKENS * (single + UNSEEN) / total
+    rest = rest.groupBy("row").agg(
         F.sum("times").alias("times"), F.sum(F.when(single > 0, times).otherwise(0)).alias("known"),
         F.sum(times * F.log10((single + UNSEEN) / total)).alias("more_base"),
         F.sum(times * F.log10(together / (single + PRIOR_TOKENS))).alias("more_pair"))
@@ -208,4 +211,4 @@ def held_out_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
     text counts as empty, which is one end token. With nothing to learn from, all tokens are unseen.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False)).alias("held_out"))
-    return score(docs, *fit(docs.where(~F.col("held_out"))))
+    return score(docs.withColumn("learned", ~F.col("held_out")), *fit(docs.where(~F.col("held_out"))))

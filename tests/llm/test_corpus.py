@@ -114,7 +114,7 @@ def test_base_scores_match_counts_by_hand(docs, texts):
 
 def test_rare_words_are_counted_by_join(docs):
     model, words = language_model.fit(docs, held_words=64)  # only the most frequent words are held
-    scored = docs.withColumn("held_out", F.lit(False))
+    scored = docs.withColumn("held_out", F.lit(False)).withColumn("learned", F.lit(True))
     exact = language_model.score(scored, *language_model.fit(docs))
     short = language_model.score(scored, model, words)
     assert len(model.words) < words.count()
@@ -129,9 +129,10 @@ def test_scores_use_every_word_and_pair(docs, texts):
     total, prior = sum(words.values()) + 0.1 * (len(words) + 1), language_model.PRIOR_TOKENS
     want = {i: sum(math.log10((pairs[a, b] + prior * (words[b] + 0.1) / total) / (words[a] + prior)) for a, b in itertools.pairwise(t))
             for i, t in tokens.items()}
-    scored = docs.withColumn("held_out", F.col("doc_id") % 2 == 0)
+    scored = docs.withColumn("held_out", F.col("doc_id") % 2 == 0).withColumn("learned", F.col("doc_id") % 2 == 1)
+    again = scored.where("doc_id = 1").withColumn("learned", F.lit(False))
     for held in ({}, {"held_words": 300, "held_pairs": 100}):  # all counts in the model, then only the most frequent
-        got = language_model.score(scored.union(scored.where("doc_id = 1")), *language_model.fit(docs.where("doc_id % 2 = 1"), **held)).collect()
+        got = language_model.score(scored.union(again), *language_model.fit(docs.where("doc_id % 2 = 1"), **held)).collect()
         assert len(got) == len(texts) + 1
         for row in got:
             assert row.score == pytest.approx(want[row.doc_id])
