@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import slices
+from quarry.operators.joins import broadcast_small
+from quarry.session import shared_dir
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, a declaration or a tag. A tag that another one interrupts is text, so no page is searched twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 WORD = re.compile(r"\w")
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center", "blockquote"}
 ARTICLES = {"main", "article"}
-ARTICLE_SHARE, OTHER_SHARE = 0.4, 0.7
+ARTICLE_SHARE, OTHER_SHARE, NEARLY_ALL = 0.4, 0.7, 0.8
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -34,130 +37,200 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 #: An opening tag ends an open element of the same kind, unless one of the listed elements stands between.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 DROPPED = {"nav", "footer", "aside", "form", "head", "button", "select", "svg", "canvas", "object", "audio", "video", "dialog", "menu"} | RAW
-#: Words in a class, id or role that mark what is not the article.
-DROPPED_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
+#: Words in a class, id or role that mark what is not the article. A wrapper may have one too ("has-sidebar"), so an element
+#: with most of the page's prose may stay.
+MARKING_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
                  "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "header", "masthead", "footer", "contentinfo",
                  "sidebar", "aside", "complementary", "widget", "related", "recommended", "notice", "cookie", "cookies", "consent", "gdpr", "popup",
-                 "modal", "overlay", "newsletter", "subscribe", "signup", "login", "search", "form", "share", "sharing", "social", "comment",
-                 "comments", "commentlist", "disqus", "reply", "replies", "respond"}
+                 "modal", "overlay", "newsletter", "subscribe", "signup", "login", "search", "form", "share", "sharing", "social"}
+#: The same for readers' comments, which may be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "commentlist", "disqus", "reply", "replies", "respond"}
+#: With one of these words, a header is that of the article.
+ARTICLE_WORDS = {"post", "entry", "article", "story"}
 
 
-def _attributes(text: str) -> tuple[str, bool]:
-    """The generalised class of a tag (its first class or id, digits as one sign) and whether its content is dropped."""
+def _attributes(text: str) -> tuple[str, bool, bool]:
+    """The generalised class of a tag (its first class or id, digits as one sign), whether it is dropped, and whether it is marked."""
     found = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(text)}
-    words = re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(found.get(k, "") for k in ("class", "id", "role"))).lower())
-    dropped = not DROPPED_WORDS.isdisjoint(words) or "hidden" in found or found.get("aria-hidden") == "true"
+    words = set(re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(found.get(k, "") for k in ("class", "id", "role"))).lower()))
+    if words & ARTICLE_WORDS:
+        words.discard("header")
+    dropped = not COMMENT_WORDS.isdisjoint(words) or "hidden" in found or found.get("aria-hidden") == "true"
     named = (found.get("class") or found.get("id") or "").split()
-    return re.sub(r"\d+", "#", named[0]) if named else "", dropped
+    return re.sub(r"\d+", "#", named[0]) if named else "", dropped, not MARKING_WORDS.isdisjoint(words)
 
 
-def page_text(page: str) -> list[tuple[str, str, bool]]:
-    """The page's text outside dropped elements, as (container path, piece, whether it is a link) in page order.
+class PageText:
+    """A page's text outside dropped elements, in page order, and the paths of the containers that hold it.
 
-    Blocks are set apart by white space. A heading is no link even if it leads somewhere.
+    ``pieces`` are (path, text, whether it is a link). Paths are numbered, a parent before its children; ``parents`` and ``steps``
+    say how each goes on from its parent, and path 0 is the page. Blocks are set apart by white space. A heading is no link
+    even if it leads somewhere. The time is in proportion to the page's length, however its elements are nested.
     """
-    pieces: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path of the innermost container, dropped, link
-    at = 0
-    while at < len(page):
-        token = TOKEN.search(page, at)
-        end = token.start() if token else len(page)
-        if end > at and not stack[-1][2]:
-            pieces.append((stack[-1][1], page[at:end], stack[-1][3]))
-        if not token:
-            break
-        at = token.end()
-        closing, tag, rest = token.groups()
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag not in INLINE and not stack[-1][2]:
-            pieces.append((stack[-1][1], " ", False))
-        if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-                if tag in INLINE and stack[k][0] not in INLINE:
-                    break
-            continue
-        if tag in VOID:
-            continue
-        if tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
-            continue
-        if tag not in INLINE:  # a block ends an open paragraph
-            _end_open(stack, "p", CONTAINERS | {"li", "th", "dd"})
-        if tag in SIBLINGS:
-            _end_open(stack, tag, SIBLINGS[tag])
-        _, path, dropped, link = stack[-1]
-        if not dropped:
-            name, marked = _attributes(rest) if rest and not rest.isspace() else ("", False)
-            inside = any(x[0] in ARTICLES for x in stack)
-            dropped = tag in DROPPED or tag == "header" and not inside or marked and tag not in ("html", "body")
-            if tag in CONTAINERS:
-                path = f"{path}>{tag}.{name}" if name else f"{path}>{tag}"
-        link = tag not in HEADINGS and (link or tag == "a" and HEADINGS.isdisjoint(x[0] for x in stack))
-        stack.append((tag, path, dropped, link))
-    return pieces
-
-
-def _end_open(stack: list, tag: str, limits: set[str]) -> None:
-    for k in range(len(stack) - 1, 0, -1):
-        if stack[k][0] == tag:
-            del stack[k:]
-            return
-        if stack[k][0] in limits:
-            return
-
-
-def best_container(pieces: list[tuple[str, str, bool]]) -> str:
+
+    def __init__(self, page: str):
+        self.parents, self.steps = [0], [""]
+        self._numbers: dict[tuple[int, str], int] = {}
+        self._marks = [0]  # for each marked element, the one around it; 0 is none
+        self._titled = {0}  # marked elements with a heading or an article inside
+        pieces: list[tuple[int, str, bool, int]] = []
+        # tag, innermost container, dropped, link, marked element around it, within an article, within a heading
+        stack = [("", 0, False, False, 0, False, False)]
+        opened: Counter[str] = Counter()
+
+        def close(tag: str, limits: set[str] | None) -> None:
+            """End the innermost open ``tag``, unless an element of ``limits`` (None: any but inline ones) stands before it."""
+            k = len(stack) - 1
+            while opened[tag] and stack[k][0] != tag:
+                if stack[k][0] in limits if limits is not None else stack[k][0] not in INLINE:
+                    return
+                k -= 1
+            if opened[tag]:
+                opened.subtract(x[0] for x in stack[k:])
+                del stack[k:]
+
+        at = 0
+        while at < len(page):
+            token = TOKEN.search(page, at)
+            end = token.start() if token else len(page)
+            _, path, dropped, link, mark, inside, heading = stack[-1]
+            if end > at and not dropped:
+                pieces.append((path, page[at:end], link, mark))
+            if not token:
+                break
+            at = token.end()
+            closing, tag, rest = token.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if tag not in INLINE and not dropped:
+                pieces.append((path, " ", False, mark))
+            if closing:
+                close(tag, None if tag in INLINE else set())
+                continue
+            if tag in VOID:
+                continue
+            if tag in RAW:
+                ended = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                at = ended.end() if ended else len(page)
+                continue
+            if tag not in INLINE:  # a block ends an open paragraph
+                close("p", CONTAINERS | {"li", "th", "dd"})
+            if tag in SIBLINGS:
+                close(tag, SIBLINGS[tag])
+            _, path, dropped, link, mark, inside, heading = stack[-1]
+            if not dropped:
+                name, dropped, marked = _attributes(rest) if rest and not rest.isspace() else ("", False, False)
+                if tag in ("html", "body"):
+                    dropped = marked = False
+                dropped = dropped or tag in DROPPED or tag == "header" and not inside
+                if marked:
+                    self._marks.append(mark)
+                    mark = len(self._marks) - 1
+                if tag in HEADINGS or tag in ARTICLES:
+                    self._titled.add(mark)
+                if tag in CONTAINERS:
+                    path = self._number(path, f"{tag}.{name}" if name else tag)
+            link = tag not in HEADINGS and (link or tag == "a" and not heading)
+            stack.append((tag, path, dropped, link, mark, inside or tag in ARTICLES, heading or tag in HEADINGS))
+            opened[tag] += 1
+        self.pieces = self._unmarked(pieces)
+
+    def _number(self, parent: int, step: str) -> int:
+        if (parent, step) not in self._numbers:
+            self._numbers[parent, step] = len(self.steps)
+            self.parents.append(parent)
+            self.steps.append(step)
+        return self._numbers[parent, step]
+
+    def _unmarked(self, pieces: list[tuple[int, str, bool, int]]) -> list[tuple[int, str, bool]]:
+        """The pieces without those of marked elements, but for wrappers: a wrapper holds most of the page's prose, and a
+        heading or article as well unless it holds nearly all."""
+        prose = [0] * len(self._marks)
+        for _, piece, link, mark in pieces:
+            if not link and WORD.search(piece):
+                prose[mark] += len(piece.strip())
+        for mark in range(len(prose) - 1, 0, -1):
+            prose[self._marks[mark]] += prose[mark]
+            if mark in self._titled:
+                self._titled.add(self._marks[mark])
+        kept = [True]
+        for mark in range(1, len(prose)):
+            kept.append(kept[self._marks[mark]] and prose[mark] > prose[0] * (0.5 if mark in self._titled else NEARLY_ALL))
+        return [(path, piece if kept[mark] else " ", link) for path, piece, link, mark in pieces]
+
+    def find(self, path: str) -> int | None:
+        """Number of a path given as text, None if the page doesn't have it."""
+        number = 0
+        for step in path.split(">")[1:]:
+            if (number := self._numbers.get((number, step))) is None:
+                return None
+        return number
+
+    def name(self, number: int) -> str:
+        steps = []
+        while number:
+            steps.append(self.steps[number])
+            number = self.parents[number]
+        return "".join(">" + step for step in reversed(steps))
+
+    def within(self, number: int | None) -> str:
+        """Text of all containers at a path, character references decoded and white space made single spaces."""
+        inside = [False] * len(self.steps)
+        for i, parent in enumerate(self.parents):
+            inside[i] = i == number or i > 0 and inside[parent]
+        return " ".join(html.unescape("".join(piece if inside[path] else " " for path, piece, _ in self.pieces)).split())
+
+
+def best_container(page: PageText) -> int:
     """The path of the container that holds the article.
 
     It is the first article on the way down that has ARTICLE_SHARE of what is around it; the way leads through
     containers that have OTHER_SHARE. Without one, it is the smallest of these containers that leaves only links outside.
     """
-    held: Counter[str] = Counter()
-    prose: Counter[str] = Counter()
-    for path, piece, link in pieces:
+    held, prose = [0] * len(page.steps), [0] * len(page.steps)
+    for path, piece, link in page.pieces:
         if size := len(piece.strip()):
-            steps = path.split(">")
-            for k in range(1, len(steps) + 1):
-                held[outer := ">".join(steps[:k])] += size
-                if not link and WORD.search(piece):
-                    prose[outer] += size
-    tag = lambda path: path.rpartition(">")[2].partition(".")[0]
-    best = whole = ""
-    while tag(best) not in ARTICLES:
-        size, inner = max(((n, p) for p, n in held.items() if p.rpartition(">")[0] == best and p != best), default=(0, ""))
-        if not size or size < (ARTICLE_SHARE if tag(inner) in ARTICLES else OTHER_SHARE) * held[best]:
+            held[path] += size
+            if not link and WORD.search(piece):
+                prose[path] += size
+    largest: dict[int, int] = {}
+    for path in range(len(held) - 1, 0, -1):
+        parent = page.parents[path]
+        held[parent] += held[path]
+        prose[parent] += prose[path]
+        if held[path] and held[path] >= held[largest.get(parent, path)]:
+            largest[parent] = path
+    article = lambda path: page.steps[path].partition(".")[0] in ARTICLES
+    best = whole = 0
+    while not article(best):
+        inner = largest.get(best)
+        if inner is None or held[inner] < (ARTICLE_SHARE if article(inner) else OTHER_SHARE) * held[best]:
             return whole
         best = inner
-        if prose[best] == prose[""] > 0:
+        if prose[best] == prose[0] > 0:
             whole = best
     return best
 
 
-def article_text(page: str, path: str | None) -> str:
+def article_text(html_page: str, path: str | None) -> str:
     """Text of the page at ``path``, or at its own best container if it has nothing there or has more of the article around it."""
-    pieces = page_text(page)
-    own = best_container(pieces)
+    page = PageText(html_page)
+    own = best_container(page)
     marked = path and path.rpartition(">")[2].partition(".")[0] in ARTICLES
-    if not path or not marked and path.startswith(own + ">"):
-        path = own
-    return text_within(pieces, path) or text_within(pieces, own)
+    if not path or not marked and path.startswith(page.name(own) + ">"):
+        return page.within(own)
+    return page.within(page.find(path)) or page.within(own)
 
 
-def text_within(pieces: list[tuple[str, str, bool]], path: str) -> str:
-    """Text of all containers at ``path``, character references decoded and white space made single spaces."""
-    inner = path + ">"
-    return " ".join(html.unescape("".join(piece if p == path or p.startswith(inner) else " " for p, piece, _ in pieces)).split())
+def voted_path(html_page: str) -> str:
+    page = PageText(html_page)
+    return page.name(best_container(page))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        paths = [best_container(page_text(page)) if page else "" for page in batch.column("html").to_pylist()]
+        paths = [voted_path(page) if page else "" for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
@@ -176,9 +249,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     readers' comments. A page without the path its host voted for, or with more of the article around it, uses its own best container. A NULL or empty
     html gives an empty text; pages without a host vote together.
     """
+    shared_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1)).alias("host")
     pages = pages.select("page_id", "url", "html", host)
     votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string").where("path <> ''").groupBy("host", "path").count()
     winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return pages.join(broadcast_small(winners.checkpoint()), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         _extract, "page_id long, url string, text string")

@@ -11,6 +11,7 @@ import itertools
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -303,13 +304,29 @@ def test_only_the_hidden_attribute_hides():
     assert html_text.article_text(page, None) == "One Two three four"
 
 
+def test_a_marking_word_on_a_wrapper_keeps_the_article():
+    story = "<p>A story of some length that goes on.</p>" * 5
+    for wrapper in ("class='site-content has-sidebar'", "class='container header-fixed'", "id='social-science-101'"):
+        page = f"<body><div {wrapper}><div class='post-header'><h1>Title</h1></div>{story}<div class='sidebar'>Archive</div></div><div class='menu'>Home</div></body>"
+        assert html_text.article_text(page, None) == "Title " + " ".join(["A story of some length that goes on."] * 5)
+
+
+def test_odd_pages_take_little_time():
+    begin = time.monotonic()
+    for page in ("<div>" * 100_000 + "deep", "<a " * 100_000 + "deep", "<div class='x" * 50_000 + "deep", "<b>" * 50_000 + "</i>" * 50_000 + "deep",
+                 "<!" * 100_000, "<p><span>" * 50_000 + "deep", "<div>" * 50_000 + "</p>" * 50_000 + "deep"):
+        assert html_text.article_text(page, None).endswith("deep") or page.startswith("<!")
+    assert time.monotonic() - begin < 20
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for out in (near_copies.near_copy_groups(none), near_copies.keep_one_per_group(none), decontaminate.contained_items(none, benchmark),
                 decontaminate.drop_contaminated(none, benchmark), language_model.held_out_scores(none),
                 language_id.held_out_languages(none.withColumn("lang", F.lit("a"))), mixing.mix_sources(none), boilerplate.drop_boilerplate(none),
-                fingerprints.compare_with_next(none)):
+                fingerprints.compare_with_next(none), html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")),
+                quality.grades(none, quality.fit(none, none.withColumn("grade", F.lit(1))))):
         assert out.count() == 0
 
 
