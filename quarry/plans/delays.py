@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -49,7 +50,9 @@ def flight_delay_model(spark: SparkSession, data_dir: str, cut: str = "2023-10-0
     """Fit and save the model on flights before ``cut``, then load it in a later session and report its errors on the others."""
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name or unique_name('delay_model')}"
     earlier = F.col("DayDate") < F.lit(cut).cast("date")
-    fit_delay_model(timed_flights(read_table(spark, data_dir, "flights")).where(earlier)).write().save(path)
+    learned = timed_flights(read_table(spark, data_dir, "flights")).where(earlier).persist(StorageLevel.MEMORY_AND_DISK)  # read several times
+    fit_delay_model(learned).write().save(path)
+    learned.unpersist()
     later = spark.newSession()
     return prediction_errors(PipelineModel.read().session(later).load(path).transform(
         timed_flights(read_table(later, data_dir, "flights")).where(~earlier)))
