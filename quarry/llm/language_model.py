@@ -1,27 +1,30 @@
-"""Scoring texts with a word-pair language model that holds every word and pair of the texts it learns from.
+"""Scoring texts with a word-pair language model whose counts lie in a log-frequency Bloom filter.
 
-Frequent words and pairs are few, and every text has them, so their counts are broadcast. All others meet where
-Spark shuffles them by word or pair: rare words are joined with their counts, and the rare pairs of all texts are counted
-and scored in one go. These tables grow with the corpus and are never on one machine.
+All words and pairs of the texts to learn from are counted; their rounded counts fill a filter that is sent to the
+workers, shard by shard, and probed where the texts are. The most frequent words have exact counts beside it. Scores by
+single words alone are exact: rare words are joined with their counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.count_filter import Layout, build, counted, entries
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
 from quarry.session import shared_dir
 
 END = 0x51ED270B7A3E9C85  # the token after the last word of a text, and the context of the first
 UNSEEN = 0.1  # added to every word's count
 PRIOR_TOKENS = 100.0  # how many tokens after a word the single-word probabilities count for
-HELD_COUNTS = 1 << 21
+PAIR_SHARE = 64  # one pair in so many, by hash, is counted beforehand to size the filter
 
 
 def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,53 +38,30 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mix(mix(np.roll(tokens, 1)) + tokens)
 
 
-def _counted(hashes: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-    """Count the 64-bit values that ``hashes`` makes of each batch, merged within the task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def merged():
-            values, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(values, kind="stable")
-            values, counts = values[order], counts[order]
-            first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-            return values[first], np.add.reduceat(counts, first)
-
-        for batch in slices(batches, "text"):
-            values = hashes(batch)
-            if len(values):
-                held.append(np.unique(values, return_counts=True))
-                size += len(held[-1][0])
-            if size > HELD_COUNTS:
-                held = [merged()]
-                if (size := len(held[0][0])) > HELD_COUNTS // 2:
-                    yield _rows(*held[0])
-                    held, size = [], 0
-        if held:
-            yield _rows(*merged())
-    return run
-
-
-def _rows(values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
+@dataclass
+class FrequentWords:
+    """Exact counts of the frequent words, sorted by hash."""
 
+    words: np.ndarray
+    counts: np.ndarray
 
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position of each value in a sorted table, -1 where it is missing."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+    def count(self, tokens: np.ndarray) -> np.ndarray:
+        """The count of each token, -1 for one that isn't held."""
+        if not len(self.words):
+            return np.full(len(tokens), -1)
+        distinct, back = np.unique(tokens, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        return np.where(self.words[at] == distinct, self.counts[at], -1)[back]
 
 
 @dataclass
 class LanguageModel:
-    """Exact counts of the frequent words and pairs, each table sorted by hash."""
+    """Counts of words and pairs: ``words`` has all exact word counts (``gram``, ``n``), ``shards`` the rounded ones."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    frequent: Broadcast[FrequentWords]
+    words: DataFrame
+    layout: Layout
+    shards: list[Broadcast]
     tokens: int
     distinct: int
 
@@ -90,118 +70,103 @@ class LanguageModel:
         return self.tokens + UNSEEN * (self.distinct + 1)
 
 
-def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.select("gram", "n").toPandas()
-    grams = table["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], table["n"].to_numpy(np.int64)[order]
+def _places(tokens: np.ndarray, pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """What decides on the shard of each pair: a rare word has all its pairs beside its own count."""
+    return np.where(single >= 0, pairs, tokens)
 
 
-def fit(texts: DataFrame, held_words: int = 1 << 22, held_pairs: int = 1 << 18) -> tuple[LanguageModel, DataFrame]:
-    """Count the words and the frequent pairs of ``texts``; return the frequent ones as a model, and all word counts.
+def fit(texts: DataFrame, held_words: int = 1 << 22, shard_bytes: int = 128 << 20) -> LanguageModel:
+    """Count all words and pairs of ``texts``.
 
-    The counts have the columns ``gram`` and ``n``. The model holds a word that makes up 1 / ``held_words`` of the tokens
-    or more, a pair likewise. That decides only where a count is looked up, not the scores.
+    A word that makes up 1 / ``held_words`` of the tokens or more is held with its exact count. Workers hold one shard of at
+    most about ``shard_bytes`` at a time; each further one costs another pass over the texts to score.
     """
     context = texts.sparkSession.sparkContext
     shared_dir(texts.sparkSession)
     texts = texts.select("text")
 
-    def count(hashes: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        return texts.mapInArrow(_counted(hashes), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    def count(hashes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for grams, n in counted(hashes(token_hashes(b.column("text"))[0]) for b in slices(batches, "text")):
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+        return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+    def some_pairs(tokens: np.ndarray) -> np.ndarray:
+        pairs = pair_hashes(tokens)
+        return pairs[pairs % np.uint64(PAIR_SHARE) == 0]
 
-    words = count(lambda b: token_hashes(b.column("text"))[0]).checkpoint()
+    words = count(lambda tokens: tokens).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, least_pair = max(1, -(-tokens // held_words)), max(1, -(-tokens // held_pairs))
-    known, counts = _table(words.where(F.col("n") >= least))
-    usual = context.broadcast(known[counts >= least_pair])
+    least = max(1, -(-tokens // held_words))
+    table = words.where(F.col("n") >= least).toPandas().sort_values("gram", key=lambda gram: gram.astype("uint64"))
+    frequent = context.broadcast(FrequentWords(table["gram"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)))
 
-    def frequent_pairs(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, _ = token_hashes(batch.column("text"))
-        distinct, back = np.unique(tokens, return_inverse=True)
-        held = (_find(usual.value, distinct) >= 0)[back]
-        return pair_hashes(tokens)[held & np.roll(held, 1)]
+    def things(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in slices(batches, "text"):
+            tokens, _ = token_hashes(batch.column("text"))
+            pairs, single = pair_hashes(tokens), frequent.value.count(tokens)
+            rare = tokens[single < 0]
+            yield np.concatenate([_places(tokens, pairs, single), rare]), np.concatenate([pairs, rare])
 
-    pairs = _table(count(frequent_pairs).where(F.col("n") >= least_pair))
-    return LanguageModel(known, counts, *pairs, tokens, distinct), words
+    size = (words.where(F.col("n") < least).agg(entries(F.col("n"))).first()[0]
+            + PAIR_SHARE * count(some_pairs).agg(entries(F.col("n"))).first()[0])
+    layout, shards = build(texts, things, size, shard_bytes)
+    return LanguageModel(frequent, words, layout, [context.broadcast(s) for s in shards], tokens, distinct)
 
 
-def score(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``, ``learned``) by the exact counts of its words and pairs.
+def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score each text of ``docs`` (``doc_id``, ``text``, ``held_out``).
 
-    ``learned`` marks the texts that the model and ``words`` were made from, all of which must be there: a pair that the
-    model doesn't hold is counted over them.
-    ``base_score`` is the log10 probability by single words, (n + 0.1) / total. ``score`` is that by pairs, in which
-    the single-word probability counts for PRIOR_TOKENS more tokens after each word; both sum to 1 over all words.
+    ``base_score`` is the log10 probability by single words, (n + 0.1) / total, from exact counts. ``score`` is that by
+    pairs, in which the single-word probability counts for PRIOR_TOKENS more tokens after each word. Its counts are
+    rounded as the filter rounds them.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    total = model.total
+    total, frequent, layout = model.total, model.frequent, model.layout
     # Equal rows share a key and a score, so the key needs no fixed order of rows.
-    # Its last bit tells whether the text was learned from.
-    docs = docs.select(F.expr("(xxhash64(doc_id, text, held_out) & -2) | cast(learned as bigint)").alias("row"), "doc_id", "text", "held_out")
+    docs = docs.select(F.xxhash64("doc_id", "text", "held_out").alias("row"), "doc_id", "text", "held_out")
 
-    def looked_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Tokens, offsets, pairs, count of each token (-1 if not in the model) and of its pair (0 if not)."""
-        model = sent.value
-        tokens, offsets = token_hashes(batch.column("text"))
-        distinct, back = np.unique(tokens, return_inverse=True)
-        at = _find(model.words, distinct)
-        single = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, -1)[back]
-        pairs = pair_hashes(tokens)
-        both = np.flatnonzero((single >= 0) & (np.roll(single, 1) >= 0))
-        at, together = _find(model.pairs, pairs[both]), np.zeros(len(tokens), np.int64)
-        together[both[at >= 0]] = model.pair_counts[at[at >= 0]]
-        return tokens, offsets, pairs, single, together
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            _, offsets, _, single, together = looked_up(batch)
-            held, single = together > 0, np.maximum(single, 0)
-            base = np.log10((single + UNSEEN) / total)
-            pair = np.log10((together + PRIOR_TOKENS * (single + UNSEEN) / total) / (single + PRIOR_TOKENS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(np.diff(offsets)),
-                 pa.array(sums(held.astype(np.int64), offsets)), pa.array(sums(np.where(held, base, 0), offsets)),
-                 pa.array(sums(np.where(held, pair, 0), offsets))], ["row", "doc_id", "held_out", "n_tokens", "held", "base", "pair"])
-
-    def others(rare: bool) -> Callable:
-        """Pairs that the model doesn't hold, once per text: those of words it doesn't hold either, or the rest."""
+    def by_pairs(number: int, shard: Broadcast) -> DataFrame:
+        """Scores by the pairs in one shard, and by the frequent words."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                tokens, offsets, pairs, single, together = looked_up(batch)
-                own = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-                at = np.flatnonzero((together == 0) & ((single < 0) == rare))
-                at = at[np.lexsort((pairs[at], own[at]))]
-                fresh = np.ones(len(at), bool)
-                fresh[1:] = (pairs[at[1:]] != pairs[at[:-1]]) | (own[at[1:]] != own[at[:-1]])
-                first = np.flatnonzero(fresh)
-                times, at = np.diff(np.append(first, len(at))), at[first]
+                tokens, offsets = token_hashes(batch.column("text"))
+                pairs, single = pair_hashes(tokens), frequent.value.count(tokens)
+                held = single >= 0
+                base = np.where(held, np.log10((np.maximum(single, 0) + UNSEEN) / total), 0)
+                here = np.flatnonzero(layout.shard_of(_places(tokens, pairs, single)) == number)
+                n, rare = single[here].astype(float), ~held[here]
+                n[rare] = shard.value.counts(tokens[here][rare])
+                # Each token of a text, the end included, is the context of one other, so its count may divide here.
+                part = np.zeros(len(tokens))
+                part[here] = np.log10((shard.value.counts(pairs[here]) + PRIOR_TOKENS * (n + UNSEEN) / total) / (n + PRIOR_TOKENS))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(times), batch.column("row").take(pa.array(own[at])), pa.array(pairs[at].view(np.int64)),
-                     pa.array(tokens[at].view(np.int64) if rare else single[at])], ["times", "row", "gram", "word" if rare else "single"])
-        return run
-
-    # What differs from row to row stands last and together, so that shuffled files compress better.
-    texts = docs.select("row", "text")
-    words = words.select(F.col("gram").alias("word"), F.col("n").alias("single"))
-    rare = (texts.mapInArrow(others(True), "times long, row long, gram long, word long").join(words, "word", "left")
-            .select("times", "row", "gram", F.coalesce("single", F.lit(0)).alias("single")))
-    rest = texts.mapInArrow(others(False), "times long, row long, gram long, single long").union(rare)
-    single, times = F.col("single"), F.col("times")
-    learned = F.when(F.col("row").bitwiseAND(F.lit(1)) == 1, times).otherwise(0)
-    rest = rest.withColumn("n", F.sum(learned).over(Window.partitionBy("gram")))  # no such pair is frequent
-    together = F.col("n") + PRIOR_TOKENS * (single + UNSEEN) / total
-    rest = rest.groupBy("row").agg(
-        F.sum("times").alias("times"), F.sum(F.when(single > 0, times).otherwise(0)).alias("known"),
-        F.sum(times * F.log10((single + UNSEEN) / total)).alias("more_base"),
-        F.sum(times * F.log10(together / (single + PRIOR_TOKENS))).alias("more_pair"))
+                    [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(np.diff(offsets)),
+                     pa.array(sums(held.astype(np.int64), offsets)), pa.array(sums(base, offsets)), pa.array(sums(part, offsets))],
+                    ["row", "doc_id", "held_out", "n_tokens", "held", "base", "score"])
+        return docs.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, held long, base double, score double")
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            tokens, offsets = token_hashes(batch.column("text"))
+            at = np.flatnonzero(frequent.value.count(tokens) < 0)
+            own = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[at]
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(own)), pa.array(tokens[at].view(np.int64))], ["row", "gram"])
+
+    n = F.coalesce("n", F.lit(0))
+    rare = (docs.select("row", "text").mapInArrow(rare_words, "row long, gram long").groupBy("row", "gram").agg(F.count("*").alias("times"))
+            .join(model.words, "gram", "left").groupBy("row")
+            .agg(F.sum("times").alias("times"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
+                 F.sum(F.col("times") * F.log10((n + UNSEEN) / total)).alias("more_base")))
+    first, *others = [by_pairs(number, shard) for number, shard in enumerate(model.shards)]
+    scored = first.join(rare, "row", "left")
+    if others:
+        parts = reduce(DataFrame.union, [other.groupBy("row").agg(F.min("score").alias("part")) for other in others])
+        scored = scored.join(parts.groupBy("row").agg(F.sum("part").alias("part")), "row").withColumn("score", F.col("score") + F.col("part"))
     share = (F.col("n_tokens") - F.col("held")) / F.col("times")  # one part in as many as there are equal rows
     more = lambda name: F.coalesce(F.col(name) * share, F.lit(0.0))
-    return docs.mapInArrow(
-        frequent, "row long, doc_id long, held_out boolean, n_tokens long, held long, base double, pair double").join(rest, "row", "left").select(
+    return scored.select(
         "doc_id", "held_out", "n_tokens", (F.col("held") + F.round(more("known")).cast("long")).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + more("more_base")).alias("base_score"),
-        (F.col("pair") + more("more_pair")).alias("score"))
+        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base") + more("more_base")).alias("base_score"), "score")
 
 
 def held_out_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -211,4 +176,4 @@ def held_out_scores(docs: DataFrame, folds: int = 10) -> DataFrame:
     text counts as empty, which is one end token. With nothing to learn from, all tokens are unseen.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False)).alias("held_out"))
-    return score(docs.withColumn("learned", ~F.col("held_out")), *fit(docs.where(~F.col("held_out"))))
+    return score(docs, fit(docs.where(~F.col("held_out"))))

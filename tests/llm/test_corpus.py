@@ -114,29 +114,37 @@ def test_base_scores_match_counts_by_hand(docs, texts):
 
 
 def test_rare_words_are_counted_by_join(docs):
-    model, words = language_model.fit(docs, held_words=64)  # only the most frequent words are held
-    scored = docs.withColumn("held_out", F.lit(False)).withColumn("learned", F.lit(True))
-    exact = language_model.score(scored, *language_model.fit(docs))
-    short = language_model.score(scored, model, words)
-    assert len(model.words) < words.count()
-    want = {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in exact.collect()}
-    assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in short.collect()} == want
+    short = language_model.fit(docs, held_words=64)  # only the most frequent words are held
+    scored = docs.union(docs.where("doc_id % 2 = 0")).withColumn("held_out", F.lit(False))
+    assert len(short.frequent.value.words) < short.words.count()
+    want, got = ({(r.doc_id, r.n_known, round(r.base_score, 6)) for r in language_model.score(scored, model).collect()}
+                 for model in (language_model.fit(docs), short))
+    assert got == want
 
 
-def test_scores_use_every_word_and_pair(docs, texts):
+def rounded(n: int) -> float:
+    """The middle of the range of counts, each half as large again as the one before, that ``n`` is in."""
+    low = max(x for x in (math.ceil(1.5 ** i) for i in range(40)) if x <= n) if n else 0
+    return n and (low + min(x for x in (math.ceil(1.5 ** i) for i in range(40)) if x > n) - 1) / 2
+
+
+@pytest.mark.parametrize("shard_bytes", [128 << 20, 1 << 18])
+def test_scores_use_every_word_and_pair(spark, shard_bytes, monkeypatch):
+    monkeypatch.setattr(language_model, "PAIR_SHARE", 1)
+    texts = [(i, prose(i, 3000) + f" only{i}" * (i % 3)) for i in range(120)] + [(1000, None), (1001, ""), (1002, "never seen")]
     tokens = {i: [None, *words_of(t), None] for i, t in texts}
     learned = [t for i, t in tokens.items() if i % 2]
     words, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in itertools.pairwise(t))
     total, prior = sum(words.values()) + 0.1 * (len(words) + 1), language_model.PRIOR_TOKENS
-    want = {i: sum(math.log10((pairs[a, b] + prior * (words[b] + 0.1) / total) / (words[a] + prior)) for a, b in itertools.pairwise(t))
+    want = {i: sum(math.log10((rounded(pairs[a, b]) + prior * (words[b] + 0.1) / total) / (words[a] + prior)) for a, b in itertools.pairwise(t))
             for i, t in tokens.items()}
-    scored = docs.withColumn("held_out", F.col("doc_id") % 2 == 0).withColumn("learned", F.col("doc_id") % 2 == 1)
-    again = scored.where("doc_id = 1").withColumn("learned", F.lit(False))
-    for held in ({}, {"held_words": 300, "held_pairs": 100}):  # all counts in the model, then only the most frequent
-        got = language_model.score(scored.union(again), *language_model.fit(docs.where("doc_id % 2 = 1"), **held)).collect()
-        assert len(got) == len(texts) + 1
-        for row in got:
-            assert row.score == pytest.approx(want[row.doc_id])
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("held_out", F.col("doc_id") % 2 == 0)
+    model = language_model.fit(docs.where("doc_id % 2 = 1"), shard_bytes=shard_bytes)
+    assert (len(model.shards) > 1) == (shard_bytes < 1 << 20)
+    got = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
+    assert got.keys() == want.keys()
+    for i, value in got.items():  # the filter may take a pair for more frequent than it is, never for less
+        assert want[i] - 1e-6 <= value <= want[i] + 0.01 * len(tokens[i])
 
 
 def test_language_is_predicted_on_held_out_texts(spark):
