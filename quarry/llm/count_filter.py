@@ -132,7 +132,7 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build(rows: DataFrame, things: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
-          n_entries: int, shard_bytes: int = 128 << 20) -> tuple[Layout, Iterator[Shard]]:
+          n_entries: int, shard_bytes: int = 64 << 20) -> tuple[Layout, Iterator[Shard]]:
     """Count what ``things`` finds in the batches of ``rows``, pairs of (places, things), and make the shards one by one.
 
     The counts of a task travel as packed arrays, one for each block of the filter. A block has an even share of all

@@ -75,7 +75,7 @@ def _places(tokens: np.ndarray, pairs: np.ndarray, single: np.ndarray) -> np.nda
     return np.where(single >= 0, pairs, tokens)
 
 
-def fit(texts: DataFrame, held_words: int = 1 << 22, shard_bytes: int = 128 << 20) -> LanguageModel:
+def fit(texts: DataFrame, held_words: int = 1 << 22, shard_bytes: int = 64 << 20) -> LanguageModel:
     """Count all words and pairs of ``texts``.
 
     A word that makes up 1 / ``held_words`` of the tokens or more is held with its exact count. Workers hold one shard of at
