@@ -1,9 +1,8 @@
 """N-gram Jaccard join: groups of documents that share most of their five-word shingles.
 
-The global order of all n-grams (rare ones first) is cut into fragments. The first stretch of each
-document's n-grams in that order finds candidate pairs; the overlap of a pair is counted fragment by
-fragment and summed. The join is exact: every pair at or above the threshold is linked, through a
-chain of verified links at least.
+All n-grams have a global order, rare ones first. Documents that share any of their first n-grams in
+that order meet in a group, where their whole sets are compared. The join is exact: every pair at or
+above the threshold is linked, through a chain of verified links at least.
 """
 
 from __future__ import annotations
@@ -22,8 +21,7 @@ from quarry.session import shared_dir
 
 CELL_BITS = 20
 COUNT_BLOCKS = 64
-FRAGMENTS = 8
-SMALL_GROUP = 16
+BLOCK_GRAMS = 250_000  # n-grams of a group that one task compares with as many others
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +118,7 @@ def _sharing_documents(common, percent: int, shared) -> Callable:
 
 
 def _fetch_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The whole n-gram sets of some documents, cut into fragments of the order: ``signature``, ``fragment``, ``grams``."""
+    """The whole n-gram sets of some documents, one row per different set: ``signature``, ``grams``."""
     signatures = signatures.distinct().checkpoint()
     wanted = texts.sparkSession.sparkContext.broadcast(build_filter(signatures, signatures.columns[0], signatures.count()))
 
@@ -133,110 +131,67 @@ def _fetch_sets(texts: DataFrame, signatures: DataFrame) -> DataFrame:
             for i in np.flatnonzero(wanted.value.contains(found.view(np.uint64))):
                 if (signature := int(found[i])) not in seen:
                     seen.add(signature)
-                    part = grams[offsets[i]:offsets[i + 1]]
-                    cuts = np.searchsorted(part, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
-                    out += [(signature, f, g.view(np.int64)) for f, g in enumerate(np.split(part, cuts)) if len(g)]
+                    out.append((signature, grams[offsets[i]:offsets[i + 1]].view(np.int64)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                    zip(*out, strict=True), (pa.int64(), pa.int32(), pa.list_(pa.int64())), strict=True)], ["signature", "fragment", "grams"])
+                    zip(*out, strict=True), (pa.int64(), pa.list_(pa.int64())), strict=True)], ["signature", "grams"])
 
-    return texts.mapInArrow(run, "signature long, fragment int, grams array<long>").dropDuplicates(["signature", "fragment"]).checkpoint()
+    return texts.mapInArrow(run, "signature long, grams array<long>").dropDuplicates(["signature"])
 
 
-def _may_link(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs that share as much of their first n-grams as linked documents must."""
-    a = candidates.select(F.col("signature").alias("a"), F.col("keys").alias("keys_a"))
-    b = candidates.select(F.col("signature").alias("b"), F.col("keys").alias("keys_b"))
-    shared = F.size(F.array_intersect("keys_a", "keys_b"))
-    return (pairs.distinct().join(a, "a").join(b, "b").where(shared > F.floor(F.least("n_a", "n_b") / 20))
-            .select("a", "b", "n_a", "n_b").checkpoint())
+def _linked(percent: int) -> Callable:
+    """Links that connect all pairs of the given n-gram sets at or above the threshold.
 
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose n-gram sets reach the threshold; overlaps are counted by fragment, then summed."""
-    left = sets.select(F.col("signature").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("signature").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")))
-    return (partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-            .where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b"))
-
-
-def _usual(large: DataFrame, sets: DataFrame) -> DataFrame:
-    """The n-grams that more than half of a large group hold: ``p``, ``fragment``, ``usual``."""
-    members = large.groupBy("p").agg(F.count("*").alias("members"))
-    return (large.join(sets, "signature").select("p", "fragment", F.explode("grams").alias("gram"))
-            .groupBy("p", "fragment", "gram").agg(F.count("*").alias("holders")).join(members, "p").where("holders * 2 > members")
-            .groupBy("p", "fragment").agg(F.collect_list("gram").alias("usual")))
-
-
-def _side(rows: DataFrame, on: list[str], name: str) -> DataFrame:
-    return rows.select(*on, *[F.col(c).alias(f"{x}{name}") for c, x in (("signature", ""), ("n", "n_"), ("root", "root_"))])
+    A set that a link has reached is compared only with those that none has reached yet, so close copies cost little.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        signatures, sets = rows.column("signature").to_numpy(), rows.column("grams").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        grams = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        own = np.split(grams, np.cumsum(sizes)[:-1])
+        held = np.zeros(len(grams), np.int32)
+        left, reached, links = np.arange(len(sizes)), [], []
+        while len(left):
+            if not reached:
+                reached.append(left[0])
+                left, grams = left[1:], grams[sizes[left[0]]:]
+                continue
+            one = reached.pop()
+            held[own[one]] = 1
+            shared = np.add.reduceat(held[grams], np.cumsum(sizes[left]) - sizes[left])
+            held[own[one]] = 0
+            near = shared * 100 >= (sizes[one] + sizes[left] - shared) * percent
+            if near.any():
+                links += [(signatures[one], signatures[x]) for x in left[near]]
+                reached += left[near].tolist()
+                grams, left = grams[np.repeat(~near, sizes[left])], left[~near]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+    return run
 
 
 def _links(texts: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between different n-gram sets that connect all pairs at or above the threshold.
 
-    The documents with a common key first meet one of them only: in a small group the one with the most common
-    n-grams, in a large group its centre, the member nearest to the n-grams that most members hold (the usual ones).
-    Pairs that these links leave apart are compared directly in small groups. In a large group one of such a pair is
-    apart from the centre, x. Either x and y share an n-gram beyond the usual ones; if x holds too few usual ones to
-    reach the threshold, by k, it can leave out the k - 1 most common of the others. Or both hold enough usual ones,
-    and their sizes tell.
+    Each key stands for one of its documents, that with the most common n-grams, and all documents with the key join that
+    one's group. So any two with a common key meet in a group. As a link takes several common keys, k, a document leaves
+    the groups that fewer than half of k keys lead to; with both partners doing so, one common key is left at least.
+    A group with many n-grams is cut into blocks, and every two blocks meet in a task of their own: its memory is
+    bounded, whatever the group's size.
     """
-    close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     keyed = candidates.select("signature", "n", (-F.size("keys") / F.col("n")).alias("rare"), F.explode("keys").alias("key"))
-    groups = (keyed.groupBy("key").agg(F.min(F.struct("rare", "signature", "n")).alias("p"), F.count("*").alias("members"))
+    groups = (keyed.groupBy("key").agg(F.min(F.struct("rare", "signature")).alias("p"), F.count("*").alias("members"))
+              .where("members > 1").select("key", F.col("p.signature").alias("p")))
+    fewest = Window.partitionBy("signature").orderBy("keys", "p")
+    members = (keyed.join(groups, "key").groupBy("p", "signature", "n").agg(F.count("*").alias("keys"))
+               .withColumn("so_far", F.sum("keys").over(fewest)).where(F.col("so_far") > F.floor(F.floor(F.col("n") * percent / 2000) / 2)).checkpoint())
+    blocks = (members.groupBy("p").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"), F.count("*").alias("members"))
               .where("members > 1"))
-    grouped = keyed.join(groups, "key").select("key", "members", "signature", "n", F.col("p.signature").alias("p"),
-                                               F.col("p.n").alias("n_p")).checkpoint()
-    to_pivot = lambda rows: rows.where("signature <> p").where(close("n", "n_p")).select(
-        F.col("signature").alias("a"), F.col("p").alias("b"), F.col("n").alias("n_a"), F.col("n_p").alias("n_b"))
-    stars = _may_link(to_pivot(grouped.where(F.col("members") <= SMALL_GROUP)), candidates)
-    large = grouped.where(F.col("members") > SMALL_GROUP).select("p", "signature", "n").distinct().checkpoint()
-    sets = _fetch_sets(texts, stars.select("a").union(stars.select("b")).union(large.select("signature")))
-    others = F.array_except("grams", F.coalesce("usual", F.array().cast("array<bigint>")))
-    beyond = (large.join(sets, "signature").join(_usual(large, sets), ["p", "fragment"], "left")
-              .select("p", "signature", "n", others.alias("grams")).checkpoint())
-    held = beyond.groupBy("p", "signature", "n").agg((F.col("n") - F.sum(F.size("grams"))).alias("usual"))
-    centres = (held.groupBy("p").agg(F.min(F.struct((F.col("n") - 2 * F.col("usual")).alias("apart"), "signature", "n")).alias("c"))
-               .select("p", F.col("c.signature").alias("centre"), F.col("c.n").alias("n_centre")).checkpoint())
-    to_centre = large.join(centres, "p").select("signature", "n", F.col("centre").alias("p"), F.col("n_centre").alias("n_p"))
-    first = _linked(stars.union(_may_link(to_pivot(to_centre), candidates)).distinct(), sets, percent).checkpoint()
-
-    roots = connected_components(first).withColumnRenamed("node", "signature")
-    root = F.coalesce("root", "signature").alias("root")
-    placed = grouped.where(F.col("members") <= SMALL_GROUP).join(roots, "signature", "left").select("key", "signature", "n", root)
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    small = placed.join(apart, "key")
-
-    # the largest partner that x can match by usual n-grams alone
-    reach = F.floor(F.col("usual") * (100 + percent) / percent - F.col("n"))
-    members = held.join(roots, "signature", "left").select("p", "signature", "n", root, "usual", reach.alias("reach")).checkpoint()
-    home = members.withColumnRenamed("signature", "centre").join(centres, ["p", "centre"]).select("p", F.col("root").alias("home"))
-    away = members.join(home, "p").where("root <> home")
-    rare = beyond.select("p", "signature", F.explode("grams").alias("key"))
-    holders = rare.groupBy("p", "key").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest = Window.partitionBy("p", "signature").orderBy(F.desc("holders"), "key")
-    rare = rare.join(members, ["p", "signature"])
-    least = F.ceil(F.col("n") * percent / 100) - F.col("usual")  # n-grams beyond the usual ones that any partner shares
-    sought = (rare.join(away.select("p", "signature"), ["p", "signature"]).join(holders, ["p", "key"])
-              .withColumn("place", F.row_number().over(commonest)).where(F.col("place") >= least))
-    sized = (away.where(F.col("reach") * 100 >= F.col("n") * percent)
-             .withColumn("size", F.explode(F.sequence(F.ceil(F.col("n") * percent / 100), "reach"))))
-    by_size = _side(members.withColumn("size", F.col("n")), ["p", "size", "reach"], "b")
-
-    rest = None
-    for pairs in (_side(small, ["key"], "a").join(_side(small, ["key"], "b"), "key"),
-                  _side(sought, ["p", "key"], "a").join(_side(rare, ["p", "key"], "b"), ["p", "key"]),
-                  _side(sized, ["p", "size"], "a").join(by_size, ["p", "size"]).where("reach >= n_a")):
-        pairs = pairs.where("root_a <> root_b").where(close("n_a", "n_b"))
-        first_a = F.col("a") < F.col("b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(first_a, F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-                             F.when(first_a, F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
-        rest = pairs if rest is None else rest.union(pairs)
-    rest = _may_link(rest, candidates)
-    return roots.toDF("a", "b").union(_linked(rest, _fetch_sets(texts, rest.select("a").union(rest.select("b"))), percent))
+    block = F.pmod(F.xxhash64("signature"), "blocks").alias("block")
+    met = (members.join(blocks, "p").select("p", "signature", "blocks", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+           .where("blocks = 1 or block <> other")
+           .select("p", "signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (met.join(_fetch_sets(texts, members.select("signature")), "signature")
+            .groupBy("p", "low", "high").applyInArrow(_linked(percent), "a long, b long"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:

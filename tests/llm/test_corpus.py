@@ -352,3 +352,11 @@ def test_pipeline_stages_keep_clean_documents(spark, sf01):
     assert docs.join(clean.select("doc_id"), "doc_id").count() >= 0.85 * clean.count()
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, sf01)
     assert mixed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 300)
+    # made-up texts: two runs of 100 words that move on by two words a document, so only close neighbours are near copies
+    rows = [(100 * k + i, " ".join(f"{name}{w}" for w in range(2 * i, 2 * i + 100))) for k, name in enumerate("ab") for i in range(40)]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i // 100 * 100) for i, _ in rows]
