@@ -2,13 +2,15 @@
 
 Counts are rounded to levels that grow by half. A thing enters the filter once for each level up to its own, and a lookup
 probes level after level until one is missing. So a count may come out too high now and then, but never a level too low.
-The filter is cut into shards of bounded size, of which a task needs one at a time.
+The filter is cut into shards of bounded size, of which a task needs one at a time. They lie in the shared folder: tasks write
+them there and read them from there, so none of them passes through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import mix
+from quarry.session import fresh_dir
+from quarry.sources.files import open_location
 
 BLOCK_BITS = 1 << 21
 BITS_PER_ENTRY = 12
@@ -41,7 +45,7 @@ def _position(rest: np.ndarray, level: int, probe: int) -> np.ndarray:
     return mix(rest + np.uint64((level * PROBES + probe + 1) << 32)) % np.uint64(BLOCK_BITS)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Layout:
     """Where things lie: ``place`` decides on the shard, the thing itself on the block within it."""
 
@@ -78,6 +82,35 @@ class Shard:
         return MIDDLE[levels]
 
 
+@dataclass(frozen=True)
+class StoredShard:
+    """Where a shard lies in the shared folder."""
+
+    layout: Layout
+    number: int
+    folder: str
+
+    def load(self) -> Shard:
+        """The shard itself, for use in a task; a worker keeps the last one it read."""
+        return _loaded(self)
+
+
+@lru_cache(maxsize=1)
+def _loaded(stored: StoredShard) -> Shard:
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    bits = np.zeros((stored.layout.blocks, BLOCK_BITS // 8), np.uint8)
+    fs, inner = open_location(f"{stored.folder}/shard={stored.number}")
+    for info in fs.get_file_info(pafs.FileSelector(inner, allow_not_found=True)):
+        if not info.base_name.startswith((".", "_")):
+            with fs.open_input_file(info.path) as f:
+                for batch in pq.ParquetFile(f).iter_batches(batch_size=16):
+                    for block, row in zip(batch.column("block").to_pylist(), batch.column("bits"), strict=True):
+                        bits[block - stored.number * stored.layout.blocks] = np.frombuffer(row.as_buffer(), np.uint8)
+    return Shard(stored.layout, bits)
+
+
 def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values in ascending order, with their counts added up."""
     values, counts = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -132,8 +165,8 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build(rows: DataFrame, things: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
-          n_entries: int, shard_bytes: int = 64 << 20) -> tuple[Layout, Iterator[Shard]]:
-    """Count what ``things`` finds in the batches of ``rows``, pairs of (places, things), and make the shards one by one.
+          n_entries: int, shard_bytes: int = 64 << 20) -> tuple[Layout, list[StoredShard]]:
+    """Count what ``things`` finds in the batches of ``rows``, pairs of (places, things), and store the shards.
 
     The counts of a task travel as packed arrays, one for each block of the filter. A block has an even share of all
     distinct things, however often one of them occurs.
@@ -150,15 +183,8 @@ def build(rows: DataFrame, things: Callable[[Iterator[pa.RecordBatch]], Iterator
             yield pa.RecordBatch.from_arrays([pa.array(block[first]), split(address & np.uint64(0xFFFFFFFF)), split(counts)],
                                              ["block", "things", "counts"])
 
-    filled = (rows.mapInArrow(pack, "block int, things binary, counts binary").repartition("block").sortWithinPartitions("block")
-              .mapInArrow(_fill, "block int, bits binary").checkpoint())
-
-    def made() -> Iterator[Shard]:
-        for shard in range(layout.shards):
-            bits = np.zeros((layout.blocks, BLOCK_BITS // 8), np.uint8)
-            begin = shard * layout.blocks
-            for row in filled.where(F.col("block").between(begin, begin + layout.blocks - 1)).collect():
-                bits[row.block - begin] = np.frombuffer(row.bits, np.uint8)
-            yield Shard(layout, bits)
-
-    return layout, made()
+    folder = fresh_dir(rows.sparkSession, "count-filter")
+    (rows.mapInArrow(pack, "block int, things binary, counts binary").repartition("block").sortWithinPartitions("block")
+     .mapInArrow(_fill, "block int, bits binary").withColumn("shard", F.floor(F.col("block") / layout.blocks))
+     .write.partitionBy("shard").parquet(folder))
+    return layout, [StoredShard(layout, number, folder) for number in range(layout.shards)]

@@ -1,7 +1,7 @@
 """Scoring texts with a word-pair language model whose counts lie in a log-frequency Bloom filter.
 
-All words and pairs of the texts to learn from are counted; their rounded counts fill a filter that is sent to the
-workers, shard by shard, and probed where the texts are. The most frequent words have exact counts beside it. Scores by
+All words and pairs of the texts to learn from are counted; their rounded counts fill a filter that the
+workers read, shard by shard, and probe where the texts are. The most frequent words have exact counts beside it. Scores by
 single words alone are exact: rare words are joined with their counts.
 """
 
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.count_filter import Layout, build, counted, entries
+from quarry.llm.count_filter import Layout, StoredShard, build, counted, entries
 from quarry.llm.tokens import mix, slices, sums, text_buffer, word_hashes
 from quarry.session import shared_dir
 
@@ -61,7 +61,7 @@ class LanguageModel:
     frequent: Broadcast[FrequentWords]
     words: DataFrame
     layout: Layout
-    shards: list[Broadcast]
+    shards: list[StoredShard]
     tokens: int
     distinct: int
 
@@ -98,8 +98,10 @@ def fit(texts: DataFrame, held_words: int = 1 << 22, shard_bytes: int = 64 << 20
     words = count(lambda tokens: tokens).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, -(-tokens // held_words))
-    table = words.where(F.col("n") >= least).toPandas().sort_values("gram", key=lambda gram: gram.astype("uint64"))
-    frequent = context.broadcast(FrequentWords(table["gram"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)))
+    table = words.where(F.col("n") >= least).toArrow()
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    frequent = context.broadcast(FrequentWords(grams[order], table["n"].to_numpy()[order]))
 
     def things(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches, "text"):
@@ -111,7 +113,7 @@ def fit(texts: DataFrame, held_words: int = 1 << 22, shard_bytes: int = 64 << 20
     size = (words.where(F.col("n") < least).agg(entries(F.col("n"))).first()[0]
             + PAIR_SHARE * count(some_pairs).agg(entries(F.col("n"))).first()[0])
     layout, shards = build(texts, things, size, shard_bytes)
-    return LanguageModel(frequent, words, layout, [context.broadcast(s) for s in shards], tokens, distinct)
+    return LanguageModel(frequent, words, layout, shards, tokens, distinct)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,20 +127,21 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Equal rows share a key and a score, so the key needs no fixed order of rows.
     docs = docs.select(F.xxhash64("doc_id", "text", "held_out").alias("row"), "doc_id", "text", "held_out")
 
-    def by_pairs(number: int, shard: Broadcast) -> DataFrame:
+    def by_pairs(stored: StoredShard) -> DataFrame:
         """Scores by the pairs in one shard, and by the frequent words."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = stored.load()
             for batch in slices(batches, "text"):
                 tokens, offsets = token_hashes(batch.column("text"))
                 pairs, single = pair_hashes(tokens), frequent.value.count(tokens)
                 held = single >= 0
                 base = np.where(held, np.log10((np.maximum(single, 0) + UNSEEN) / total), 0)
-                here = np.flatnonzero(layout.shard_of(_places(tokens, pairs, single)) == number)
+                here = np.flatnonzero(layout.shard_of(_places(tokens, pairs, single)) == stored.number)
                 n, rare = single[here].astype(float), ~held[here]
-                n[rare] = shard.value.counts(tokens[here][rare])
+                n[rare] = shard.counts(tokens[here][rare])
                 # Each token of a text, the end included, is the context of one other, so its count may divide here.
                 part = np.zeros(len(tokens))
-                part[here] = np.log10((shard.value.counts(pairs[here]) + PRIOR_TOKENS * (n + UNSEEN) / total) / (n + PRIOR_TOKENS))
+                part[here] = np.log10((shard.counts(pairs[here]) + PRIOR_TOKENS * (n + UNSEEN) / total) / (n + PRIOR_TOKENS))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(np.diff(offsets)),
                      pa.array(sums(held.astype(np.int64), offsets)), pa.array(sums(base, offsets)), pa.array(sums(part, offsets))],
@@ -157,7 +160,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .join(model.words, "gram", "left").groupBy("row")
             .agg(F.sum("times").alias("times"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
                  F.sum(F.col("times") * F.log10((n + UNSEEN) / total)).alias("more_base")))
-    first, *others = [by_pairs(number, shard) for number, shard in enumerate(model.shards)]
+    first, *others = [by_pairs(stored) for stored in model.shards]
     scored = first.join(rare, "row", "left")
     if others:
         parts = reduce(DataFrame.union, [other.groupBy("row").agg(F.min("score").alias("part")) for other in others])

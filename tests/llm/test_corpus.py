@@ -9,6 +9,7 @@ import base64
 import hashlib
 import itertools
 import math
+import pickle
 import random
 import re
 import time
@@ -16,10 +17,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from quarry.llm import (boilerplate, decontaminate, fingerprints, html_text, language_id, language_model, mixing,
                         near_copies, quality, warc)
+from quarry.llm.count_filter import BLOCK_BITS
 from quarry.session import fresh_dir
 from quarry.sources.files import list_files
 
@@ -147,6 +150,15 @@ def test_scores_use_every_word_and_pair(spark, shard_bytes, monkeypatch):
         assert want[i] - 1e-6 <= value <= want[i] + 0.01 * len(tokens[i])
 
 
+def test_the_filter_of_counts_does_not_pass_through_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(prose(i, 3000),) for i in range(120)], "text string")
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or broadcast(self, value))
+    model = language_model.fit(docs, shard_bytes=BLOCK_BITS // 8)
+    assert len(model.shards) == model.layout.shards > 1
+    assert sent and max(sent) < BLOCK_BITS // 8  # only the frequent words
+
+
 def test_language_is_predicted_on_held_out_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ei", "berg"], "cc": ["ção", "nh", "ê", "que"]}
     rng = random.Random(4)
